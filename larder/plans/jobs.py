@@ -264,3 +264,114 @@ def approx_distinct_customers_by_month(spark: SparkSession, root: str) -> DataFr
 def delivery_time_percentiles_by_zone(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
     return metrics.delivery_time_percentiles_by_zone(w.clean("delivery_orders"), w.clean("restaurants"))
+
+
+# --- menu -------------------------------------------------------------------------
+
+# Search term of the menu search job.
+MENU_SEARCH_TERM = "combo"
+
+
+def search_menu(spark: SparkSession, root: str) -> DataFrame:
+    from larder.plans import menu
+
+    return menu.search_menu(read_source(spark, root, "menu_items"), MENU_SEARCH_TERM)
+
+
+def exclude_blocked_menu_items(spark: SparkSession, root: str) -> DataFrame:
+    from larder.plans import menu
+
+    return menu.exclude_blocked_menu_items(read_source(spark, root, "menu_items"))
+
+
+def first_n_menu_items_per_restaurant(spark: SparkSession, root: str) -> DataFrame:
+    from larder.plans import menu
+
+    return menu.first_n_menu_items(read_source(spark, root, "menu_items"), n=20)
+
+
+# --- quality ----------------------------------------------------------------------
+
+
+def _raw_tables(spark: SparkSession, root: str):
+    from larder.sources.tables import read_sources
+
+    return read_sources(spark, root)
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    from larder.plans import quality
+
+    return quality.check_unique(_raw_tables(spark, root))
+
+
+def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    from larder.plans import quality
+
+    return quality.check_foreign_keys(_raw_tables(spark, root))
+
+
+def check_domains(spark: SparkSession, root: str) -> DataFrame:
+    from larder.plans import quality
+
+    return quality.check_domains(_raw_tables(spark, root))
+
+
+def check_required(spark: SparkSession, root: str) -> DataFrame:
+    from larder.plans import quality
+
+    return quality.check_required(_raw_tables(spark, root))
+
+
+def check_minimum_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Threshold report; ``larder.operators.checks.enforce_thresholds`` fails the run on a miss."""
+    from larder.plans import quality
+
+    return quality.check_minimum_rows(spark, _raw_tables(spark, root))
+
+
+def check_order_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    from larder.plans import quality
+
+    w = Warehouse(spark, root)
+    return quality.check_order_lifecycle(w.clean("delivery_orders"), w.clean("reviews"))
+
+
+def quarantine_invalid_orders(spark: SparkSession, root: str) -> DataFrame:
+    from larder.plans import quality
+
+    _, quarantined = quality.quarantine_orders(
+        read_source(spark, root, "delivery_orders"),
+        read_source(spark, root, "customers"),
+        read_source(spark, root, "restaurants"),
+    )
+    return quarantined.select("order_id", "reason")
+
+
+def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    from larder.plans import quality
+
+    return quality.key_counts(_raw_tables(spark, root))
+
+
+# --- order totals, keyed updates, derived payments -------------------------------
+
+
+def order_totals(spark: SparkSession, root: str) -> DataFrame:
+    from larder.plans import orders as order_plans
+
+    w = Warehouse(spark, root)
+    return order_plans.order_totals(w.clean("delivery_orders"), w.clean("order_lines"))
+
+
+def update_by_key(spark: SparkSession, root: str) -> DataFrame:
+    from larder.plans import orders as order_plans
+
+    w = Warehouse(spark, root)
+    return order_plans.patch_order_totals(w.clean("delivery_orders"), w.clean("order_lines"))
+
+
+def derive_payments(spark: SparkSession, root: str) -> DataFrame:
+    from larder.plans import orders as order_plans
+
+    return order_plans.derive_payments(Warehouse(spark, root).clean("delivery_orders"))
