@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.plans import cleaning, dimensions, facts, metrics
+from larder.session import materialize
 from larder.sources.tables import read_source
 
 # Load date of the star built by the full load.
@@ -21,20 +22,31 @@ LOAD_DATE = dt.date(2026, 6, 11)
 
 
 class Warehouse:
-    """Lazily built cleaned tables and star of one source folder, shared by jobs."""
+    """Lazily built cleaned tables and star of one set of raw tables, shared by jobs.
 
-    def __init__(self, spark: SparkSession, root: str, load_date: dt.date = LOAD_DATE, source_filter=None):
+    ``read`` returns a raw table by name; ``Warehouse.at`` reads them from a
+    folder of ``<table>.parquet`` files.
+    """
+
+    def __init__(
+        self, spark: SparkSession, read, load_date: dt.date = LOAD_DATE, keep=materialize, cleaned: bool = False
+    ):
         self.spark = spark
-        self.root = root
+        self._read = read
         self.load_date = load_date
-        self.source_filter = source_filter
-        self._cache: dict[str, DataFrame] = {}
+        # True when ``read`` already returns cleaned (silver) tables.
+        self.cleaned = cleaned
+        # Dimensions are read several times (key lookups, key continuation), so
+        # they are computed once and kept; ``keep`` decides how.
+        self._keep = keep or (lambda df: df)
+        self._cache: dict = {}
+
+    @classmethod
+    def at(cls, spark: SparkSession, root: str, load_date: dt.date = LOAD_DATE) -> "Warehouse":
+        return cls(spark, lambda name: read_source(spark, root, name), load_date)
 
     def raw(self, name: str) -> DataFrame:
-        df = read_source(self.spark, self.root, name)
-        if self.source_filter is not None:
-            df = df.where(self.source_filter)
-        return df
+        return self._read(name)
 
     def _memo(self, key, build):
         if key not in self._cache:
@@ -42,6 +54,8 @@ class Warehouse:
         return self._cache[key]
 
     def clean(self, name: str) -> DataFrame:
+        if self.cleaned:
+            return self.raw(name)
         return self._memo(("clean", name), lambda: cleaning.CLEANERS[name](self.raw(name)))
 
     def customer_source(self) -> DataFrame:
@@ -57,22 +71,23 @@ class Warehouse:
 
     def dim_customer(self) -> DataFrame:
         return self._memo(
-            "dim_customer", lambda: dimensions.dim_customer_initial(self.customer_source(), self.load_date)
+            "dim_customer",
+            lambda: self._keep(dimensions.dim_customer_initial(self.customer_source(), self.load_date)),
         )
 
     def dim_restaurant(self) -> DataFrame:
         return self._memo(
             "dim_restaurant",
-            lambda: dimensions.dim_restaurant_initial(self.restaurant_source(), self.load_date),
+            lambda: self._keep(dimensions.dim_restaurant_initial(self.restaurant_source(), self.load_date)),
         )
 
     def dim_courier(self) -> DataFrame:
         return self._memo(
-            "dim_courier", lambda: dimensions.dim_courier(self.clean("couriers"), self.raw("zones"))
+            "dim_courier", lambda: self._keep(dimensions.dim_courier(self.clean("couriers"), self.raw("zones")))
         )
 
     def dim_payment(self) -> DataFrame:
-        return self._memo("dim_payment", lambda: dimensions.dim_payment(self.clean("payments")))
+        return self._memo("dim_payment", lambda: self._keep(dimensions.dim_payment(self.clean("payments"))))
 
     def fact_rows(self) -> DataFrame:
         return facts.fact_rows(
@@ -88,40 +103,50 @@ class Warehouse:
     def fact(self) -> DataFrame:
         return self._memo("fact", lambda: facts.number_facts(self.fact_rows()))
 
+    def fact_measures(self) -> DataFrame:
+        """Measures of the fact (one row per cleaned order) without dimension keys.
+
+        Order-level KPIs need no surrogate keys, so they skip the dimensions.
+        """
+        rating = facts.latest_review_per_order(self.clean("reviews"))
+        return self.clean("delivery_orders").select(
+            "order_id", "status", "total_amount", "delivery_minutes"
+        ).join(rating, "order_id", "left")
+
 
 # --- cleaned tables ---------------------------------------------------------------
 
 
 def clean_orders(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).clean("delivery_orders")
+    return Warehouse.at(spark, root).clean("delivery_orders")
 
 
 def clean_customers(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).clean("customers")
+    return Warehouse.at(spark, root).clean("customers")
 
 
 def clean_restaurants(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).clean("restaurants")
+    return Warehouse.at(spark, root).clean("restaurants")
 
 
 def clean_addresses(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).clean("addresses")
+    return Warehouse.at(spark, root).clean("addresses")
 
 
 def clean_payments(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).clean("payments")
+    return Warehouse.at(spark, root).clean("payments")
 
 
 def clean_couriers(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).clean("couriers")
+    return Warehouse.at(spark, root).clean("couriers")
 
 
 def clean_order_lines(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).clean("order_lines")
+    return Warehouse.at(spark, root).clean("order_lines")
 
 
 def clean_reviews(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).clean("reviews")
+    return Warehouse.at(spark, root).clean("reviews")
 
 
 def dedup_identical_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -136,75 +161,75 @@ def conform_schema(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_primary_address(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).customer_source()
+    return Warehouse.at(spark, root).customer_source()
 
 
 def restaurant_category_zone(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).restaurant_source()
+    return Warehouse.at(spark, root).restaurant_source()
 
 
 def dim_customer_initial(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dim_customer()
+    return Warehouse.at(spark, root).dim_customer()
 
 
 def dim_restaurant_initial(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dim_restaurant()
+    return Warehouse.at(spark, root).dim_restaurant()
 
 
 def dim_courier(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dim_courier()
+    return Warehouse.at(spark, root).dim_courier()
 
 
 def dim_payment(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dim_payment()
+    return Warehouse.at(spark, root).dim_payment()
 
 
 def fact_orders_full(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).fact()
+    return Warehouse.at(spark, root).fact()
 
 
 def fact_checkpoint(spark: SparkSession, root: str) -> DataFrame:
-    return facts.fact_checkpoint(Warehouse(spark, root).clean("delivery_orders"))
+    return facts.fact_checkpoint(Warehouse.at(spark, root).clean("delivery_orders"))
 
 
 # --- metrics and reports ----------------------------------------------------------
 
 
 def kpi_average_ticket(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.average_ticket(Warehouse(spark, root).fact())
+    return metrics.average_ticket(Warehouse.at(spark, root).fact_measures())
 
 
 def kpi_cancellation_rate(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.cancellation_rate(Warehouse(spark, root).fact())
+    return metrics.cancellation_rate(Warehouse.at(spark, root).fact_measures())
 
 
 def kpi_average_delivery_time(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.average_delivery_time(Warehouse(spark, root).fact())
+    return metrics.average_delivery_time(Warehouse.at(spark, root).fact_measures())
 
 
 def kpi_average_rating(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.average_rating(Warehouse(spark, root).fact())
+    return metrics.average_rating(Warehouse.at(spark, root).fact_measures())
 
 
 def kpi_total_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.total_revenue(Warehouse(spark, root).fact())
+    return metrics.total_revenue(Warehouse.at(spark, root).fact_measures())
 
 
 def kpi_delivered_orders(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.delivered_orders(Warehouse(spark, root).fact())
+    return metrics.delivered_orders(Warehouse.at(spark, root).fact_measures())
 
 
 def kpi_items_sold(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.items_sold(Warehouse(spark, root).clean("order_lines"))
+    return metrics.items_sold(Warehouse.at(spark, root).clean("order_lines"))
 
 
 def orders_by_period(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root)
+    w = Warehouse.at(spark, root)
     return metrics.orders_by_period(w.fact(), w.dim_date())
 
 
 def revenue_by_zone(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root)
+    w = Warehouse.at(spark, root)
     return metrics.revenue_by_zone(w.fact(), w.dim_restaurant())
 
 
@@ -219,7 +244,7 @@ KPI_SLICE = dict(
 
 
 def kpi_filtered(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root)
+    w = Warehouse.at(spark, root)
     return metrics.kpi_slice(w.fact(), w.dim_date(), w.dim_restaurant(), w.dim_payment(), **KPI_SLICE)
 
 
@@ -236,33 +261,33 @@ def latest_n_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def preview_delivered_orders(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root)
+    w = Warehouse.at(spark, root)
     return metrics.preview_delivered_orders(w.clean("delivery_orders"), w.clean("reviews"), n=50)
 
 
 def restaurant_monthly_scorecard(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root)
+    w = Warehouse.at(spark, root)
     return metrics.restaurant_monthly_scorecard(w.clean("delivery_orders"), w.clean("reviews"))
 
 
 def courier_monthly_performance(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root)
+    w = Warehouse.at(spark, root)
     return metrics.courier_monthly_performance(w.clean("delivery_orders"), w.clean("reviews"))
 
 
 def top_menu_items_by_revenue(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root)
+    w = Warehouse.at(spark, root)
     return metrics.top_menu_items_by_revenue(
         w.clean("order_lines"), w.clean("delivery_orders"), w.clean("restaurants"), n=10
     )
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.approx_distinct_customers_by_month(Warehouse(spark, root).clean("delivery_orders"))
+    return metrics.approx_distinct_customers_by_month(Warehouse.at(spark, root).clean("delivery_orders"))
 
 
 def delivery_time_percentiles_by_zone(spark: SparkSession, root: str) -> DataFrame:
-    w = Warehouse(spark, root)
+    w = Warehouse.at(spark, root)
     return metrics.delivery_time_percentiles_by_zone(w.clean("delivery_orders"), w.clean("restaurants"))
 
 
@@ -333,7 +358,7 @@ def check_minimum_rows(spark: SparkSession, root: str) -> DataFrame:
 def check_order_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     from larder.plans import quality
 
-    w = Warehouse(spark, root)
+    w = Warehouse.at(spark, root)
     return quality.check_order_lifecycle(w.clean("delivery_orders"), w.clean("reviews"))
 
 
@@ -360,18 +385,78 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
 def order_totals(spark: SparkSession, root: str) -> DataFrame:
     from larder.plans import orders as order_plans
 
-    w = Warehouse(spark, root)
+    w = Warehouse.at(spark, root)
     return order_plans.order_totals(w.clean("delivery_orders"), w.clean("order_lines"))
 
 
 def update_by_key(spark: SparkSession, root: str) -> DataFrame:
     from larder.plans import orders as order_plans
 
-    w = Warehouse(spark, root)
+    w = Warehouse.at(spark, root)
     return order_plans.patch_order_totals(w.clean("delivery_orders"), w.clean("order_lines"))
 
 
 def derive_payments(spark: SparkSession, root: str) -> DataFrame:
     from larder.plans import orders as order_plans
 
-    return order_plans.derive_payments(Warehouse(spark, root).clean("delivery_orders"))
+    return order_plans.derive_payments(Warehouse.at(spark, root).clean("delivery_orders"))
+
+
+# --- history ----------------------------------------------------------------------
+
+
+def scd2_history_replay(spark: SparkSession, root: str) -> DataFrame:
+    from larder.plans.history import restaurant_history
+
+    return restaurant_history(
+        read_source(spark, root, "restaurants"),
+        read_source(spark, root, "categories"),
+        read_source(spark, root, "zones"),
+    )
+
+
+# --- storage-backed jobs ----------------------------------------------------------
+# These write a lake under a new folder of the shared checkpoint root
+# (``spark.checkpoint.dir``) and return their reports.
+
+
+def _lake(spark: SparkSession, name: str):
+    from larder.session import work_folder
+    from larder.sources.lake import Lake
+
+    return Lake(spark, work_folder(spark, name))
+
+
+def landing_full_extract(spark: SparkSession, root: str) -> DataFrame:
+    from larder.plans import pipeline
+    from larder.sources.landing import run_id_now
+
+    return pipeline.landing_full_extract(spark, _raw_tables(spark, root), _lake(spark, "landing"), run_id_now())
+
+
+def publish_layer(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the twelve source tables, as one layer, under a second root."""
+    from larder.plans import pipeline
+
+    lake = _lake(spark, "publish")
+    return pipeline.publish_tables(spark, _raw_tables(spark, root), f"{lake.root}/published/source")
+
+
+def full_refresh(spark: SparkSession, root: str) -> DataFrame:
+    from larder.plans import pipeline
+    from larder.sources.landing import run_id_now
+    from larder.sources.serving import FolderTarget
+
+    lake = _lake(spark, "full")
+    target = FolderTarget(spark, f"{lake.root}/serving")
+    return pipeline.full_refresh(
+        spark, _raw_tables(spark, root), lake, run_id_now(), target=target, publish_root=f"{lake.root}/published"
+    )
+
+
+def bulk_reload(spark: SparkSession, root: str) -> DataFrame:
+    from larder.plans import pipeline
+    from larder.sources.serving import FolderTarget
+
+    lake = _lake(spark, "reload")
+    return pipeline.bulk_reload(spark, _raw_tables(spark, root), FolderTarget(spark, f"{lake.root}/db", "public"))
