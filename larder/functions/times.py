@@ -11,7 +11,6 @@ ColumnOrName = Column | str
 # of one to six digits.  Anything else (empty text, words, other layouts) is null.
 TIMESTAMP_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _col(c: ColumnOrName) -> Column:
@@ -34,7 +33,8 @@ def parse_whole_number(c: ColumnOrName) -> Column:
 
 
 def _whole_seconds(ts: Column) -> Column:
-    micros = F.timestamp_diff("MICROSECOND", _EPOCH, ts)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    micros = F.timestamp_diff("MICROSECOND", epoch, ts)
     return F.floor(micros / F.lit(1_000_000))
 
 
