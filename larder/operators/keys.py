@@ -61,15 +61,18 @@ def number_rows(
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
     sample_per_range: int = DEFAULT_SAMPLE_PER_RANGE,
     seed: int = 17,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Add ``name`` = start + 1..N in ascending ``order_by`` (a unique key).
 
     ``df`` is evaluated a few times (count, sample, per-range counts, final
     numbering), so it should be deterministic; pass a stored table for
-    expensive inputs.
+    expensive inputs.  ``max_rows`` is a proven upper bound of the row count
+    when the caller knows one (for example the row count of the raw table a
+    cleaned table came from); it replaces the counting pass.
     """
     order_by = list(order_by)
-    n = df.count()
+    n = df.count() if max_rows is None else max_rows
     if n <= rows_per_task:
         w = Window.orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
         return df.withColumn(name, (F.row_number().over(w) + F.lit(start)).cast("long"))

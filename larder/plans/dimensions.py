@@ -88,16 +88,16 @@ def restaurant_category_zone(restaurants: DataFrame, categories: DataFrame, zone
     )
 
 
-def dim_customer_initial(source: DataFrame, load_date) -> DataFrame:
-    return scd2_initial(source, ["customer_id"], "customer_key", load_date)
+def dim_customer_initial(source: DataFrame, load_date, **number_kw) -> DataFrame:
+    return scd2_initial(source, ["customer_id"], "customer_key", load_date, **number_kw)
 
 
 def dim_customer_merge(dim: DataFrame, source: DataFrame, load_date) -> DataFrame:
     return scd2_merge(dim, source, ["customer_id"], CUSTOMER_TRACKED, "customer_key", load_date)
 
 
-def dim_restaurant_initial(source: DataFrame, load_date) -> DataFrame:
-    return scd2_initial(source, ["restaurant_id"], "restaurant_key", load_date)
+def dim_restaurant_initial(source: DataFrame, load_date, **number_kw) -> DataFrame:
+    return scd2_initial(source, ["restaurant_id"], "restaurant_key", load_date, **number_kw)
 
 
 def dim_restaurant_merge(dim: DataFrame, source: DataFrame, load_date) -> DataFrame:
@@ -112,10 +112,10 @@ def courier_members(couriers: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def dim_courier(couriers: DataFrame, zones: DataFrame) -> DataFrame:
+def dim_courier(couriers: DataFrame, zones: DataFrame, **number_kw) -> DataFrame:
     """Courier dimension without history, keyed 1..N by courier id."""
     members = courier_members(couriers, zones)
-    return number_rows(members, ["courier_id"], "courier_key").select(
+    return number_rows(members, ["courier_id"], "courier_key", **number_kw).select(
         "courier_key", "courier_id", "name", "vehicle", "zone"
     )
 
@@ -136,9 +136,9 @@ def payment_pairs(payments: DataFrame) -> DataFrame:
     return payments.select("method", "payment_status").distinct()
 
 
-def dim_payment(payments: DataFrame) -> DataFrame:
+def dim_payment(payments: DataFrame, **number_kw) -> DataFrame:
     """Observed (method, status) pairs of cleaned payments, keyed in code-point order."""
-    return number_rows(payment_pairs(payments), ["method", "payment_status"], "payment_key").select(
+    return number_rows(payment_pairs(payments), ["method", "payment_status"], "payment_key", **number_kw).select(
         "payment_key", "method", "payment_status"
     )
 

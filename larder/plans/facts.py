@@ -99,8 +99,8 @@ def fact_rows(
     return j.select(*[c for c in FACT_COLUMNS if c != "order_key"])
 
 
-def number_facts(rows: DataFrame, start: int = 0) -> DataFrame:
-    return number_rows(rows, ["order_id"], "order_key", start=start).select(*FACT_COLUMNS)
+def number_facts(rows: DataFrame, start: int = 0, **number_kw) -> DataFrame:
+    return number_rows(rows, ["order_id"], "order_key", start=start, **number_kw).select(*FACT_COLUMNS)
 
 
 def append_facts(existing: DataFrame, rows: DataFrame) -> DataFrame:

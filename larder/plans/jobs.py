@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.plans import cleaning, dimensions, facts, metrics
-from larder.session import materialize
 from larder.sources.tables import read_source
 
 # Load date of the star built by the full load.
@@ -29,17 +28,44 @@ class Warehouse:
     """
 
     def __init__(
-        self, spark: SparkSession, read, load_date: dt.date = LOAD_DATE, keep=materialize, cleaned: bool = False
+        self, spark: SparkSession, read, load_date: dt.date = LOAD_DATE, keep=None, cleaned: bool = False
     ):
         self.spark = spark
         self._read = read
         self.load_date = load_date
         # True when ``read`` already returns cleaned (silver) tables.
         self.cleaned = cleaned
-        # Dimensions are read several times (key lookups, key continuation), so
-        # they are computed once and kept; ``keep`` decides how.
+        # How built dimensions are kept when they are read many times (for
+        # example ``larder.session.materialize``); by default they stay lazy.
         self._keep = keep or (lambda df: df)
         self._cache: dict = {}
+        self._bounds: dict[str, int] | None = None
+
+    def star_bounds(self) -> dict[str, int]:
+        """Upper bounds of the row counts of the star's numbered tables, in one cheap job.
+
+        Cleaning only removes rows and the star's lookups never multiply them,
+        so each dimension holds at most as many rows as the raw table its
+        members come from, and the fact at most as many as the raw orders.
+        Counting raw Parquet tables reads only file footers.
+        """
+        if self._bounds is None:
+            tables = {
+                "dim_customer": "customers",
+                "dim_restaurant": "restaurants",
+                "dim_courier": "couriers",
+                "dim_payment": "payments",
+                "fact": "delivery_orders",
+            }
+            parts = [
+                self.raw(t).agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n")
+                for name, t in tables.items()
+            ]
+            union = parts[0]
+            for p in parts[1:]:
+                union = union.unionByName(p)
+            self._bounds = {r["t"]: int(r["n"]) for r in union.collect()}
+        return self._bounds
 
     @classmethod
     def at(cls, spark: SparkSession, root: str, load_date: dt.date = LOAD_DATE) -> "Warehouse":
@@ -72,22 +98,40 @@ class Warehouse:
     def dim_customer(self) -> DataFrame:
         return self._memo(
             "dim_customer",
-            lambda: self._keep(dimensions.dim_customer_initial(self.customer_source(), self.load_date)),
+            lambda: self._keep(
+                dimensions.dim_customer_initial(
+                    self.customer_source(), self.load_date, max_rows=self.star_bounds()["dim_customer"]
+                )
+            ),
         )
 
     def dim_restaurant(self) -> DataFrame:
         return self._memo(
             "dim_restaurant",
-            lambda: self._keep(dimensions.dim_restaurant_initial(self.restaurant_source(), self.load_date)),
+            lambda: self._keep(
+                dimensions.dim_restaurant_initial(
+                    self.restaurant_source(), self.load_date, max_rows=self.star_bounds()["dim_restaurant"]
+                )
+            ),
         )
 
     def dim_courier(self) -> DataFrame:
         return self._memo(
-            "dim_courier", lambda: self._keep(dimensions.dim_courier(self.clean("couriers"), self.raw("zones")))
+            "dim_courier",
+            lambda: self._keep(
+                dimensions.dim_courier(
+                    self.clean("couriers"), self.raw("zones"), max_rows=self.star_bounds()["dim_courier"]
+                )
+            ),
         )
 
     def dim_payment(self) -> DataFrame:
-        return self._memo("dim_payment", lambda: self._keep(dimensions.dim_payment(self.clean("payments"))))
+        return self._memo(
+            "dim_payment",
+            lambda: self._keep(
+                dimensions.dim_payment(self.clean("payments"), max_rows=self.star_bounds()["dim_payment"])
+            ),
+        )
 
     def fact_rows(self) -> DataFrame:
         return facts.fact_rows(
@@ -101,7 +145,9 @@ class Warehouse:
         )
 
     def fact(self) -> DataFrame:
-        return self._memo("fact", lambda: facts.number_facts(self.fact_rows()))
+        return self._memo(
+            "fact", lambda: facts.number_facts(self.fact_rows(), max_rows=self.star_bounds()["fact"])
+        )
 
     def fact_measures(self) -> DataFrame:
         """Measures of the fact (one row per cleaned order) without dimension keys.
