@@ -155,6 +155,7 @@ def read_star(lake: Lake, exclude_run: str | None = None) -> dict[str, DataFrame
     return star
 
 
+
 CHECKPOINT = "fact_checkpoint"
 
 
@@ -187,9 +188,10 @@ def gold_full_load(spark: SparkSession, lake: Lake, run: str, load_date: dt.date
         w.clean("delivery_orders"), w.clean("payments"), w.clean("reviews"),
         dims["dim_customer"], dims["dim_restaurant"], dims["dim_courier"], dims["dim_payment"],
     )
-    lake.replace_batches(facts.number_facts(rows), "gold", FACT, run)
+    numbered = facts.number_facts(rows)
+    lake.replace_batches(numbered, "gold", FACT, run)
     save_checkpoint(lake, w.clean("delivery_orders"))
-    return lake.read_batches("gold", FACT).drop("load_run")
+    return _fact_batch(lake, numbered)
 
 
 def gold_incremental_load(spark: SparkSession, lake: Lake, run: str, load_date: dt.date = LOAD_DATE) -> DataFrame:
@@ -200,6 +202,12 @@ def gold_incremental_load(spark: SparkSession, lake: Lake, run: str, load_date:
     """
     w = silver_warehouse(spark, lake, load_date)
     prev = read_star(lake, exclude_run=run)
+    if prev[FACT] is None:
+        empty = facts.number_facts(facts.fact_rows(
+            w.clean("delivery_orders").limit(0), w.clean("payments"), w.clean("reviews"),
+            prev["dim_customer"], prev["dim_restaurant"], prev["dim_courier"], prev["dim_payment"],
+        ), max_rows=0)
+        prev[FACT] = empty
     merged = incremental_star(prev, w)
     for t in STAR_TABLES:
         if t not in (FACT, "dim_date"):
@@ -215,8 +223,17 @@ def gold_incremental_load(spark: SparkSession, lake: Lake, run: str, load_date:
     appended = facts.number_facts(rows, start=max_key(prev[FACT], "order_key"))
     lake.append_batch(appended, "gold", FACT, run)
     save_checkpoint(lake, new_orders)
-    batch = lake.read_batches("gold", FACT)
-    return batch.where(F.col("load_run") == F.lit(run)).drop("load_run")
+    return _fact_batch(lake, appended, run)
+
+
+def _fact_batch(lake: Lake, like: DataFrame, run: str | None = None) -> DataFrame:
+    """The stored fact (or one batch of it); an empty table reads as no rows."""
+    stored = lake.read_batches("gold", FACT)
+    if stored is None:
+        return like.limit(0)
+    if run is not None:
+        stored = stored.where(F.col("load_run") == F.lit(run))
+    return stored.select(*like.columns)
 
 
 # --- serving, publishing and audit ---------------------------------------------------
