@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from larder.plans import cleaning, facts
 from larder.plans.jobs import LOAD_DATE, Warehouse
-from larder.plans.star import STAR_TABLES, full_star, incremental_star
+from larder.plans.star import STAR_TABLES, full_star, merged_dimensions
 from larder.sources import landing as landing_area
 from larder.sources.lake import Lake
 from larder.sources.tables import SPECS, TABLE_NAMES
@@ -183,12 +183,13 @@ def gold_full_load(spark: SparkSession, lake: Lake, run: str, load_date: dt.date
     for t in STAR_TABLES:
         if t != FACT:
             lake.write(star[t], "gold", t)
+    # The fact is numbered against the stored dimensions, read back once.
     dims = {t: lake.read("gold", t) for t in STAR_TABLES if t != FACT}
     rows = facts.fact_rows(
         w.clean("delivery_orders"), w.clean("payments"), w.clean("reviews"),
         dims["dim_customer"], dims["dim_restaurant"], dims["dim_courier"], dims["dim_payment"],
     )
-    numbered = facts.number_facts(rows)
+    numbered = facts.number_facts(rows, max_rows=w.star_bounds()["fact"])
     lake.replace_batches(numbered, "gold", FACT, run)
     save_checkpoint(lake, w.clean("delivery_orders"))
     return _fact_batch(lake, numbered)
@@ -208,7 +209,7 @@ def gold_incremental_load(spark: SparkSession, lake: Lake, run: str, load_date:
             prev["dim_customer"], prev["dim_restaurant"], prev["dim_courier"], prev["dim_payment"],
         ), max_rows=0)
         prev[FACT] = empty
-    merged = incremental_star(prev, w)
+    merged = merged_dimensions(prev, w)
     for t in STAR_TABLES:
         if t not in (FACT, "dim_date"):
             lake.write(merged[t], "gold", t)
