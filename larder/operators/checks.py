@@ -51,6 +51,33 @@ def orphan_count(child: DataFrame, column: str, parent: DataFrame, parent_key: s
     )
 
 
+def orphan_counts(child: DataFrame, references: dict[str, tuple[DataFrame, str, str]]) -> DataFrame:
+    """Orphan counts of several references of one child table in one pass.
+
+    ``references`` maps a child column to ``(parent, parent_key, name)``.  The
+    child is read once; each reference adds a left join to the parent's
+    distinct keys carrying a found-flag, and one aggregation counts, per
+    reference, rows whose non-null reference found no parent.
+    """
+    rows = child.select(*references)
+    for i, (column, (parent, parent_key, _)) in enumerate(references.items()):
+        keys = parent.select(F.col(parent_key).alias(f"_k{i}")).distinct().withColumn(f"_found{i}", F.lit(True))
+        rows = rows.join(keys, F.col(column) == F.col(f"_k{i}"), "left").drop(f"_k{i}")
+    counts = rows.agg(
+        *[
+            F.count_if(F.col(column).isNotNull() & F.col(f"_found{i}").isNull()).cast("long").alias(f"_o{i}")
+            for i, column in enumerate(references)
+        ]
+    )
+    stacked = F.array(
+        *[
+            F.struct(F.lit(name).alias("relation"), F.col(f"_o{i}").alias("orphans"))
+            for i, (_, (_, _, name)) in enumerate(references.items())
+        ]
+    )
+    return counts.select(F.inline(stacked))
+
+
 def rule_violations(df: DataFrame, rules: dict[str, Column], name: str = "violations") -> DataFrame:
     """One row per rule: the number of rows where the rule's predicate is false.
 

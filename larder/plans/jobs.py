@@ -506,3 +506,15 @@ def bulk_reload(spark: SparkSession, root: str) -> DataFrame:
 
     lake = _lake(spark, "reload")
     return pipeline.bulk_reload(spark, _raw_tables(spark, root), FolderTarget(spark, f"{lake.root}/db", "public"))
+
+
+# --- further reports ----------------------------------------------------------------
+
+
+def coupon_usage_by_month(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse.at(spark, root)
+    return metrics.coupon_usage_by_month(w.clean("delivery_orders"), w.raw("coupons"))
+
+
+def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.customer_cohort_retention(Warehouse.at(spark, root).clean("delivery_orders"))

@@ -277,3 +277,54 @@ def delivery_time_percentiles_by_zone(
         F.col("_q")[0].cast("int").alias("p50_minutes"),
         F.col("_q")[1].cast("int").alias("p90_minutes"),
     )
+
+
+def coupon_usage_by_month(orders: DataFrame, coupons: DataFrame) -> DataFrame:
+    """Per coupon code and month: orders that used it, their revenue and discount.
+
+    Codes are compared trimmed and upper-cased (the extract pads and re-cases
+    them); orders naming an unknown coupon fall into a null code.
+    """
+    codes = latest_per_key(coupons.select("coupon_id", "code", "updated_at", "landing_run"), "coupon_id").select(
+        "coupon_id", normalize_code("code").alias("code")
+    )
+    used = orders.where(F.col("coupon_id").isNotNull() & F.col("ordered_at").isNotNull()).select(
+        "coupon_id", month_start("ordered_at").alias("month"), "total_amount", "discount"
+    )
+    return (
+        used.join(codes, "coupon_id", "left")
+        .groupBy("code", "month")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.sum("total_amount").cast(MONEY).alias("revenue"),
+            F.sum("discount").cast(MONEY).alias("discount"),
+        )
+    )
+
+
+def customer_cohort_retention(orders: DataFrame) -> DataFrame:
+    """Share of each first-order cohort that orders again k months later.
+
+    A customer's cohort is the month of their first cleaned order.  Orders are
+    first reduced to distinct (customer, month) pairs on the map side, so a
+    customer with very many orders costs one row per month.
+    """
+    active = (
+        orders.where(F.col("ordered_at").isNotNull())
+        .select("customer_id", month_start("ordered_at").alias("month"))
+        .distinct()
+    )
+    first = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    cohort_size = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_customers"))
+    offsets = active.join(first, "customer_id").select(
+        "cohort_month",
+        (F.months_between("month", "cohort_month")).cast("int").alias("months_since"),
+    )
+    counts = offsets.groupBy("cohort_month", "months_since").agg(F.count(F.lit(1)).alias("customers"))
+    return counts.join(cohort_size, "cohort_month").select(
+        "cohort_month",
+        "months_since",
+        "customers",
+        "cohort_customers",
+        (F.col("customers") / F.col("cohort_customers")).alias("retention"),
+    )

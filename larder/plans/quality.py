@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder.functions import normalize_code
-from larder.operators.checks import duplicate_values, orphan_count, rule_violations, threshold_report, union_all
+from larder.operators.checks import duplicate_values, orphan_counts, rule_violations, threshold_report, union_all
 from larder.plans.cleaning import DELIVERED, ORDER_STATUSES
 from larder.sources.tables import SPECS, TABLE_NAMES
 
@@ -45,12 +45,13 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Orphan counts of every declared reference (children: latest version per key)."""
     parts = []
     for child, spec in SPECS.items():
-        latest_child = _latest(tables, child)
-        for column, parent in spec.references.items():
-            parent_key = SPECS[parent].key
-            parts.append(
-                orphan_count(latest_child, column, tables[parent], parent_key, f"{child}.{column}")
-            )
+        if not spec.references:
+            continue
+        refs = {
+            column: (tables[parent], SPECS[parent].key, f"{child}.{column}")
+            for column, parent in spec.references.items()
+        }
+        parts.append(orphan_counts(_latest(tables, child), refs))
     return union_all(parts)
 
 
