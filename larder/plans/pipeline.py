@@ -36,12 +36,28 @@ def _utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
+# Independent per-table jobs are submitted from a few threads at once so that
+# small tables do not leave the cluster idle between jobs.
+TABLE_JOBS_IN_FLIGHT = 4
+
+
+def for_each_table(fn, tables, in_flight: int = TABLE_JOBS_IN_FLIGHT) -> list:
+    """``[fn(t) for t in tables]`` with up to ``in_flight`` Spark jobs running together."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    tables = list(tables)
+    if in_flight <= 1 or len(tables) <= 1:
+        return [fn(t) for t in tables]
+    with ThreadPoolExecutor(max_workers=in_flight) as pool:
+        return list(pool.map(fn, tables))
+
+
 # --- landing ------------------------------------------------------------------------
 
 
 def landing_full_extract(spark: SparkSession, sources: dict[str, DataFrame], lake: Lake, run_id: str) -> DataFrame:
     """Land every table whole under one run stamp; one report row per table."""
-    rows = [(t, run_id, landing_area.write_run(sources[t], lake.landing, t, run_id)) for t in TABLE_NAMES]
+    rows = for_each_table(lambda t: (t, run_id, landing_area.write_run(sources[t], lake.landing, t, run_id)), TABLE_NAMES)
     return _report(spark, rows, [("table_name", T.StringType()), ("run_id", T.StringType()), ("rows", T.LongType())])
 
 
@@ -102,38 +118,41 @@ def landing_incremental_extract(
 def bronze_load(spark: SparkSession, lake: Lake, ingested_at: dt.datetime | None = None) -> DataFrame:
     """Read every landing run with declared schemas, add lineage, write bronze snapshots."""
     ingested_at = ingested_at or _utc_now()
-    report = []
-    for t in TABLE_NAMES:
+
+    def load(t: str) -> tuple:
         df = landing_area.read_runs(spark, lake.landing, t)
-        if df is None or df.isEmpty():
-            report.append((t, 0, "skipped"))
-            continue
+        if df is None:
+            return (t, 0, "skipped")
         with_lineage = df.select(
             *df.columns,
             F.lit(ingested_at).cast("timestamp").alias("_ingested_at"),
             F.lit(t).alias("_source_table"),
             F.lit("landing").alias("_source_layer"),
         )
-        report.append((t, lake.write(with_lineage, "bronze", t), "loaded"))
+        n = lake.write(with_lineage, "bronze", t)
+        return (t, n, "loaded" if n > 0 else "skipped")
+
+    report = for_each_table(load, TABLE_NAMES)
     return _report(spark, report, [("table_name", T.StringType()), ("rows", T.LongType()), ("status", T.StringType())])
 
 
 def silver_load(spark: SparkSession, lake: Lake, processed_at: dt.datetime | None = None) -> DataFrame:
     """Clean every bronze table with its table's rules and write silver snapshots."""
     processed_at = processed_at or _utc_now()
-    report = []
-    for t in TABLE_NAMES:
+
+    def load(t: str) -> tuple:
         bronze = lake.read("bronze", t)
         if bronze is None:
-            report.append((t, 0, 0))
-            continue
-        obs = Observation(f"silver_in_{t}")
+            return (t, 0, 0)
+        obs = Observation(f"silver_in_{t}_{id(bronze)}")
         observed = bronze.observe(obs, F.count(F.lit(1)).alias("rows"))
         cleaned = cleaning.CLEANERS[t](observed).withColumn(
             "_silver_processed_at", F.lit(processed_at).cast("timestamp")
         )
         out = lake.write(cleaned, "silver", t)
-        report.append((t, int(obs.get["rows"]), out))
+        return (t, int(obs.get["rows"]), out)
+
+    report = for_each_table(load, TABLE_NAMES)
     return _report(
         spark, report, [("table_name", T.StringType()), ("rows_in", T.LongType()), ("rows_out", T.LongType())]
     )
@@ -180,9 +199,7 @@ def gold_full_load(spark: SparkSession, lake: Lake, run: str, load_date: dt.date
     """Build and write the calendar, four dimensions and the fact; checkpoint last."""
     w = silver_warehouse(spark, lake, load_date)
     star = full_star(w)
-    for t in STAR_TABLES:
-        if t != FACT:
-            lake.write(star[t], "gold", t)
+    for_each_table(lambda t: lake.write(star[t], "gold", t), [t for t in STAR_TABLES if t != FACT])
     # The fact is numbered against the stored dimensions, read back once.
     dims = {t: lake.read("gold", t) for t in STAR_TABLES if t != FACT}
     rows = facts.fact_rows(
@@ -210,9 +227,7 @@ def gold_incremental_load(spark: SparkSession, lake: Lake, run: str, load_date:
         ), max_rows=0)
         prev[FACT] = empty
     merged = merged_dimensions(prev, w)
-    for t in STAR_TABLES:
-        if t not in (FACT, "dim_date"):
-            lake.write(merged[t], "gold", t)
+    for_each_table(lambda t: lake.write(merged[t], "gold", t), [t for t in STAR_TABLES if t not in (FACT, "dim_date")])
     new_orders = w.clean("delivery_orders").join(prev[FACT].select("order_id"), "order_id", "left_anti")
     dims = {t: lake.read("gold", t) for t in STAR_TABLES if t != FACT}
     rows = facts.fact_rows(
@@ -243,27 +258,39 @@ def _fact_batch(lake: Lake, like: DataFrame, run: str | None = None) -> DataFram
 def serving_export(spark: SparkSession, lake: Lake, target, batch_size: int = 1000) -> DataFrame:
     """Replace the six star tables in the serving schema; history dimensions current only."""
     target.ensure_schema()
-    report = []
     star = read_star(lake)
-    for t in STAR_TABLES:
+
+    def export(t: str) -> tuple:
         df = star[t]
         if t in HISTORY_DIMENSIONS:
             df = df.where(F.col("is_current"))
-        report.append((t, target.replace(t, df, batch_size)))
+        return (t, target.replace(t, df, batch_size))
+
+    report = for_each_table(export, STAR_TABLES)
     return _report(spark, report, [("table_name", T.StringType()), ("rows", T.LongType())])
 
 
-def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], target_root: str, fmt: str = "parquet") -> DataFrame:
-    """Copy every table unchanged to ``<target_root>/<table>``, replacing earlier copies."""
-    report = []
-    for t, df in tables.items():
+def publish_tables(
+    spark: SparkSession, tables: dict[str, DataFrame], target_root: str, fmt: str = "parquet", verify: bool = True
+) -> DataFrame:
+    """Copy every table unchanged to ``<target_root>/<table>``, replacing earlier copies.
+
+    With ``verify`` the reported rows are counted by reading the copies back;
+    otherwise they are the rows written.
+    """
+
+    def publish(t: str) -> tuple:
         path = f"{target_root.rstrip('/')}/{t}"
-        df.write.mode("overwrite").format(fmt).save(path)
-        report.append((t, spark.read.format(fmt).load(path).count()))
+        obs = Observation(f"publish_{t}_{abs(hash(path))}")
+        tables[t].observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format(fmt).save(path)
+        rows = spark.read.format(fmt).load(path).count() if verify else int(obs.get["rows"])
+        return (t, rows)
+
+    report = for_each_table(publish, list(tables))
     return _report(spark, report, [("table_name", T.StringType()), ("rows", T.LongType())])
 
 
-def publish_layer(spark: SparkSession, lake: Lake, layer: str, target_root: str) -> DataFrame:
+def publish_layer(spark: SparkSession, lake: Lake, layer: str, target_root: str, verify: bool = True) -> DataFrame:
     """Publish the current snapshot of every table of a lake layer under a second root."""
     if layer == "landing":
         tables = {t: landing_area.read_runs(spark, lake.landing, t) for t in TABLE_NAMES}
@@ -272,7 +299,7 @@ def publish_layer(spark: SparkSession, lake: Lake, layer: str, target_root: str)
     else:
         tables = {t: lake.read(layer, t) for t in TABLE_NAMES}
     tables = {t: df for t, df in tables.items() if df is not None}
-    return publish_tables(spark, tables, f"{target_root.rstrip('/')}/{layer}")
+    return publish_tables(spark, tables, f"{target_root.rstrip('/')}/{layer}", verify=verify)
 
 
 EXPECTED = {
@@ -285,16 +312,17 @@ EXPECTED = {
 
 def audit_layers(spark: SparkSession, lake: Lake) -> DataFrame:
     """Which expected tables each layer holds, with their row counts; never fails on a gap."""
-    report = []
-    for layer, tables in EXPECTED.items():
-        for t in tables:
-            if layer == "landing":
-                df = landing_area.read_runs(spark, lake.landing, t)
-            elif layer == "gold" and t == FACT:
-                df = lake.read_batches("gold", FACT)
-            else:
-                df = lake.read(layer, t)
-            report.append((layer, t, df is not None, None if df is None else df.count()))
+    def inspect(item: tuple[str, str]) -> tuple:
+        layer, t = item
+        if layer == "landing":
+            df = landing_area.read_runs(spark, lake.landing, t)
+        elif layer == "gold" and t == FACT:
+            df = lake.read_batches("gold", FACT)
+        else:
+            df = lake.read(layer, t)
+        return (layer, t, df is not None, None if df is None else df.count())
+
+    report = for_each_table(inspect, [(layer, t) for layer, tables in EXPECTED.items() for t in tables])
     return _report(
         spark,
         report,
@@ -328,7 +356,7 @@ def full_refresh(
         serving_export(spark, lake, target)
     if publish_root:
         for layer in ("landing", "bronze", "silver", "gold"):
-            publish_layer(spark, lake, layer, publish_root)
+            publish_layer(spark, lake, layer, publish_root, verify=False)
     return fact
 
 
@@ -351,7 +379,7 @@ def daily_incremental_refresh(
         serving_export(spark, lake, target)
     if publish_root:
         for layer in ("landing", "bronze", "silver", "gold"):
-            publish_layer(spark, lake, layer, publish_root)
+            publish_layer(spark, lake, layer, publish_root, verify=False)
     return appended
 
 
