@@ -57,7 +57,7 @@ def number_rows(
     df: DataFrame,
     order_by: Sequence[str],
     name: str,
-    start: int = 0,
+    start: int | Column = 0,
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
     sample_per_range: int = DEFAULT_SAMPLE_PER_RANGE,
     seed: int = 17,
@@ -69,13 +69,14 @@ def number_rows(
     numbering), so it should be deterministic; pass a stored table for
     expensive inputs.  ``max_rows`` is a proven upper bound of the row count
     when the caller knows one (for example the row count of the raw table a
-    cleaned table came from); it replaces the counting pass.
+    cleaned table came from); it replaces the counting pass.  ``start`` may be
+    a column (a scalar subquery such as ``key_offset``), keeping the plan lazy.
     """
     order_by = list(order_by)
     n = df.count() if max_rows is None else max_rows
     if n <= rows_per_task:
         w = Window.orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
-        return df.withColumn(name, (F.row_number().over(w) + F.lit(start)).cast("long"))
+        return df.withColumn(name, (F.row_number().over(w) + _as_column(start)).cast("long"))
 
     ranges = math.ceil(n / rows_per_task)
     key = _order_struct(df, order_by)
@@ -92,18 +93,28 @@ def number_rows(
     ranged = df.withColumn("_range", _range_of(key, bounds, 0, len(bounds)))
 
     counts = sorted((r["_range"], r["count"]) for r in ranged.groupBy("_range").count().collect())
-    offsets, total = {}, start
+    offsets, total = {}, 0
     for r, c in counts:
         offsets[r] = total
         total += c
     offset_map = F.create_map(*[x for r, o in offsets.items() for x in (F.lit(r), F.lit(o))])
     w = Window.partitionBy("_range").orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
     numbered = ranged.withColumn(
-        name, (F.row_number().over(w) + F.element_at(offset_map, F.col("_range"))).cast("long")
+        name,
+        (F.row_number().over(w) + F.element_at(offset_map, F.col("_range")) + _as_column(start)).cast("long"),
     )
     return numbered.drop("_range")
 
 
+def _as_column(start) -> Column:
+    return start if isinstance(start, Column) else F.lit(start)
+
+
+def key_offset(df: DataFrame, name: str) -> Column:
+    """Highest value of a surrogate key column (0 when empty) as a lazy scalar subquery."""
+    return df.agg(F.coalesce(F.max(name), F.lit(0)).cast("long").alias("_offset")).scalar()
+
+
 def max_key(df: DataFrame, name: str) -> int:
     """Highest value of a surrogate key column, 0 for an empty table."""
     row = df.agg(F.max(name).alias("m")).collect()[0]
@@ -114,4 +125,4 @@ def continue_keys(
     existing: DataFrame, new_rows: DataFrame, order_by: Sequence[str], name: str, **kw
 ) -> DataFrame:
     """Number ``new_rows`` after the highest key already in ``existing``."""
-    return number_rows(new_rows, order_by, name, start=max_key(existing, name), **kw)
+    return number_rows(new_rows, order_by, name, start=key_offset(existing, name), **kw)

@@ -27,7 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.operators.keys import max_key, number_rows
+from larder.operators.keys import key_offset, number_rows
 
 OPEN_END = dt.date(9999, 12, 31)
 VALID_FROM, VALID_TO, IS_CURRENT = "valid_from", "valid_to", "is_current"
@@ -87,7 +87,11 @@ def scd2_merge(
     load_date,
     **number_kw,
 ) -> DataFrame:
-    """Apply ``source`` (unique per key) to ``dim`` and return every version afterwards."""
+    """Apply ``source`` (unique per key) to ``dim`` and return every version afterwards.
+
+    ``number_kw`` goes to ``number_rows``; a ``max_rows`` bound of the source
+    size (new versions never outnumber source rows) keeps the plan lazy.
+    """
     keys = list(keys)
     attrs = [c for c in source.columns if c not in keys]
     current = dim.where(F.col(IS_CURRENT))
@@ -119,7 +123,7 @@ def scd2_merge(
     )
     # Changed keys first, then new keys, each by ascending natural key.
     opened = opened.withColumn("_new_first", ~F.col("_was_known")).drop("_was_known")
-    numbered = number_rows(opened, ["_new_first", *keys], sk, start=max_key(dim, sk), **number_kw)
+    numbered = number_rows(opened, ["_new_first", *keys], sk, start=key_offset(dim, sk), **number_kw)
     cols = [sk, *keys, *attrs, VALID_FROM, VALID_TO, IS_CURRENT]
     return history.select(*cols).unionByName(kept_current.select(*cols)).unionByName(
         numbered.select(*cols)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from larder.functions import yyyymmdd
 from larder.operators import continue_keys, number_rows, pick_per_key, scd2_initial, scd2_merge
 from larder.operators.dedup import latest_per_key
-from larder.operators.keys import max_key
+from larder.operators.keys import key_offset
 
 CALENDAR_START = dt.date(2023, 1, 1)
 CALENDAR_END = dt.date(2026, 12, 31)
@@ -92,16 +92,16 @@ def dim_customer_initial(source: DataFrame, load_date, **number_kw) -> DataFrame
     return scd2_initial(source, ["customer_id"], "customer_key", load_date, **number_kw)
 
 
-def dim_customer_merge(dim: DataFrame, source: DataFrame, load_date) -> DataFrame:
-    return scd2_merge(dim, source, ["customer_id"], CUSTOMER_TRACKED, "customer_key", load_date)
+def dim_customer_merge(dim: DataFrame, source: DataFrame, load_date, **number_kw) -> DataFrame:
+    return scd2_merge(dim, source, ["customer_id"], CUSTOMER_TRACKED, "customer_key", load_date, **number_kw)
 
 
 def dim_restaurant_initial(source: DataFrame, load_date, **number_kw) -> DataFrame:
     return scd2_initial(source, ["restaurant_id"], "restaurant_key", load_date, **number_kw)
 
 
-def dim_restaurant_merge(dim: DataFrame, source: DataFrame, load_date) -> DataFrame:
-    return scd2_merge(dim, source, ["restaurant_id"], RESTAURANT_TRACKED, "restaurant_key", load_date)
+def dim_restaurant_merge(dim: DataFrame, source: DataFrame, load_date, **number_kw) -> DataFrame:
+    return scd2_merge(dim, source, ["restaurant_id"], RESTAURANT_TRACKED, "restaurant_key", load_date, **number_kw)
 
 
 def courier_members(couriers: DataFrame, zones: DataFrame) -> DataFrame:
@@ -120,7 +120,7 @@ def dim_courier(couriers: DataFrame, zones: DataFrame, **number_kw) -> DataFrame
     )
 
 
-def extend_dim_courier(dim: DataFrame, couriers: DataFrame, zones: DataFrame) -> DataFrame:
+def extend_dim_courier(dim: DataFrame, couriers: DataFrame, zones: DataFrame, **number_kw) -> DataFrame:
     """Refresh courier attributes; existing couriers keep keys, new ones continue."""
     members = courier_members(couriers, zones)
     known = members.join(dim.select("courier_id", "courier_key"), "courier_id", "inner")
@@ -128,7 +128,7 @@ def extend_dim_courier(dim: DataFrame, couriers: DataFrame, zones: DataFrame) ->
     # Couriers no longer in the source keep their row so old facts still resolve.
     gone = dim.join(members.select("courier_id"), "courier_id", "left_anti")
     cols = ["courier_key", "courier_id", "name", "vehicle", "zone"]
-    added = continue_keys(dim, fresh, ["courier_id"], "courier_key")
+    added = continue_keys(dim, fresh, ["courier_id"], "courier_key", **number_kw)
     return gone.select(cols).unionByName(known.select(cols)).unionByName(added.select(cols))
 
 
@@ -143,11 +143,13 @@ def dim_payment(payments: DataFrame, **number_kw) -> DataFrame:
     )
 
 
-def extend_dim_payment(dim: DataFrame, payments: DataFrame) -> DataFrame:
+def extend_dim_payment(dim: DataFrame, payments: DataFrame, **number_kw) -> DataFrame:
     """Add newly observed pairs after the highest key; existing pairs keep theirs."""
     pairs = payment_pairs(payments)
     cond = [pairs[c].eqNullSafe(dim[c]) for c in ("method", "payment_status")]
     fresh = pairs.join(dim, cond[0] & cond[1], "left_anti")
-    added = number_rows(fresh, ["method", "payment_status"], "payment_key", start=max_key(dim, "payment_key"))
+    added = number_rows(
+        fresh, ["method", "payment_status"], "payment_key", start=key_offset(dim, "payment_key"), **number_kw
+    )
     cols = ["payment_key", "method", "payment_status"]
     return dim.select(cols).unionByName(added.select(cols))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from larder.functions import yyyymmdd
 from larder.operators import number_rows, pick_per_key
-from larder.operators.keys import max_key
+from larder.operators.keys import key_offset
 from larder.plans.dimensions import CALENDAR_END, CALENDAR_START
 
 FACT_COLUMNS = [
@@ -99,14 +99,14 @@ def fact_rows(
     return j.select(*[c for c in FACT_COLUMNS if c != "order_key"])
 
 
-def number_facts(rows: DataFrame, start: int = 0, **number_kw) -> DataFrame:
+def number_facts(rows: DataFrame, start=0, **number_kw) -> DataFrame:
     return number_rows(rows, ["order_id"], "order_key", start=start, **number_kw).select(*FACT_COLUMNS)
 
 
 def append_facts(existing: DataFrame, rows: DataFrame) -> DataFrame:
     """Rows for orders not yet in ``existing``, keyed after its highest order key."""
     fresh = rows.join(existing.select("order_id"), "order_id", "left_anti")
-    return number_facts(fresh, start=max_key(existing, "order_key"))
+    return number_facts(fresh, start=key_offset(existing, "order_key"))
 
 
 def fact_checkpoint(batch: DataFrame, process: str = CHECKPOINT_PROCESS, saved_at=None) -> DataFrame:

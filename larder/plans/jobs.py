@@ -146,7 +146,8 @@ class Warehouse:
 
     def fact(self) -> DataFrame:
         return self._memo(
-            "fact", lambda: facts.number_facts(self.fact_rows(), max_rows=self.star_bounds()["fact"])
+            "fact",
+            lambda: self._keep(facts.number_facts(self.fact_rows(), max_rows=self.star_bounds()["fact"])),
         )
 
     def fact_measures(self) -> DataFrame:

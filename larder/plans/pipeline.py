@@ -234,9 +234,9 @@ def gold_incremental_load(spark: SparkSession, lake: Lake, run: str, load_date:
         new_orders, w.clean("payments"), w.clean("reviews"),
         dims["dim_customer"], dims["dim_restaurant"], dims["dim_courier"], dims["dim_payment"],
     )
-    from larder.operators.keys import max_key
+    from larder.operators.keys import key_offset
 
-    appended = facts.number_facts(rows, start=max_key(prev[FACT], "order_key"))
+    appended = facts.number_facts(rows, start=key_offset(prev[FACT], "order_key"), max_rows=w.star_bounds()["fact"])
     lake.append_batch(appended, "gold", FACT, run)
     save_checkpoint(lake, new_orders)
     return _fact_batch(lake, appended, run)

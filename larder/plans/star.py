@@ -28,13 +28,23 @@ def full_star(w) -> dict[str, DataFrame]:
 
 
 def merged_dimensions(prev: dict[str, DataFrame], w) -> dict[str, DataFrame]:
+    """Dimensions after applying ``w``; new members never outnumber the source rows."""
     t = w.load_date
+    bound = w.star_bounds()
     return {
         "dim_date": prev["dim_date"],
-        "dim_customer": dimensions.dim_customer_merge(prev["dim_customer"], w.customer_source(), t),
-        "dim_restaurant": dimensions.dim_restaurant_merge(prev["dim_restaurant"], w.restaurant_source(), t),
-        "dim_courier": dimensions.extend_dim_courier(prev["dim_courier"], w.clean("couriers"), w.raw("zones")),
-        "dim_payment": dimensions.extend_dim_payment(prev["dim_payment"], w.clean("payments")),
+        "dim_customer": dimensions.dim_customer_merge(
+            prev["dim_customer"], w.customer_source(), t, max_rows=bound["dim_customer"]
+        ),
+        "dim_restaurant": dimensions.dim_restaurant_merge(
+            prev["dim_restaurant"], w.restaurant_source(), t, max_rows=bound["dim_restaurant"]
+        ),
+        "dim_courier": dimensions.extend_dim_courier(
+            prev["dim_courier"], w.clean("couriers"), w.raw("zones"), max_rows=bound["dim_courier"]
+        ),
+        "dim_payment": dimensions.extend_dim_payment(
+            prev["dim_payment"], w.clean("payments"), max_rows=bound["dim_payment"]
+        ),
     }
 
 
@@ -50,9 +60,9 @@ def new_fact_rows(prev_fact: DataFrame, dims: dict[str, DataFrame], w) -> DataFr
         dims["dim_courier"],
         dims["dim_payment"],
     )
-    from larder.operators.keys import max_key
+    from larder.operators.keys import key_offset
 
-    return facts.number_facts(rows, start=max_key(prev_fact, "order_key"))
+    return facts.number_facts(rows, start=key_offset(prev_fact, "order_key"), max_rows=w.star_bounds()["fact"])
 
 
 def incremental_star(prev: dict[str, DataFrame], w) -> dict[str, DataFrame]:
