@@ -77,35 +77,69 @@ def run_latest_order_status(spark: SparkSession, orders_stream: DataFrame, out:
 
 # --- payments passed once ------------------------------------------------------------
 
+PAYMENT_OUTPUT = (
+    "payment_id long, order_id long, method string, payment_status string, first_landing_run string"
+)
+
+
+def _emit_first_landing(key, frames, state):
+    """Per payment id: emit its earliest landed row once; afterwards only remember it."""
+    import pandas as pd
+
+    if state.exists:
+        for _ in frames:
+            pass
+        return
+    rows = pd.concat(list(frames))
+    first = rows.sort_values("landing_run", kind="stable").iloc[:1]
+    state.update((first["landing_run"].iloc[0],))
+    yield pd.DataFrame(
+        {
+            "payment_id": first["payment_id"].astype("int64"),
+            "order_id": first["order_id"].astype("Int64"),
+            "method": first["method"],
+            "payment_status": first["payment_status"],
+            "first_landing_run": first["landing_run"],
+        }
+    )
+
+
+def start_payment_dedup(payments_stream: DataFrame, out: str, checkpoint: str, available_now: bool = True):
+    """Stream that passes each payment id downstream once, from its first landing.
 
-def first_landing_per_payment(batch: DataFrame) -> DataFrame:
-    """Per payment id, its row with the smallest landing run within the batch."""
-    ranked = batch.select(
-        "payment_id", "order_id", "method", "payment_status", F.col("landing_run").alias("first_landing_run")
+    The emitted ids live in Spark's keyed state store (one small record per
+    payment), so each micro-batch touches only the ids it carries; rows of one
+    id inside a batch are ordered by landing run before the first is taken.
+    Output goes to an exactly-once file sink.  For large state, configure the
+    RocksDB state store provider on the session.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    rows = payments_stream.select(
+        "payment_id",
+        "order_id",
+        normalize_code("method").alias("method"),
+        normalize_code("payment_status").alias("payment_status"),
+        "landing_run",
+    )
+    emitted = rows.groupBy("payment_id").applyInPandasWithState(
+        _emit_first_landing, PAYMENT_OUTPUT, "first_landing_run string", "append", GroupStateTimeout.NoTimeout
     )
-    w = Window.partitionBy("payment_id").orderBy("first_landing_run")
-    return ranked.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
+    writer = (
+        emitted.writeStream.format("parquet")
+        .option("path", out)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+        .queryName(f"payment_dedup_{abs(hash(out)) % 10**8}")
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
 def run_payment_dedup(spark: SparkSession, payments_stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
-    """Emit each payment once, from its first landing; later landings are dropped."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        firsts = first_landing_per_payment(batch)
-        seen = _earlier_batches(spark, f"{out}/emitted", batch_id)
-        if seen is not None:
-            firsts = firsts.join(seen.select("payment_id"), "payment_id", "left_anti")
-        emitted = firsts.select(
-            "payment_id",
-            "order_id",
-            normalize_code("method").alias("method"),
-            normalize_code("payment_status").alias("payment_status"),
-            "first_landing_run",
-        )
-        _write_batch(emitted, f"{out}/emitted", batch_id)
-
-    _run_stream(payments_stream, handle, checkpoint, f"payment_dedup_{abs(hash(out)) % 10**8}")
-    return spark.read.parquet(f"{out}/emitted").drop(BATCH)
+    """Drain the payment stream; returns every payment emitted so far."""
+    start_payment_dedup(payments_stream, f"{out}/emitted", checkpoint).awaitTermination()
+    return spark.read.parquet(f"{out}/emitted")
 
 
 # --- hourly distinct orders with a 48-hour watermark ---------------------------------

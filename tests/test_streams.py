@@ -101,5 +101,14 @@ def test_payment_dedup_emits_first_landing_once(spark, scratch):
     _land(spark, land, rows, schema)
     stream = bronze.landing_stream(spark, land, "payments", fmt="parquet", max_files=5)
     out = stream_orders.run_payment_dedup(spark, stream, f"{scratch}/p", f"{scratch}/ck")
-    got = normalise(map(tuple, out.collect()))
-    assert got == normalise([(1, 10, "PIX", "PENDING", "2024/01/02/030000"), (2, 11, "CARD", "APPROVED", "2024/01/03/030000")])
+    first = normalise([(1, 10, "PIX", "PENDING", "2024/01/02/030000"), (2, 11, "CARD", "APPROVED", "2024/01/03/030000")])
+    assert normalise(map(tuple, out.collect())) == first
+    # A later landing of payment 2 and a new payment 3 arrive; the stream restarts from its checkpoint.
+    later = [
+        (2, 11, "CARD", "REFUNDED", None, d, d, d, "2024/01/05/030000"),
+        (3, 12, "cash", "approved", None, d, d, d, "2024/01/05/030000"),
+    ]
+    _land(spark, land, later, schema)
+    stream = bronze.landing_stream(spark, land, "payments", fmt="parquet", max_files=5)
+    out = stream_orders.run_payment_dedup(spark, stream, f"{scratch}/p", f"{scratch}/ck")
+    assert normalise(map(tuple, out.collect())) == first + normalise([(3, 12, "CASH", "APPROVED", "2024/01/05/030000")])
