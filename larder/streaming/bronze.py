@@ -61,16 +61,19 @@ def start_bronze_stream(
 def bronze_from_landing_streams(
     spark: SparkSession, sources: dict[str, str], lake_root: str, fmt: str = "csv", max_files: int | None = None
 ) -> DataFrame:
-    """Drain every table's landing stream into bronze; report bronze rows per table."""
-    report = []
-    for table in TABLE_NAMES:
-        if table not in sources:
-            continue
-        bronze = f"{lake_root}/bronze_stream/{table}"
-        q = start_bronze_stream(
-            spark, sources[table], table, bronze, f"{lake_root}/_streams/bronze_{table}", fmt, max_files
+    """Drain every table's landing stream into bronze; report bronze rows per table.
+
+    The streams run side by side as independent queries of the session.
+    """
+    tables = [t for t in TABLE_NAMES if t in sources]
+    started = {
+        t: start_bronze_stream(
+            spark, sources[t], t, f"{lake_root}/bronze_stream/{t}", f"{lake_root}/_streams/bronze_{t}", fmt, max_files
         )
+        for t in tables
+    }
+    for q in started.values():
         q.awaitTermination()
-        report.append((table, spark.read.parquet(bronze).count()))
+    report = [(t, spark.read.parquet(f"{lake_root}/bronze_stream/{t}").count()) for t in tables]
     schema = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("rows", T.LongType())])
     return spark.createDataFrame(report, schema)

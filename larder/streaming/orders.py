@@ -82,28 +82,6 @@ PAYMENT_OUTPUT = (
 )
 
 
-def _emit_first_landing(key, frames, state):
-    """Per payment id: emit its earliest landed row once; afterwards only remember it."""
-    import pandas as pd
-
-    if state.exists:
-        for _ in frames:
-            pass
-        return
-    rows = pd.concat(list(frames))
-    first = rows.sort_values("landing_run", kind="stable").iloc[:1]
-    state.update((first["landing_run"].iloc[0],))
-    yield pd.DataFrame(
-        {
-            "payment_id": first["payment_id"].astype("int64"),
-            "order_id": first["order_id"].astype("Int64"),
-            "method": first["method"],
-            "payment_status": first["payment_status"],
-            "first_landing_run": first["landing_run"],
-        }
-    )
-
-
 def start_payment_dedup(payments_stream: DataFrame, out: str, checkpoint: str, available_now: bool = True):
     """Stream that passes each payment id downstream once, from its first landing.
 
@@ -115,6 +93,28 @@ def start_payment_dedup(payments_stream: DataFrame, out: str, checkpoint: str, a
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
+    def emit_first_landing(key, frames, state):
+        # Per payment id: emit its earliest landed row once; afterwards only remember it.
+        # Defined here so that it travels to the Python workers by value.
+        import pandas as pd
+
+        if state.exists:
+            for _ in frames:
+                pass
+            return
+        rows = pd.concat(list(frames))
+        first = rows.sort_values("landing_run", kind="stable").iloc[:1]
+        state.update((first["landing_run"].iloc[0],))
+        yield pd.DataFrame(
+            {
+                "payment_id": first["payment_id"].astype("int64"),
+                "order_id": first["order_id"].astype("Int64"),
+                "method": first["method"],
+                "payment_status": first["payment_status"],
+                "first_landing_run": first["landing_run"],
+            }
+        )
+
     rows = payments_stream.select(
         "payment_id",
         "order_id",
@@ -123,7 +123,7 @@ def start_payment_dedup(payments_stream: DataFrame, out: str, checkpoint: str, a
         "landing_run",
     )
     emitted = rows.groupBy("payment_id").applyInPandasWithState(
-        _emit_first_landing, PAYMENT_OUTPUT, "first_landing_run string", "append", GroupStateTimeout.NoTimeout
+        emit_first_landing, PAYMENT_OUTPUT, "first_landing_run string", "append", GroupStateTimeout.NoTimeout
     )
     writer = (
         emitted.writeStream.format("parquet")
