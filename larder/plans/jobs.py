@@ -134,6 +134,7 @@ class Warehouse:
         )
 
     def fact_rows(self) -> DataFrame:
+        """Fact rows without ``order_key``; reports that never read the key skip its numbering."""
         return facts.fact_rows(
             self.clean("delivery_orders"),
             self.clean("payments"),
@@ -272,12 +273,12 @@ def kpi_items_sold(spark: SparkSession, root: str) -> DataFrame:
 
 def orders_by_period(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse.at(spark, root)
-    return metrics.orders_by_period(w.fact(), w.dim_date())
+    return metrics.orders_by_period(w.fact_rows(), w.dim_date())
 
 
 def revenue_by_zone(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse.at(spark, root)
-    return metrics.revenue_by_zone(w.fact(), w.dim_restaurant())
+    return metrics.revenue_by_zone(w.fact_rows(), w.dim_restaurant())
 
 
 # Dashboard slice of the headline KPIs.
@@ -292,7 +293,7 @@ KPI_SLICE = dict(
 
 def kpi_filtered(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse.at(spark, root)
-    return metrics.kpi_slice(w.fact(), w.dim_date(), w.dim_restaurant(), w.dim_payment(), **KPI_SLICE)
+    return metrics.kpi_slice(w.fact_rows(), w.dim_date(), w.dim_restaurant(), w.dim_payment(), **KPI_SLICE)
 
 
 def orders_by_year(spark: SparkSession, root: str) -> DataFrame:
