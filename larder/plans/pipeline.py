@@ -207,7 +207,8 @@ def gold_full_load(spark: SparkSession, lake: Lake, run: str, load_date: dt.date
         dims["dim_customer"], dims["dim_restaurant"], dims["dim_courier"], dims["dim_payment"],
     )
     numbered = facts.number_facts(rows, max_rows=w.star_bounds()["fact"])
-    lake.replace_batches(numbered, "gold", FACT, run)
+    # Files sorted by calendar key let Parquet min/max statistics skip files on date filters.
+    lake.replace_batches(numbered.sortWithinPartitions("date_key", "order_id"), "gold", FACT, run)
     save_checkpoint(lake, w.clean("delivery_orders"))
     return _fact_batch(lake, numbered)
 
@@ -237,7 +238,7 @@ def gold_incremental_load(spark: SparkSession, lake: Lake, run: str, load_date:
     from larder.operators.keys import key_offset
 
     appended = facts.number_facts(rows, start=key_offset(prev[FACT], "order_key"), max_rows=w.star_bounds()["fact"])
-    lake.append_batch(appended, "gold", FACT, run)
+    lake.append_batch(appended.sortWithinPartitions("date_key", "order_id"), "gold", FACT, run)
     save_checkpoint(lake, new_orders)
     return _fact_batch(lake, appended, run)
 
