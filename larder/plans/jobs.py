@@ -520,3 +520,10 @@ def coupon_usage_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     return metrics.customer_cohort_retention(Warehouse.at(spark, root).clean("delivery_orders"))
+
+
+def coupon_validity_check(spark: SparkSession, root: str) -> DataFrame:
+    from larder.plans import quality
+
+    w = Warehouse.at(spark, root)
+    return quality.coupon_validity_violations(w.clean("delivery_orders"), w.raw("coupons"))

@@ -204,3 +204,26 @@ def quarantine_orders(
     valid = tagged.where(F.col("reason").isNull()).drop("reason")
     quarantined = tagged.where(F.col("reason").isNotNull())
     return valid, quarantined
+
+
+def coupon_validity_violations(orders: DataFrame, coupons: DataFrame) -> DataFrame:
+    """Cleaned orders whose coupon was unknown, inactive or used outside its validity dates.
+
+    Each order is reported once, with the first rule it breaks in that order;
+    an order without an order date is only checked for the first two rules.
+    """
+    from larder.plans.cleaning import latest
+
+    known = latest(coupons, "coupons").select(
+        "coupon_id", "is_active", "starts_on", "ends_on", F.lit(True).alias("_known")
+    )
+    used = orders.where(F.col("coupon_id").isNotNull()).select(
+        "order_id", "coupon_id", F.to_date("ordered_at").alias("order_date")
+    )
+    j = used.join(known, "coupon_id", "left")
+    reason = (
+        F.when(F.col("_known").isNull(), "unknown_coupon")
+        .when(~F.coalesce(F.col("is_active"), F.lit(False)), "inactive_coupon")
+        .when(~F.col("order_date").between(F.col("starts_on"), F.col("ends_on")), "outside_validity")
+    )
+    return j.select("order_id", "coupon_id", reason.alias("reason")).where(F.col("reason").isNotNull())
