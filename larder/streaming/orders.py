@@ -65,6 +65,39 @@ def latest_status_table(changes: DataFrame) -> DataFrame:
     return latest_per_key(changes.drop(BATCH), "order_id").select("order_id", "status", "updated_at", "landing_run")
 
 
+def read_latest_status(spark: SparkSession, out: str) -> DataFrame:
+    """Current status table: the newest compacted base plus the changes written after it."""
+    from larder.sources.files import list_dirs
+
+    changes = spark.read.parquet(f"{out}/changes")
+    bases = [d for d in list_dirs(spark, f"{out}/base") if d.startswith("upto=")]
+    if not bases:
+        return latest_status_table(changes)
+    newest = max(bases, key=lambda d: int(d.split("=", 1)[1]))
+    upto = int(newest.split("=", 1)[1])
+    base = spark.read.parquet(f"{out}/base/{newest}").withColumn(BATCH, F.lit(upto).cast("long"))
+    return latest_status_table(base.unionByName(changes.where(F.col(BATCH) > F.lit(upto))))
+
+
+def compact_latest_status(spark: SparkSession, out: str) -> int:
+    """Write the resolved table as a new base covering every batch so far; returns that batch id.
+
+    Later reads start from the base and only the changes written after it, so
+    read cost stays bounded as the change log grows.
+    """
+    from larder.sources.files import exists
+
+    changes = spark.read.parquet(f"{out}/changes")
+    upto = changes.agg(F.max(BATCH)).collect()[0][0]
+    if upto is None:
+        return -1
+    if exists(spark, f"{out}/base/upto={int(upto)}"):
+        return int(upto)
+    table = read_latest_status(spark, out)
+    table.write.mode("overwrite").parquet(f"{out}/base/upto={int(upto)}")
+    return int(upto)
+
+
 def run_latest_order_status(spark: SparkSession, orders_stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Upsert each micro-batch into the keyed status table; returns the drained table."""
 
@@ -72,7 +105,7 @@ def run_latest_order_status(spark: SparkSession, orders_stream: DataFrame, out:
         _write_batch(latest_status_batch(batch), f"{out}/changes", batch_id)
 
     _run_stream(orders_stream, handle, checkpoint, f"latest_status_{abs(hash(out)) % 10**8}")
-    return latest_status_table(spark.read.parquet(f"{out}/changes"))
+    return read_latest_status(spark, out)
 
 
 # --- payments passed once ------------------------------------------------------------

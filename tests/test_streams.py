@@ -53,6 +53,7 @@ def test_latest_status_survives_a_restart_and_ignores_older_versions(spark, scra
     stream = bronze.landing_stream(spark, land, "delivery_orders", fmt="parquet", max_files=1)
     out, ck = f"{scratch}/status", f"{scratch}/ck"
     stream_orders.run_latest_order_status(spark, stream, out, ck)
+    assert stream_orders.compact_latest_status(spark, out) >= 0
     _land(spark, land, later, ORDER_SCHEMA)
     stream = bronze.landing_stream(spark, land, "delivery_orders", fmt="parquet", max_files=1)
     table = stream_orders.run_latest_order_status(spark, stream, out, ck)
