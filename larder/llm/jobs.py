@@ -8,10 +8,12 @@ would be long, results carry counts and digests of them.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import quality, secrets, url_rules
+from larder.llm import bpe, chats, packing, quality, secrets, top_k, url_rules
 from larder.llm.expressions import sha256_hex
 from larder.llm.line_runs import LineRuns
 from larder.session import work_folder
@@ -25,6 +27,11 @@ URL_RULES = (
 )
 
 
+def tokenizer_file(name: str) -> str:
+    """Path of a tokenizer file in the folder named by the environment variable TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -76,3 +83,39 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         sha256_hex(listed(shaped)).alias("base_sha256"),
         listed(found).alias("spans"),
     )
+
+
+def encode_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of every document's token ids, and digest of the text they decode to."""
+    tokenizer = tokenizer_file("word_bpe_49k.json")
+    encoded = bpe.encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), tokenizer)
+    return bpe.decode_ids(encoded, tokenizer).select(
+        "row.doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        sha256_hex(F.array_join("ids", " ")).alias("ids_sha256"),
+        sha256_hex(F.col("decoded")).alias("decoded_sha256"),
+    )
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of every document lies in sequences of 2048 tokens, with a checksum of its ids."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return packing.pack(documents, tokenizer_file("byte_bpe_50k.json")).select(
+        "row.doc_id",
+        "start",
+        "length",
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+    )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best inner products of every fiftieth vector with all others."""
+    return top_k.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
+    """Training text of every conversation that no longer log continues."""
+    return chats.format_conversations(_table(spark, folder, "conversations"))
