@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import bpe, chats, packing, quality, secrets, top_k, url_rules
+from larder.llm import bpe, chats, near_copies, packing, quality, secrets, top_k, url_rules
 from larder.llm.expressions import sha256_hex
 from larder.llm.line_runs import LineRuns
 from larder.session import work_folder
@@ -119,3 +119,10 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
     """Training text of every conversation that no longer log continues."""
     return chats.format_conversations(_table(spark, folder, "conversations"))
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Size of every document's shingle set, its group of near copies and whether it represents it."""
+    return near_copies.near_copies(_table(spark, folder, "documents")).select(
+        F.col("doc").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"), "kept"
+    )
