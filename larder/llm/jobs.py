@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import bpe, chats, near_copies, packing, quality, secrets, top_k, url_rules
+from larder.llm import bpe, chats, near_copies, packing, quality, repeats, secrets, top_k, url_rules
 from larder.llm.expressions import sha256_hex
 from larder.llm.line_runs import LineRuns
 from larder.session import work_folder
@@ -126,3 +126,10 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_copies.near_copies(_table(spark, folder, "documents")).select(
         F.col("doc").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"), "kept"
     )
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie in repeated 35-word passages, and a digest of the rest."""
+    return repeats.remove_repeats(_table(spark, folder, "documents")).select(
+        F.col("doc").alias("doc_id"), "n_words", "n_removed", sha256_hex(F.col("kept_text")).alias("kept_sha256")
+    )

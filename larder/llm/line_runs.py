@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.expressions import SPACES, ascii_lower, bind
+from larder.session import work_folder
 from larder.sources.files import list_dirs
 
 # 96 bits identify a line: hash and check are two independent hash functions.
@@ -125,3 +126,14 @@ class LineRuns:
                 (F.col("n_lines") - F.size("kept")).alias("n_dropped"),
             )
         )
+
+
+def drop_shared_lines(documents: DataFrame, doc: str = "doc_id", text: str = "text") -> DataFrame:
+    """``documents`` without lines that three or more of them hold, except in the largest id; null texts stay null."""
+    spark = documents.sparkSession
+    runs = LineRuns(spark, work_folder(spark, "lines"))
+    runs.add(documents, doc, text)
+    kept = F.when(F.col("row").getField(text).isNotNull(), F.col("kept_text"))
+    return runs.clean(documents, doc, text).select(
+        *((kept if c == text else F.col("row").getField(c)).alias(c) for c in documents.columns)
+    )
