@@ -2,8 +2,8 @@
 
 Instead of one independent group of minhashes per table, a few small
 collections are computed and every pair of collections forms a table key, so 32
-minhashes serve 120 tables.  Two documents are candidates if they agree in two
-collections.  At a similarity of 0.75, 4 pairs in 100,000 do not; near copies
+minhashes serve 120 tables.  Two documents share a key if they agree in two
+collections, so the 120 keys need not be written out: agreements are counted.  At a similarity of 0.75, 4 pairs in 100,000 do not; near copies
 usually have several links, so fewer are separated.
 """
 
@@ -84,11 +84,11 @@ def near_copies(documents: DataFrame, doc: str = "doc_id", text: str = "text", p
     words are linked with nothing.  Rows that share an id are one document.
     Rows without an id are compared with nothing and kept.
 
-    Documents with equal sets are joined first and go on as one.  Each table
-    bucket then offers links to its smallest member; a document is first tested
-    against the member it meets most often, and after that only across the
-    groups that have formed, so a large group of copies costs about one test a
-    document.
+    Documents with equal sets are joined first and go on as one.  The documents
+    that share a collection are offered to each other through three of them; a
+    document is first tested against the one it shares most with, and after that
+    only across the groups that have formed, so a large group of copies costs
+    about one test a document.
     """
     spark, folder = documents.sparkSession, work_folder(documents.sparkSession, "copies")
 
@@ -105,42 +105,31 @@ def near_copies(documents: DataFrame, doc: str = "doc_id", text: str = "text", p
     )
     copies = usable.join(classes, same_set).select("doc", "first").where("doc != first")
 
-    # Collections in which a document agrees with any other; only those can pair up.
-    entries = classes.select("first", F.posexplode("signature").alias("c", "h"))
-    met = stored(entries.groupBy("c", "h").agg(F.count("*").alias("n")).where("n > 1").select("c", "h"), "met")
-    agreeing = (
-        entries.join(met, ["c", "h"])
-        .groupBy("first")
-        .agg(F.array_sort(F.collect_set(F.struct("c", "h"))).alias("at"))
-        .where(F.size("at") > 1)
-    )
-    pair_keys = F.flatten(
-        F.transform(
-            "at",
-            lambda x, i: F.transform(
-                F.slice("at", i + 2, F.size("at")), lambda y: F.xxhash64(x["c"], x["h"], y["c"], y["h"])
-            ),
-        )
-    )
-    buckets = stored(agreeing.select(F.col("first").alias("doc"), F.explode(pair_keys).alias("key")), "buckets")
-    order = F.xxhash64("doc", "key")
+    # Who shares a collection with whom: every cell offers its members up to
+    # three of them.  All cells rank documents alike, so that the same few are
+    # offered again and again.
+    cells = classes.select("first", F.posexplode("signature").alias("c", "h"))
+    rank = F.xxhash64("first")
     hubs = stored(
-        buckets.groupBy("key")
+        cells.groupBy("c", "h")
         .agg(
-            F.min("doc").alias("least"),
-            F.min_by("doc", order).alias("one"),
-            F.max_by("doc", order).alias("other"),
-            F.max("doc").alias("last"),
+            F.min("first").alias("least"),
+            F.max("first").alias("last"),
+            F.min_by("first", rank).alias("low"),
+            F.max_by("first", rank).alias("high"),
         )
-        .where("least != last"),
+        .where("least != last")
+        .select("c", "h", F.array_distinct(F.array("least", "low", "high")).alias("hubs")),
         "hubs",
     )
+    # Two shared collections are one shared table key.
     offers = stored(
-        buckets.join(hubs, "key")
-        .select("doc", F.explode(F.array("least", "one", "other")).alias("hub"), F.col("least"))
+        cells.join(hubs, ["c", "h"])
+        .select(F.col("first").alias("doc"), F.explode("hubs").alias("hub"))
         .where("doc != hub")
         .groupBy("doc", "hub")
-        .agg(F.count(F.when(F.col("hub") == F.col("least"), 1)).alias("times")),
+        .agg(F.count("*").alias("times"))
+        .where("times > 1"),
         "offers",
     )
     suspects = offers.select("doc").union(offers.select("hub")).distinct()
@@ -176,3 +165,9 @@ def near_copies(documents: DataFrame, doc: str = "doc_id", text: str = "text", p
         .select("doc", "n_shingles", F.coalesce("component", "doc").alias("component"))
         .withColumn("kept", F.coalesce(F.col("doc") == F.col("component"), F.lit(True)))
     )
+
+
+def drop_near_copies(documents: DataFrame, doc: str = "doc_id", text: str = "text") -> DataFrame:
+    """``documents`` with one document of each group of near copies, the one with the smallest id."""
+    dropped = near_copies(documents, doc, text).where(~F.col("kept")).select(F.col("doc").alias(doc)).distinct()
+    return documents.join(dropped, doc, "left_anti").select(*documents.columns)

@@ -46,9 +46,12 @@ LIMITS = (
 
 def _repeat_words(words: Column) -> Column:
     """How many words lie in a 3-word window that occurs twice or more in ``words``."""
-    windows = F.transform(
-        F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))),
-        lambda word, i: F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2)),
+    windows = bind(
+        words,
+        lambda all_words: F.transform(
+            F.slice(all_words, 1, F.greatest(F.size(all_words) - 2, F.lit(0))),
+            lambda word, i: F.xxhash64(word, F.get(all_words, i + 1), F.get(all_words, i + 2)),
+        ),
     )
 
     def covered(hashes: Column) -> Column:
@@ -148,4 +151,6 @@ def judge_quality(
 
 def keep_good(documents: DataFrame, text: str = "text") -> DataFrame:
     """The documents that pass all quality rules, with their own columns."""
-    return judge_quality(documents, text).where("kept").select("row.*")
+    judged = judge_quality(documents, text)
+    # A filter would be moved below the measures and compute them again for itself.
+    return judged.select(F.explode(F.when(F.col("kept"), F.array("row"))).alias("row")).select("row.*")
