@@ -23,12 +23,13 @@ def normalize_code(c: ColumnOrName) -> Column:
 
 
 def title_words(c: ColumnOrName) -> Column:
-    """Trimmed text where every space-delimited word is capitalised.
+    """Trimmed text where every word between white space is capitalised.
 
     The first letter of each word is upper-cased and the rest lower-cased,
     accented letters included; inner spacing is kept as it is.
     """
-    return F.initcap(F.trim(_col(c)))
+    pieces = F.regexp_extract_all(F.trim(_col(c)), F.lit(r"\S+|\s+"), F.lit(0))
+    return F.array_join(F.transform(pieces, lambda piece: F.initcap(piece)), "")
 
 
 def mask_tax_id(c: ColumnOrName, keep: int = 2, prefix: str = TAX_ID_MASK_PREFIX) -> Column:

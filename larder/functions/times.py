@@ -16,6 +16,8 @@ TIMESTAMP_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
+NUMBER_TEXT_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
 
 def parse_timestamp(c: ColumnOrName) -> Column:
     """Text 'yyyy-MM-dd HH:mm:ss[.f{1,6}]' as timestamp_ntz.
@@ -29,7 +31,9 @@ def parse_timestamp(c: ColumnOrName) -> Column:
 
 def parse_whole_number(c: ColumnOrName) -> Column:
     """Numeric text truncated toward zero as int ('45.0' gives 45); null if not numeric."""
-    return _col(c).try_cast("double").try_cast("int")
+    text = _col(c).cast("string")
+    # A cast alone would also read a type suffix, as in '45d'.
+    return F.when(text.rlike(NUMBER_TEXT_PATTERN), text.try_cast("double").try_cast("int"))
 
 
 def _whole_seconds(ts: Column) -> Column:

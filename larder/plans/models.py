@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from larder.plans.cleaning import CANCELLED, DELIVERED
 from larder.plans.facts import latest_payment_per_order
+from larder.session import work_folder
 
 SPLIT_AT = dt.datetime(2026, 1, 1)
 MINUTES_RANGE = (1, 300)
@@ -138,8 +139,12 @@ def cancellation_scores(
         ),
         LogisticRegression(maxIter=50, regParam=0.01),
     ]
-    model = Pipeline(stages=stages).fit(_encode(train, encodings, prior))
-    scored = model.transform(_encode(score, encodings, prior))
+    fitted = Pipeline(stages=stages).fit(_encode(train, encodings, prior))
+    # The fitted model keeps its training summary and with it the session, which
+    # cannot be sent to executors once a write has been observed; a loaded one does not.
+    path = work_folder(orders.sparkSession, "cancellation-model")
+    fitted.write().save(path)
+    scored = PipelineModel.load(path).transform(_encode(score, encodings, prior))
     from pyspark.ml.functions import vector_to_array
 
     return scored.select(

@@ -84,3 +84,13 @@ def test_week_starts_on_monday(spark):
     df = spark.createDataFrame([(dt.date(2024, 3, 10),), (dt.date(2024, 3, 11),), (dt.date(2024, 3, 17),)], "d date")
     got = [r[0] for r in df.select(week_start("d")).collect()]
     assert got == [dt.date(2024, 3, 4), dt.date(2024, 3, 11), dt.date(2024, 3, 11)]
+
+
+def test_numbers_with_a_type_suffix_are_not_numbers(spark):
+    rows = spark.createDataFrame([("45.0",), ("45d",), ("45f",), (" 7 ",), ("1e2",), ("",), (None,)], "v string")
+    assert [r[0] for r in rows.select(parse_whole_number("v")).collect()] == [45, None, None, 7, 100, None, None]
+
+
+def test_words_are_capitalised_after_any_white_space(spark):
+    rows = spark.createDataFrame([("são\tluiz",), (" VILA  nova\nalta ",), ("",), (None,)], "v string")
+    assert [r[0] for r in rows.select(title_words("v")).collect()] == ["São\tLuiz", "Vila  Nova\nAlta", "", None]

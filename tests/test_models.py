@@ -30,3 +30,12 @@ def test_cancellation_scores_are_probabilities_for_every_new_order(spark, data_d
     new_orders = Warehouse.at(spark, root).clean("delivery_orders").where(F.col("ordered_at") >= "2026-01-01")
     assert scores.count() == new_orders.count()
     assert scores.where((F.col("cancel_probability") < 0) | (F.col("cancel_probability") > 1)).count() == 0
+
+
+def test_cancellation_scores_can_be_collected_after_an_observed_write(spark, data_dir, scratch):
+    from pyspark.sql import Observation
+
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count("*").alias("n")).write.parquet(f"{scratch}/observed")
+    assert seen.get["n"] == 3
+    assert len(models.cancellation_risk_model(spark, f"{data_dir}/sf0.001").collect()) > 0
