@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 # Encoded words, and pieces of text between white space, remembered by each
 # Python worker (about 150 bytes each).
-REMEMBERED = 700_000
+REMEMBERED = 500_000
 # Characters or tokens handled at a time.
 BLOCK = 1 << 16
 WORD_END = "</w>"
@@ -198,6 +198,13 @@ class TokenDecoder:
         yield state.decode(b"", True)
 
 
+def in_slices(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of at most ``rows`` rows, so that little is held as Python objects at once."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def encode_texts(documents: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
     """``row`` (the other columns of each row) and ``ids`` (array of int), for every whole text.
 
@@ -207,7 +214,7 @@ def encode_texts(documents: DataFrame, tokenizer: str, text: str = "text") -> Da
 
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer)
-        for batch in batches:
+        for batch in in_slices(batches):
             ids = [b"".join(encoder.encode(t)) if t else b"" for t in batch.column("body").to_pylist()]
             offsets = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
             values = pa.array(np.frombuffer(b"".join(ids), np.int32))
@@ -226,8 +233,8 @@ def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
 
     def decoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = TokenDecoder(tokenizer)
-        for batch in batches:
-            texts = ["".join(decoder.decode(ids)) for ids in batch.column("ids").to_pylist()]
+        for batch in in_slices(batches):
+            texts = ["".join(decoder.decode(ids.as_py())) for ids in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["row", "ids", "decoded"])
 
     kind = encoded.schema["row"].dataType.simpleString()
