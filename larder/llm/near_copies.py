@@ -133,7 +133,8 @@ def near_copies(documents: DataFrame, doc: str = "doc_id", text: str = "text", p
         "offers",
     )
     suspects = offers.select("doc").union(offers.select("hub")).distinct()
-    texts = stored(rows.join(suspects, "doc", "left_semi").dropDuplicates(["doc"]), "texts")
+    # Planned alike at every size: the ids grow with the input and are never broadcast here.
+    texts = stored(rows.join(suspects.hint("merge"), "doc", "left_semi").dropDuplicates(["doc"]), "texts")
 
     favourite = offers.groupBy("doc").agg(F.max_by("hub", F.struct("times", -F.col("hub"))).alias("hub"))
     first_pairs = stored(favourite.select(F.col("hub").alias("a"), F.col("doc").alias("b")), "first")
