@@ -1,56 +1,30 @@
-"""Gap-free surrogate keys without a single-partition window.
+"""Gap-free surrogate keys without a single-partition window over the rows.
 
 ``number_rows`` gives every row its position 1..N in the order of a unique
-natural key, exactly as ``row_number()`` over a global ordering would, but the
-numbering is spread over many tasks:
-
-1. count the rows;
-2. if they fit one task (``rows_per_task``) number them in one window - the
-   size is checked, not assumed;
-3. otherwise sample the ordering key, take range bounds from the sorted sample
-   (bounded: ``sample_per_range`` rows per range), assign each row its range
-   with a binary-search expression, count rows per range, turn the counts into
-   offsets on the driver (one number per range) and number rows inside each
-   range with a window partitioned by range.
-
-The result equals a global numbering for any bounds, provided the ordering key
-is unique, and does not depend on how the input is partitioned.
+natural key, exactly as ``row_number()`` over a global ordering would.  The
+ordering key is cut into blocks that are known without looking at the data:
+the leading columns together with the last column divided by ``block``.  As the
+key is unique, a block of whole numbers holds at most ``block`` rows (twice
+that around zero).  Rows are counted per block, a running sum over the blocks
+gives each block's offset, and a window per block numbers its rows.
+
+The plan is the same for every size and stays lazy: nothing is collected or
+sampled, and only the table of blocks passes through one task.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-DEFAULT_ROWS_PER_TASK = 2_000_000
-DEFAULT_SAMPLE_PER_RANGE = 64
+DEFAULT_BLOCK = 1_000_000
 
 
-def _order_struct(df: DataFrame, order_by: Sequence[str]) -> Column:
-    # Each field pairs a non-null flag with the value so that comparisons put
-    # nulls first, the same place as an ascending sort.
-    fields = []
-    for i, c in enumerate(order_by):
-        fields.append(F.col(c).isNotNull().alias(f"n{i}"))
-        fields.append(F.col(c).alias(f"v{i}"))
-    return F.struct(*fields)
-
-
-def _literal_struct(row, schema) -> Column:
-    return F.struct(*[F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
-def _range_of(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
-    # Range index = number of bounds <= key, found by binary search.
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(key < bounds[mid], _range_of(key, bounds, lo, mid)).otherwise(
-        _range_of(key, bounds, mid + 1, hi)
-    )
+def _ascending(columns: Sequence[str]) -> list[Column]:
+    return [F.col(c).asc_nulls_first() for c in columns]
 
 
 def number_rows(
@@ -58,56 +32,33 @@ def number_rows(
     order_by: Sequence[str],
     name: str,
     start: int | Column = 0,
-    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-    sample_per_range: int = DEFAULT_SAMPLE_PER_RANGE,
-    seed: int = 17,
-    max_rows: int | None = None,
+    block: int = DEFAULT_BLOCK,
 ) -> DataFrame:
-    """Add ``name`` = start + 1..N in ascending ``order_by`` (a unique key).
-
-    ``df`` is evaluated a few times (count, sample, per-range counts, final
-    numbering), so it should be deterministic; pass a stored table for
-    expensive inputs.  ``max_rows`` is a proven upper bound of the row count
-    when the caller knows one (for example the row count of the raw table a
-    cleaned table came from); it replaces the counting pass.  ``start`` may be
-    a column (a scalar subquery such as ``key_offset``), keeping the plan lazy.
+    """Add ``name`` = start + 1..N in ascending ``order_by`` (a unique key, nulls first).
+
+    The last column of ``order_by`` should be a whole number such as a source
+    id; any other type makes one block per value, which suits small sets only.
+    ``df`` appears twice in the plan, so it must be deterministic.  ``start``
+    may be a column (a scalar subquery such as ``key_offset``).
     """
-    order_by = list(order_by)
-    n = df.count() if max_rows is None else max_rows
-    if n <= rows_per_task:
-        w = Window.orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
-        return df.withColumn(name, (F.row_number().over(w) + _as_column(start)).cast("long"))
-
-    ranges = math.ceil(n / rows_per_task)
-    key = _order_struct(df, order_by)
-    fraction = min(1.0, ranges * sample_per_range / n)
-    sample = df.select(key.alias("k")).sample(False, fraction, seed).orderBy("k").collect()
-    schema = df.select(key.alias("k")).schema["k"].dataType
-    step = max(1, len(sample) // ranges)
-    picked = []
-    for i in range(step, len(sample), step):
-        b = sample[i]["k"]
-        if not picked or b != picked[-1]:
-            picked.append(b)
-    bounds = [_literal_struct(b, schema) for b in picked]
-    ranged = df.withColumn("_range", _range_of(key, bounds, 0, len(bounds)))
-
-    counts = sorted((r["_range"], r["count"]) for r in ranged.groupBy("_range").count().collect())
-    offsets, total = {}, 0
-    for r, c in counts:
-        offsets[r] = total
-        total += c
-    offset_map = F.create_map(*[x for r, o in offsets.items() for x in (F.lit(r), F.lit(o))])
-    w = Window.partitionBy("_range").orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
-    numbered = ranged.withColumn(
-        name,
-        (F.row_number().over(w) + F.element_at(offset_map, F.col("_range")) + _as_column(start)).cast("long"),
+    *leading, last = order_by
+    position = F.col(last)
+    if isinstance(df.schema[last].dataType, T.IntegralType):
+        position = F.call_function("div", position, F.lit(block))
+    parts = {f"_block{i}": F.col(c) for i, c in enumerate(leading)} | {"_block": position}
+
+    blocks = df.groupBy(*[c.alias(b) for b, c in parts.items()]).agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy(*_ascending(list(parts))).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select(
+        *[F.col(b).alias(f"{b}_at") for b in parts], F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before")
     )
-    return numbered.drop("_range")
-
 
-def _as_column(start) -> Column:
-    return start if isinstance(start, Column) else F.lit(start)
+    within = Window.partitionBy(*parts).orderBy(*_ascending(order_by))
+    ranked = df.withColumns(parts).withColumn("_rank", F.row_number().over(within))
+    same_block = [F.col(b).eqNullSafe(F.col(f"{b}_at")) for b in parts]
+    first = start if isinstance(start, Column) else F.lit(start)
+    key = (F.col("_rank") + F.col("_before") + first).cast("long")
+    return ranked.join(offsets, same_block).select(*df.columns, key.alias(name))
 
 
 def key_offset(df: DataFrame, name: str) -> Column:
@@ -115,14 +66,6 @@ def key_offset(df: DataFrame, name: str) -> Column:
     return df.agg(F.coalesce(F.max(name), F.lit(0)).cast("long").alias("_offset")).scalar()
 
 
-def max_key(df: DataFrame, name: str) -> int:
-    """Highest value of a surrogate key column, 0 for an empty table."""
-    row = df.agg(F.max(name).alias("m")).collect()[0]
-    return int(row["m"] or 0)
-
-
-def continue_keys(
-    existing: DataFrame, new_rows: DataFrame, order_by: Sequence[str], name: str, **kw
-) -> DataFrame:
+def continue_keys(existing: DataFrame, new_rows: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
     """Number ``new_rows`` after the highest key already in ``existing``."""
-    return number_rows(new_rows, order_by, name, start=key_offset(existing, name), **kw)
+    return number_rows(new_rows, order_by, name, start=key_offset(existing, name))

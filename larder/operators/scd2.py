@@ -47,7 +47,7 @@ def _differs(left: str, right: str, tracked: Sequence[str]) -> Column:
 
 
 def scd2_initial(
-    source: DataFrame, keys: Sequence[str], sk: str, load_date, **number_kw
+    source: DataFrame, keys: Sequence[str], sk: str, load_date
 ) -> DataFrame:
     """First load: every source row current from ``load_date``, keys 1..N by natural key."""
     keys = list(keys)
@@ -57,7 +57,7 @@ def scd2_initial(
         F.lit(OPEN_END).alias(VALID_TO),
         F.lit(True).alias(IS_CURRENT),
     )
-    numbered = number_rows(versions, keys, sk, **number_kw)
+    numbered = number_rows(versions, keys, sk)
     return numbered.select(sk, *source.columns, VALID_FROM, VALID_TO, IS_CURRENT)
 
 
@@ -85,13 +85,8 @@ def scd2_merge(
     tracked: Sequence[str],
     sk: str,
     load_date,
-    **number_kw,
 ) -> DataFrame:
-    """Apply ``source`` (unique per key) to ``dim`` and return every version afterwards.
-
-    ``number_kw`` goes to ``number_rows``; a ``max_rows`` bound of the source
-    size (new versions never outnumber source rows) keeps the plan lazy.
-    """
+    """Apply ``source`` (unique per key) to ``dim`` and return every version afterwards."""
     keys = list(keys)
     attrs = [c for c in source.columns if c not in keys]
     current = dim.where(F.col(IS_CURRENT))
@@ -123,7 +118,7 @@ def scd2_merge(
     )
     # Changed keys first, then new keys, each by ascending natural key.
     opened = opened.withColumn("_new_first", ~F.col("_was_known")).drop("_was_known")
-    numbered = number_rows(opened, ["_new_first", *keys], sk, start=key_offset(dim, sk), **number_kw)
+    numbered = number_rows(opened, ["_new_first", *keys], sk, start=key_offset(dim, sk))
     cols = [sk, *keys, *attrs, VALID_FROM, VALID_TO, IS_CURRENT]
     return history.select(*cols).unionByName(kept_current.select(*cols)).unionByName(
         numbered.select(*cols)

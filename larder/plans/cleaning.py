@@ -9,7 +9,7 @@ pass through untouched.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,7 @@ from larder.functions import (
     whole_minutes_between,
 )
 from larder.operators import distinct_rows, latest_per_key
+from larder.operators.dedup import RECENCY
 from larder.sources.tables import ORDER_TIME_COLUMNS, SPECS
 
 DELIVERED = "DELIVERED"
@@ -34,9 +35,18 @@ def _replace(df: DataFrame, **exprs) -> DataFrame:
     return df.select(*[exprs[c].alias(c) if c in exprs else F.col(c) for c in df.columns])
 
 
-def latest(df: DataFrame, table: str) -> DataFrame:
-    """Latest version per key of a source table."""
-    return latest_per_key(df, SPECS[table].key)
+def latest(df: DataFrame, table: str, columns: Iterable[str] | None = None) -> DataFrame:
+    """Latest version per key of a source table.
+
+    The latest version is found by comparing whole packed rows, which hides from
+    Spark which columns are used later.  Give ``columns`` to read only those,
+    the key and the recency columns.
+    """
+    key = SPECS[table].key
+    if columns is not None:
+        wanted = {key, *RECENCY, *columns}
+        df = df.select(*[c for c in df.columns if c in wanted])
+    return latest_per_key(df, key)
 
 
 def conform_orders(df: DataFrame) -> DataFrame:
@@ -144,6 +154,29 @@ CLEANERS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
+# Columns that decide which rows a cleaner keeps.
+FILTERED_BY = {
+    "delivery_orders": ("total_amount",),
+    "customers": ("is_active",),
+    "restaurants": ("status",),
+    "payments": ("amount",),
+}
+# Columns that a missing delivery duration is computed from.
+DURATION_FROM = ("status", "ordered_at", "delivered_at")
+
+
+def clean(df: DataFrame, table: str, columns: Iterable[str] = ()) -> DataFrame:
+    """Cleaned rows of a source table; with ``columns``, only its key and those are read and returned."""
+    columns = set(columns)
+    if not columns:
+        return CLEANERS[table](df)
+    read = {SPECS[table].key, *RECENCY, *columns, *FILTERED_BY.get(table, ())}
+    if "delivery_minutes" in columns:
+        read.update(DURATION_FROM)
+    cleaned = CLEANERS[table](df.select(*[c for c in df.columns if c in read]))
+    return cleaned.select(*[c for c in df.columns if c in columns or c == SPECS[table].key])
+
+
 def dedup_identical_rows(df: DataFrame) -> DataFrame:
     """Collapse rows equal in every business column, keeping the smallest landing run."""
     return distinct_rows(df, ignore=("landing_run",), keep="min")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from larder.functions import yyyymmdd
 from larder.operators import continue_keys, number_rows, pick_per_key, scd2_initial, scd2_merge
-from larder.operators.dedup import latest_per_key
+from larder.operators.dedup import RECENCY, latest_per_key
 from larder.operators.keys import key_offset
 
 CALENDAR_START = dt.date(2023, 1, 1)
@@ -25,6 +25,7 @@ CALENDAR_END = dt.date(2026, 12, 31)
 WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 CUSTOMER_TRACKED = ("city", "state", "district")
+COURIER_COLUMNS = ("name", "vehicle", "zone_id")
 RESTAURANT_TRACKED = ("commission_rate", "category", "zone", "city")
 
 
@@ -72,7 +73,7 @@ def customer_primary_address(customers: DataFrame, addresses: DataFrame) -> Data
 
 def latest_lookup(df: DataFrame, key: str, **renames: str) -> DataFrame:
     """Latest version per key of a small lookup, with columns renamed ``new=old``."""
-    latest = latest_per_key(df, key)
+    latest = latest_per_key(df.select(key, *renames.values(), *RECENCY), key)
     return latest.select(key, *[F.col(old).alias(new) for new, old in renames.items()])
 
 
@@ -88,20 +89,20 @@ def restaurant_category_zone(restaurants: DataFrame, categories: DataFrame, zone
     )
 
 
-def dim_customer_initial(source: DataFrame, load_date, **number_kw) -> DataFrame:
-    return scd2_initial(source, ["customer_id"], "customer_key", load_date, **number_kw)
+def dim_customer_initial(source: DataFrame, load_date) -> DataFrame:
+    return scd2_initial(source, ["customer_id"], "customer_key", load_date)
 
 
-def dim_customer_merge(dim: DataFrame, source: DataFrame, load_date, **number_kw) -> DataFrame:
-    return scd2_merge(dim, source, ["customer_id"], CUSTOMER_TRACKED, "customer_key", load_date, **number_kw)
+def dim_customer_merge(dim: DataFrame, source: DataFrame, load_date) -> DataFrame:
+    return scd2_merge(dim, source, ["customer_id"], CUSTOMER_TRACKED, "customer_key", load_date)
 
 
-def dim_restaurant_initial(source: DataFrame, load_date, **number_kw) -> DataFrame:
-    return scd2_initial(source, ["restaurant_id"], "restaurant_key", load_date, **number_kw)
+def dim_restaurant_initial(source: DataFrame, load_date) -> DataFrame:
+    return scd2_initial(source, ["restaurant_id"], "restaurant_key", load_date)
 
 
-def dim_restaurant_merge(dim: DataFrame, source: DataFrame, load_date, **number_kw) -> DataFrame:
-    return scd2_merge(dim, source, ["restaurant_id"], RESTAURANT_TRACKED, "restaurant_key", load_date, **number_kw)
+def dim_restaurant_merge(dim: DataFrame, source: DataFrame, load_date) -> DataFrame:
+    return scd2_merge(dim, source, ["restaurant_id"], RESTAURANT_TRACKED, "restaurant_key", load_date)
 
 
 def courier_members(couriers: DataFrame, zones: DataFrame) -> DataFrame:
@@ -112,15 +113,15 @@ def courier_members(couriers: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def dim_courier(couriers: DataFrame, zones: DataFrame, **number_kw) -> DataFrame:
+def dim_courier(couriers: DataFrame, zones: DataFrame) -> DataFrame:
     """Courier dimension without history, keyed 1..N by courier id."""
     members = courier_members(couriers, zones)
-    return number_rows(members, ["courier_id"], "courier_key", **number_kw).select(
+    return number_rows(members, ["courier_id"], "courier_key").select(
         "courier_key", "courier_id", "name", "vehicle", "zone"
     )
 
 
-def extend_dim_courier(dim: DataFrame, couriers: DataFrame, zones: DataFrame, **number_kw) -> DataFrame:
+def extend_dim_courier(dim: DataFrame, couriers: DataFrame, zones: DataFrame) -> DataFrame:
     """Refresh courier attributes; existing couriers keep keys, new ones continue."""
     members = courier_members(couriers, zones)
     known = members.join(dim.select("courier_id", "courier_key"), "courier_id", "inner")
@@ -128,7 +129,7 @@ def extend_dim_courier(dim: DataFrame, couriers: DataFrame, zones: DataFrame, **
     # Couriers no longer in the source keep their row so old facts still resolve.
     gone = dim.join(members.select("courier_id"), "courier_id", "left_anti")
     cols = ["courier_key", "courier_id", "name", "vehicle", "zone"]
-    added = continue_keys(dim, fresh, ["courier_id"], "courier_key", **number_kw)
+    added = continue_keys(dim, fresh, ["courier_id"], "courier_key")
     return gone.select(cols).unionByName(known.select(cols)).unionByName(added.select(cols))
 
 
@@ -136,20 +137,20 @@ def payment_pairs(payments: DataFrame) -> DataFrame:
     return payments.select("method", "payment_status").distinct()
 
 
-def dim_payment(payments: DataFrame, **number_kw) -> DataFrame:
+def dim_payment(payments: DataFrame) -> DataFrame:
     """Observed (method, status) pairs of cleaned payments, keyed in code-point order."""
-    return number_rows(payment_pairs(payments), ["method", "payment_status"], "payment_key", **number_kw).select(
+    return number_rows(payment_pairs(payments), ["method", "payment_status"], "payment_key").select(
         "payment_key", "method", "payment_status"
     )
 
 
-def extend_dim_payment(dim: DataFrame, payments: DataFrame, **number_kw) -> DataFrame:
+def extend_dim_payment(dim: DataFrame, payments: DataFrame) -> DataFrame:
     """Add newly observed pairs after the highest key; existing pairs keep theirs."""
     pairs = payment_pairs(payments)
     cond = [pairs[c].eqNullSafe(dim[c]) for c in ("method", "payment_status")]
     fresh = pairs.join(dim, cond[0] & cond[1], "left_anti")
     added = number_rows(
-        fresh, ["method", "payment_status"], "payment_key", start=key_offset(dim, "payment_key"), **number_kw
+        fresh, ["method", "payment_status"], "payment_key", start=key_offset(dim, "payment_key")
     )
     cols = ["payment_key", "method", "payment_status"]
     return dim.select(cols).unionByName(added.select(cols))

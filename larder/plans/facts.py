@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from larder.functions import yyyymmdd
 from larder.operators import number_rows, pick_per_key
-from larder.operators.keys import key_offset
 from larder.plans.dimensions import CALENDAR_END, CALENDAR_START
 
 FACT_COLUMNS = [
@@ -37,6 +36,14 @@ FACT_COLUMNS = [
     "rating",
 ]
 
+# Columns that the fact reads of each cleaned table.
+ORDER_COLUMNS = (
+    "customer_id", "restaurant_id", "courier_id", "ordered_at", "items_amount", "delivery_fee", "discount",
+    "total_amount", "delivery_minutes", "status",
+)
+PAYMENT_COLUMNS = ("order_id", "method", "payment_status")
+REVIEW_COLUMNS = ("order_id", "rating")
+
 CHECKPOINT_PROCESS = "fact_orders"
 DEFAULT_MARK = (dt.date(2020, 1, 1), 0)
 
@@ -66,7 +73,7 @@ def fact_rows(
     dim_payment: DataFrame,
     calendar: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END),
 ) -> DataFrame:
-    """Fact rows without ``order_key``: one per order of ``orders`` (cleaned)."""
+    """One fact row per order of ``orders`` (cleaned), with ``order_key`` if the orders carry it."""
     pay = latest_payment_per_order(payments)
     rev = latest_review_per_order(reviews)
     cust = dim_customer.where("is_current").select("customer_id", "customer_key")
@@ -75,7 +82,9 @@ def fact_rows(
     pkeys = dim_payment.select(
         F.col("method").alias("_m"), F.col("payment_status").alias("_ps"), "payment_key"
     )
+    numbered = [c for c in ("order_key",) if c in orders.columns]
     base = orders.select(
+        *numbered,
         "order_id",
         "customer_id",
         "restaurant_id",
@@ -96,17 +105,16 @@ def fact_rows(
         .join(rest, "restaurant_id", "left")
         .join(cour, "courier_id", "left")
     )
-    return j.select(*[c for c in FACT_COLUMNS if c != "order_key"])
-
+    return j.select(*numbered, *[c for c in FACT_COLUMNS if c != "order_key"])
 
-def number_facts(rows: DataFrame, start=0, **number_kw) -> DataFrame:
-    return number_rows(rows, ["order_id"], "order_key", start=start, **number_kw).select(*FACT_COLUMNS)
 
+def number_orders(orders: DataFrame, start=0) -> DataFrame:
+    """``orders`` with the fact's ``order_key``, start + 1..N by order id.
 
-def append_facts(existing: DataFrame, rows: DataFrame) -> DataFrame:
-    """Rows for orders not yet in ``existing``, keyed after its highest order key."""
-    fresh = rows.join(existing.select("order_id"), "order_id", "left_anti")
-    return number_facts(fresh, start=key_offset(existing, "order_key"))
+    Orders are numbered before the fact's lookups, which never drop or repeat
+    one, so that counting them does not need the joins.
+    """
+    return number_rows(orders, ["order_id"], "order_key", start=start)
 
 
 def fact_checkpoint(batch: DataFrame, process: str = CHECKPOINT_PROCESS, saved_at=None) -> DataFrame:

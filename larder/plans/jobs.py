@@ -13,8 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.plans import cleaning, dimensions, facts, metrics
-from larder.sources.tables import read_source
+from larder.plans import cleaning, dimensions, facts, metrics, star
+from larder.sources.tables import SPECS, read_source
 
 # Load date of the star built by the full load.
 LOAD_DATE = dt.date(2026, 6, 11)
@@ -39,33 +39,6 @@ class Warehouse:
         # example ``larder.session.materialize``); by default they stay lazy.
         self._keep = keep or (lambda df: df)
         self._cache: dict = {}
-        self._bounds: dict[str, int] | None = None
-
-    def star_bounds(self) -> dict[str, int]:
-        """Upper bounds of the row counts of the star's numbered tables, in one cheap job.
-
-        Cleaning only removes rows and the star's lookups never multiply them,
-        so each dimension holds at most as many rows as the raw table its
-        members come from, and the fact at most as many as the raw orders.
-        Counting raw Parquet tables reads only file footers.
-        """
-        if self._bounds is None:
-            tables = {
-                "dim_customer": "customers",
-                "dim_restaurant": "restaurants",
-                "dim_courier": "couriers",
-                "dim_payment": "payments",
-                "fact": "delivery_orders",
-            }
-            parts = [
-                self.raw(t).agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n")
-                for name, t in tables.items()
-            ]
-            union = parts[0]
-            for p in parts[1:]:
-                union = union.unionByName(p)
-            self._bounds = {r["t"]: int(r["n"]) for r in union.collect()}
-        return self._bounds
 
     @classmethod
     def at(cls, spark: SparkSession, root: str, load_date: dt.date = LOAD_DATE) -> "Warehouse":
@@ -79,17 +52,23 @@ class Warehouse:
             self._cache[key] = build()
         return self._cache[key]
 
-    def clean(self, name: str) -> DataFrame:
+    def clean(self, name: str, *columns: str) -> DataFrame:
+        """A cleaned table; with ``columns``, its key and those only, and only they are read."""
         if self.cleaned:
-            return self.raw(name)
-        return self._memo(("clean", name), lambda: cleaning.CLEANERS[name](self.raw(name)))
+            return self.raw(name).select(*dict.fromkeys([SPECS[name].key, *columns])) if columns else self.raw(name)
+        return self._memo(("clean", name, columns), lambda: cleaning.clean(self.raw(name), name, columns))
 
     def customer_source(self) -> DataFrame:
-        return dimensions.customer_primary_address(self.clean("customers"), self.clean("addresses"))
+        return dimensions.customer_primary_address(
+            self.clean("customers", "name"),
+            self.clean("addresses", "customer_id", "is_primary", "starts_on", "city", "state", "district"),
+        )
 
     def restaurant_source(self) -> DataFrame:
         return dimensions.restaurant_category_zone(
-            self.clean("restaurants"), self.raw("categories"), self.raw("zones")
+            self.clean("restaurants", "trade_name", "category_id", "zone_id", "commission_rate"),
+            self.raw("categories"),
+            self.raw("zones"),
         )
 
     def dim_date(self) -> DataFrame:
@@ -98,68 +77,52 @@ class Warehouse:
     def dim_customer(self) -> DataFrame:
         return self._memo(
             "dim_customer",
-            lambda: self._keep(
-                dimensions.dim_customer_initial(
-                    self.customer_source(), self.load_date, max_rows=self.star_bounds()["dim_customer"]
-                )
-            ),
+            lambda: self._keep(dimensions.dim_customer_initial(self.customer_source(), self.load_date)),
         )
 
     def dim_restaurant(self) -> DataFrame:
         return self._memo(
             "dim_restaurant",
-            lambda: self._keep(
-                dimensions.dim_restaurant_initial(
-                    self.restaurant_source(), self.load_date, max_rows=self.star_bounds()["dim_restaurant"]
-                )
-            ),
+            lambda: self._keep(dimensions.dim_restaurant_initial(self.restaurant_source(), self.load_date)),
         )
 
     def dim_courier(self) -> DataFrame:
         return self._memo(
             "dim_courier",
             lambda: self._keep(
-                dimensions.dim_courier(
-                    self.clean("couriers"), self.raw("zones"), max_rows=self.star_bounds()["dim_courier"]
-                )
+                dimensions.dim_courier(self.clean("couriers", *dimensions.COURIER_COLUMNS), self.raw("zones"))
             ),
         )
 
     def dim_payment(self) -> DataFrame:
         return self._memo(
             "dim_payment",
-            lambda: self._keep(
-                dimensions.dim_payment(self.clean("payments"), max_rows=self.star_bounds()["dim_payment"])
-            ),
+            lambda: self._keep(dimensions.dim_payment(self.clean("payments", "method", "payment_status"))),
         )
 
-    def fact_rows(self) -> DataFrame:
-        """Fact rows without ``order_key``; reports that never read the key skip its numbering."""
+    def fact_rows(self, orders: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+        """Fact rows of cleaned ``orders``, with keys looked up in ``dims``."""
         return facts.fact_rows(
-            self.clean("delivery_orders"),
-            self.clean("payments"),
-            self.clean("reviews"),
-            self.dim_customer(),
-            self.dim_restaurant(),
-            self.dim_courier(),
-            self.dim_payment(),
+            orders,
+            self.clean("payments", *facts.PAYMENT_COLUMNS),
+            self.clean("reviews", *facts.REVIEW_COLUMNS),
+            dims["dim_customer"],
+            dims["dim_restaurant"],
+            dims["dim_courier"],
+            dims["dim_payment"],
         )
 
     def fact(self) -> DataFrame:
-        return self._memo(
-            "fact",
-            lambda: self._keep(facts.number_facts(self.fact_rows(), max_rows=self.star_bounds()["fact"])),
-        )
+        def build() -> DataFrame:
+            orders = facts.number_orders(self.clean("delivery_orders", *facts.ORDER_COLUMNS))
+            return self._keep(self.fact_rows(orders, star.full_dimensions(self)))
 
-    def fact_measures(self) -> DataFrame:
-        """Measures of the fact (one row per cleaned order) without dimension keys.
+        return self._memo("fact", build)
 
-        Order-level KPIs need no surrogate keys, so they skip the dimensions.
-        """
-        rating = facts.latest_review_per_order(self.clean("reviews"))
-        return self.clean("delivery_orders").select(
-            "order_id", "status", "total_amount", "delivery_minutes"
-        ).join(rating, "order_id", "left")
+    def rated_orders(self, *columns: str) -> DataFrame:
+        """``columns`` of the cleaned orders with the rating of each order's latest review."""
+        rating = facts.latest_review_per_order(self.clean("reviews", *facts.REVIEW_COLUMNS))
+        return self.clean("delivery_orders", *columns).join(rating, "order_id", "left")
 
 
 # --- cleaned tables ---------------------------------------------------------------
@@ -244,41 +207,43 @@ def fact_checkpoint(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kpi_average_ticket(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.average_ticket(Warehouse.at(spark, root).fact_measures())
+    return metrics.average_ticket(Warehouse.at(spark, root).clean("delivery_orders", "total_amount"))
 
 
 def kpi_cancellation_rate(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.cancellation_rate(Warehouse.at(spark, root).fact_measures())
+    return metrics.cancellation_rate(Warehouse.at(spark, root).clean("delivery_orders", "status"))
 
 
 def kpi_average_delivery_time(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.average_delivery_time(Warehouse.at(spark, root).fact_measures())
+    return metrics.average_delivery_time(Warehouse.at(spark, root).clean("delivery_orders", "delivery_minutes"))
 
 
 def kpi_average_rating(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.average_rating(Warehouse.at(spark, root).fact_measures())
+    return metrics.average_rating(Warehouse.at(spark, root).rated_orders("total_amount"))
 
 
 def kpi_total_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.total_revenue(Warehouse.at(spark, root).fact_measures())
+    return metrics.total_revenue(Warehouse.at(spark, root).clean("delivery_orders", "status", "total_amount"))
 
 
 def kpi_delivered_orders(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.delivered_orders(Warehouse.at(spark, root).fact_measures())
+    return metrics.delivered_orders(Warehouse.at(spark, root).clean("delivery_orders", "status"))
 
 
 def kpi_items_sold(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.items_sold(Warehouse.at(spark, root).clean("order_lines"))
+    return metrics.items_sold(Warehouse.at(spark, root).clean("order_lines", "quantity"))
 
 
 def orders_by_period(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse.at(spark, root)
-    return metrics.orders_by_period(w.fact_rows(), w.dim_date())
+    orders = w.clean("delivery_orders", "ordered_at").select(facts.calendar_key("ordered_at").alias("date_key"))
+    return metrics.orders_by_period(orders, w.dim_date())
 
 
 def revenue_by_zone(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse.at(spark, root)
-    return metrics.revenue_by_zone(w.fact_rows(), w.dim_restaurant())
+    orders = w.clean("delivery_orders", "restaurant_id", "total_amount")
+    return metrics.revenue_by_zone(orders, w.restaurant_source(), key="restaurant_id")
 
 
 # Dashboard slice of the headline KPIs.
@@ -293,7 +258,11 @@ KPI_SLICE = dict(
 
 def kpi_filtered(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse.at(spark, root)
-    return metrics.kpi_slice(w.fact_rows(), w.dim_date(), w.dim_restaurant(), w.dim_payment(), **KPI_SLICE)
+    payment = facts.latest_payment_per_order(w.clean("payments", *facts.PAYMENT_COLUMNS))
+    zone = w.restaurant_source().select("restaurant_id", "zone")
+    orders = w.rated_orders("restaurant_id", "ordered_at", "status", "total_amount", "delivery_minutes")
+    described = orders.join(payment, "order_id", "left").join(zone, "restaurant_id", "left")
+    return metrics.kpi_slice(described, **KPI_SLICE)
 
 
 def orders_by_year(spark: SparkSession, root: str) -> DataFrame:
@@ -310,33 +279,48 @@ def latest_n_orders(spark: SparkSession, root: str) -> DataFrame:
 
 def preview_delivered_orders(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse.at(spark, root)
-    return metrics.preview_delivered_orders(w.clean("delivery_orders"), w.clean("reviews"), n=50)
+    return metrics.preview_delivered_orders(
+        w.clean("delivery_orders", "status", "ordered_at", "total_amount"), w.clean("reviews", *facts.REVIEW_COLUMNS), n=50
+    )
 
 
 def restaurant_monthly_scorecard(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse.at(spark, root)
-    return metrics.restaurant_monthly_scorecard(w.clean("delivery_orders"), w.clean("reviews"))
+    return metrics.restaurant_monthly_scorecard(
+        w.clean("delivery_orders", "restaurant_id", "ordered_at", "status", "total_amount", "delivery_minutes"),
+        w.clean("reviews", *facts.REVIEW_COLUMNS),
+    )
 
 
 def courier_monthly_performance(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse.at(spark, root)
-    return metrics.courier_monthly_performance(w.clean("delivery_orders"), w.clean("reviews"))
+    return metrics.courier_monthly_performance(
+        w.clean("delivery_orders", "courier_id", "ordered_at", "status", "delivery_minutes"),
+        w.clean("reviews", "order_id", "delivery_rating"),
+    )
 
 
 def top_menu_items_by_revenue(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse.at(spark, root)
     return metrics.top_menu_items_by_revenue(
-        w.clean("order_lines"), w.clean("delivery_orders"), w.clean("restaurants"), n=10
+        w.clean("order_lines", "order_id", "item_id", "unit_price", "quantity"),
+        w.clean("delivery_orders", "restaurant_id", "status"),
+        w.clean("restaurants", "zone_id"),
+        n=10,
     )
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.approx_distinct_customers_by_month(Warehouse.at(spark, root).clean("delivery_orders"))
+    return metrics.approx_distinct_customers_by_month(
+        Warehouse.at(spark, root).clean("delivery_orders", "customer_id", "ordered_at")
+    )
 
 
 def delivery_time_percentiles_by_zone(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse.at(spark, root)
-    return metrics.delivery_time_percentiles_by_zone(w.clean("delivery_orders"), w.clean("restaurants"))
+    return metrics.delivery_time_percentiles_by_zone(
+        w.clean("delivery_orders", "restaurant_id", "status", "delivery_minutes"), w.clean("restaurants", "zone_id")
+    )
 
 
 # --- menu -------------------------------------------------------------------------
@@ -407,7 +391,9 @@ def check_order_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     from larder.plans import quality
 
     w = Warehouse.at(spark, root)
-    return quality.check_order_lifecycle(w.clean("delivery_orders"), w.clean("reviews"))
+    return quality.check_order_lifecycle(
+        w.clean("delivery_orders", "status", "picked_up_at", "delivered_at"), w.clean("reviews", "order_id")
+    )
 
 
 def quarantine_invalid_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -434,20 +420,26 @@ def order_totals(spark: SparkSession, root: str) -> DataFrame:
     from larder.plans import orders as order_plans
 
     w = Warehouse.at(spark, root)
-    return order_plans.order_totals(w.clean("delivery_orders"), w.clean("order_lines"))
+    return order_plans.order_totals(
+        w.clean("delivery_orders", "delivery_fee", "discount"),
+        w.clean("order_lines", "order_id", "unit_price", "quantity"),
+    )
 
 
 def update_by_key(spark: SparkSession, root: str) -> DataFrame:
     from larder.plans import orders as order_plans
 
     w = Warehouse.at(spark, root)
-    return order_plans.patch_order_totals(w.clean("delivery_orders"), w.clean("order_lines"))
+    return order_plans.patch_order_totals(
+        w.clean("delivery_orders", "items_amount", "total_amount", "delivery_fee", "discount"),
+        w.clean("order_lines", "order_id", "unit_price", "quantity"),
+    )
 
 
 def derive_payments(spark: SparkSession, root: str) -> DataFrame:
     from larder.plans import orders as order_plans
 
-    return order_plans.derive_payments(Warehouse.at(spark, root).clean("delivery_orders"))
+    return order_plans.derive_payments(Warehouse.at(spark, root).clean("delivery_orders", "status", "total_amount", "ordered_at"))
 
 
 # --- history ----------------------------------------------------------------------
@@ -515,15 +507,17 @@ def bulk_reload(spark: SparkSession, root: str) -> DataFrame:
 
 def coupon_usage_by_month(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse.at(spark, root)
-    return metrics.coupon_usage_by_month(w.clean("delivery_orders"), w.raw("coupons"))
+    return metrics.coupon_usage_by_month(
+        w.clean("delivery_orders", "coupon_id", "ordered_at", "total_amount", "discount"), w.raw("coupons")
+    )
 
 
 def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.customer_cohort_retention(Warehouse.at(spark, root).clean("delivery_orders"))
+    return metrics.customer_cohort_retention(Warehouse.at(spark, root).clean("delivery_orders", "customer_id", "ordered_at"))
 
 
 def coupon_validity_check(spark: SparkSession, root: str) -> DataFrame:
     from larder.plans import quality
 
     w = Warehouse.at(spark, root)
-    return quality.coupon_validity_violations(w.clean("delivery_orders"), w.raw("coupons"))
+    return quality.coupon_validity_violations(w.clean("delivery_orders", "coupon_id", "ordered_at"), w.raw("coupons"))

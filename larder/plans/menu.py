@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions import contains_any
-from larder.operators import latest_per_key, top_n_per_group
+from larder.operators import top_n_per_group
+from larder.plans.cleaning import latest
 
 # Ingredient words that exclude a menu item when its lower-cased name contains them.
 BLOCKED_WORDS = (
@@ -21,20 +22,20 @@ BLOCKED_WORDS = (
 )
 
 
-def latest_menu(menu_items: DataFrame) -> DataFrame:
-    return latest_per_key(menu_items, "item_id")
+def latest_menu(menu_items: DataFrame, *columns: str) -> DataFrame:
+    return latest(menu_items, "menu_items", columns)
 
 
 def search_menu(menu_items: DataFrame, term: str) -> DataFrame:
     """Items (latest version) whose name contains ``term``, ignoring case, accents kept."""
-    items = latest_menu(menu_items)
+    items = latest_menu(menu_items, "restaurant_id", "name", "price")
     hit = F.contains(F.lower("name"), F.lower(F.lit(term)))
     return items.where(hit).select("item_id", "restaurant_id", "name", "price")
 
 
 def allowed_items(menu_items: DataFrame, blocked=BLOCKED_WORDS) -> DataFrame:
     """Latest versions of items whose name mentions none of the blocked words."""
-    items = latest_menu(menu_items)
+    items = latest_menu(menu_items, "restaurant_id", "name", "is_available")
     return items.where(~contains_any("name", blocked))
 
 

@@ -85,14 +85,17 @@ def orders_by_period(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     return exploded.groupBy("grain", "period_start").agg(F.sum("orders").cast("long").alias("orders"))
 
 
-def revenue_by_zone(fact: DataFrame, dim_restaurant: DataFrame, by=("zone", "city")) -> DataFrame:
-    """Orders and revenue per zone and city of the restaurant version each order points to.
+def revenue_by_zone(
+    orders: DataFrame, restaurants: DataFrame, by=("zone", "city"), key: str = "restaurant_key"
+) -> DataFrame:
+    """Orders and revenue per zone and city of the restaurant that each order points to by ``key``.
 
-    Orders without a restaurant version fall into one row of null zone and city.
+    Takes the stored fact and restaurant dimension, or orders and restaurants
+    with their natural key.  Orders without a restaurant fall into one row of
+    null zone and city.
     """
     by = list(by)
-    versions = dim_restaurant.select("restaurant_key", *by)
-    j = fact.select("restaurant_key", "total_amount").join(versions, "restaurant_key", "left")
+    j = orders.select(key, "total_amount").join(restaurants.select(key, *by), key, "left")
     return j.groupBy(*by).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("total_amount").cast(MONEY).alias("revenue")
     )
@@ -113,10 +116,7 @@ def headline_kpis(fact: DataFrame) -> DataFrame:
 
 
 def kpi_slice(
-    fact: DataFrame,
-    dim_date: DataFrame,
-    dim_restaurant: DataFrame,
-    dim_payment: DataFrame,
+    orders: DataFrame,
     date_from: dt.date | None = None,
     date_to: dt.date | None = None,
     zones=None,
@@ -125,23 +125,20 @@ def kpi_slice(
 ) -> DataFrame:
     """Headline KPIs for a dashboard slice; each given filter keeps only matching rows.
 
-    Filters on a dimension are semi joins against the filtered dimension, so a
-    row whose key is null fails that filter.
+    ``orders`` carry their measures, ``ordered_at``, the ``zone`` of their
+    restaurant and the ``method`` and ``payment_status`` of their payment.  A row
+    whose value is null fails that filter, and so does a payment without status.
     """
-    sliced = fact
-    if date_from is not None or date_to is not None:
-        days = dim_date
-        if date_from is not None:
-            days = days.where(F.col("date") >= F.lit(date_from))
-        if date_to is not None:
-            days = days.where(F.col("date") <= F.lit(date_to))
-        sliced = sliced.join(days.select("date_key"), "date_key", "left_semi")
+    day = F.to_date("ordered_at")
+    sliced = orders
+    if date_from is not None:
+        sliced = sliced.where(day >= F.lit(date_from))
+    if date_to is not None:
+        sliced = sliced.where(day <= F.lit(date_to))
     if zones is not None:
-        rest = dim_restaurant.where(F.col("zone").isin(list(zones))).select("restaurant_key")
-        sliced = sliced.join(rest, "restaurant_key", "left_semi")
+        sliced = sliced.where(F.col("zone").isin(list(zones)))
     if methods is not None:
-        pays = dim_payment.where(F.col("method").isin(list(methods))).select("payment_key")
-        sliced = sliced.join(pays, "payment_key", "left_semi")
+        sliced = sliced.where(F.col("method").isin(list(methods)) & F.col("payment_status").isNotNull())
     if statuses is not None:
         sliced = sliced.where(F.col("status").isin(list(statuses)))
     return headline_kpis(sliced)
@@ -162,15 +159,15 @@ def orders_by_status(raw_orders: DataFrame) -> DataFrame:
 
 
 def latest_n_orders(raw_orders: DataFrame, n: int = 100) -> DataFrame:
-    """The ``n`` orders with the highest ids (latest version each), ascending by id."""
-    latest = latest_per_key(
-        raw_orders.select(
-            "order_id", "customer_id", "restaurant_id", "status", "total_amount", "updated_at", "landing_run"
-        ),
-        "order_id",
-    )
-    top = latest.orderBy(F.col("order_id").desc()).limit(n)
-    return top.select(
+    """The ``n`` orders with the highest ids (latest version each), ascending by id.
+
+    The ids are found first, so that only those orders' versions are compared.
+    """
+    ids = raw_orders.select("order_id").distinct().orderBy(F.col("order_id").desc()).limit(n)
+    versions = raw_orders.select(
+        "order_id", "customer_id", "restaurant_id", "status", "total_amount", "updated_at", "landing_run"
+    ).join(ids, "order_id", "left_semi")
+    return latest_per_key(versions, "order_id").select(
         "order_id", "customer_id", "restaurant_id", normalize_code("status").alias("status"), "total_amount"
     ).orderBy("order_id")
 

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from larder.plans import cleaning, facts
 from larder.plans.jobs import LOAD_DATE, Warehouse
-from larder.plans.star import STAR_TABLES, full_star, merged_dimensions
+from larder.plans.star import STAR_TABLES, full_dimensions, merged_dimensions, new_fact_rows, new_orders
 from larder.sources import landing as landing_area
 from larder.sources.lake import Lake
 from larder.sources.tables import SPECS, TABLE_NAMES
@@ -198,19 +198,15 @@ def read_checkpoint(lake: Lake) -> tuple[dt.date, int]:
 def gold_full_load(spark: SparkSession, lake: Lake, run: str, load_date: dt.date = LOAD_DATE) -> DataFrame:
     """Build and write the calendar, four dimensions and the fact; checkpoint last."""
     w = silver_warehouse(spark, lake, load_date)
-    star = full_star(w)
-    for_each_table(lambda t: lake.write(star[t], "gold", t), [t for t in STAR_TABLES if t != FACT])
-    # The fact is numbered against the stored dimensions, read back once.
-    dims = {t: lake.read("gold", t) for t in STAR_TABLES if t != FACT}
-    rows = facts.fact_rows(
-        w.clean("delivery_orders"), w.clean("payments"), w.clean("reviews"),
-        dims["dim_customer"], dims["dim_restaurant"], dims["dim_courier"], dims["dim_payment"],
-    )
-    numbered = facts.number_facts(rows, max_rows=w.star_bounds()["fact"])
+    built = full_dimensions(w)
+    for_each_table(lambda t: lake.write(built[t], "gold", t), built)
+    # The fact looks its keys up in the stored dimensions.
+    dims = {t: lake.read("gold", t) for t in built}
+    rows = w.fact_rows(facts.number_orders(w.clean("delivery_orders")), dims).select(*facts.FACT_COLUMNS)
     # Files sorted by calendar key let Parquet min/max statistics skip files on date filters.
-    lake.replace_batches(numbered.sortWithinPartitions("date_key", "order_id"), "gold", FACT, run)
+    lake.replace_batches(rows.sortWithinPartitions("date_key", "order_id"), "gold", FACT, run)
     save_checkpoint(lake, w.clean("delivery_orders"))
-    return _fact_batch(lake, numbered)
+    return _fact_batch(lake, rows)
 
 
 def gold_incremental_load(spark: SparkSession, lake: Lake, run: str, load_date: dt.date = LOAD_DATE) -> DataFrame:
@@ -222,24 +218,14 @@ def gold_incremental_load(spark: SparkSession, lake: Lake, run: str, load_date:
     w = silver_warehouse(spark, lake, load_date)
     prev = read_star(lake, exclude_run=run)
     if prev[FACT] is None:
-        empty = facts.number_facts(facts.fact_rows(
-            w.clean("delivery_orders").limit(0), w.clean("payments"), w.clean("reviews"),
-            prev["dim_customer"], prev["dim_restaurant"], prev["dim_courier"], prev["dim_payment"],
-        ), max_rows=0)
-        prev[FACT] = empty
+        prev[FACT] = facts.number_orders(w.clean("delivery_orders").limit(0))
     merged = merged_dimensions(prev, w)
-    for_each_table(lambda t: lake.write(merged[t], "gold", t), [t for t in STAR_TABLES if t not in (FACT, "dim_date")])
-    new_orders = w.clean("delivery_orders").join(prev[FACT].select("order_id"), "order_id", "left_anti")
-    dims = {t: lake.read("gold", t) for t in STAR_TABLES if t != FACT}
-    rows = facts.fact_rows(
-        new_orders, w.clean("payments"), w.clean("reviews"),
-        dims["dim_customer"], dims["dim_restaurant"], dims["dim_courier"], dims["dim_payment"],
-    )
-    from larder.operators.keys import key_offset
-
-    appended = facts.number_facts(rows, start=key_offset(prev[FACT], "order_key"), max_rows=w.star_bounds()["fact"])
+    for_each_table(lambda t: lake.write(merged[t], "gold", t), [t for t in merged if t != "dim_date"])
+    dims = {t: lake.read("gold", t) for t in merged}
+    appended = new_fact_rows(prev[FACT], dims, w).select(*facts.FACT_COLUMNS)
+    fresh = new_orders(prev[FACT], w)
     lake.append_batch(appended.sortWithinPartitions("date_key", "order_id"), "gold", FACT, run)
-    save_checkpoint(lake, new_orders)
+    save_checkpoint(lake, fresh)
     return _fact_batch(lake, appended, run)
 
 

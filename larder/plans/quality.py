@@ -8,35 +8,33 @@ from pyspark.sql import types as T
 
 from larder.functions import normalize_code
 from larder.operators.checks import duplicate_values, orphan_counts, rule_violations, threshold_report, union_all
-from larder.plans.cleaning import DELIVERED, ORDER_STATUSES
+from larder.plans.cleaning import DELIVERED, ORDER_STATUSES, latest
 from larder.sources.tables import SPECS, TABLE_NAMES
 
 
-def _latest(tables: dict[str, DataFrame], name: str) -> DataFrame:
-    from larder.plans.cleaning import latest
-
-    return latest(tables[name], name)
+def _latest(tables: dict[str, DataFrame], name: str, *columns: str) -> DataFrame:
+    return latest(tables[name], name, columns)
 
 
 def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
     """Values breaking the source's uniqueness rules (latest version per key)."""
     active = F.col("is_active")
     email = F.lower(F.trim("email"))
+    customers = _latest(tables, "customers", "tax_id", "email", "is_active")
     parts = [
-        duplicate_values(_latest(tables, "categories"), "categories.name", ["name"]),
-        duplicate_values(_latest(tables, "zones"), "zones.district_city_state", ["district", "city", "state"]),
-        duplicate_values(_latest(tables, "coupons"), "coupons.code", ["code"]),
-        duplicate_values(_latest(tables, "restaurants"), "restaurants.tax_id", ["tax_id"]),
-        duplicate_values(_latest(tables, "customers"), "customers.tax_id", ["tax_id"]),
-        duplicate_values(_latest(tables, "couriers"), "couriers.tax_id", ["tax_id"]),
+        duplicate_values(_latest(tables, "categories", "name"), "categories.name", ["name"]),
         duplicate_values(
-            _latest(tables, "customers").withColumn("email", email),
-            "customers.email_active",
-            ["email"],
-            where=active,
+            _latest(tables, "zones", "district", "city", "state"),
+            "zones.district_city_state",
+            ["district", "city", "state"],
         ),
-        duplicate_values(_latest(tables, "payments"), "payments.order_id", ["order_id"]),
-        duplicate_values(_latest(tables, "reviews"), "reviews.order_id", ["order_id"]),
+        duplicate_values(_latest(tables, "coupons", "code"), "coupons.code", ["code"]),
+        duplicate_values(_latest(tables, "restaurants", "tax_id"), "restaurants.tax_id", ["tax_id"]),
+        duplicate_values(customers, "customers.tax_id", ["tax_id"]),
+        duplicate_values(_latest(tables, "couriers", "tax_id"), "couriers.tax_id", ["tax_id"]),
+        duplicate_values(customers.withColumn("email", email), "customers.email_active", ["email"], where=active),
+        duplicate_values(_latest(tables, "payments", "order_id"), "payments.order_id", ["order_id"]),
+        duplicate_values(_latest(tables, "reviews", "order_id"), "reviews.order_id", ["order_id"]),
     ]
     return union_all(parts)
 
@@ -51,7 +49,7 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
             column: (tables[parent], SPECS[parent].key, f"{child}.{column}")
             for column, parent in spec.references.items()
         }
-        parts.append(orphan_counts(_latest(tables, child), refs))
+        parts.append(orphan_counts(_latest(tables, child, *refs), refs))
     return union_all(parts)
 
 
@@ -64,29 +62,29 @@ def check_domains(tables: dict[str, DataFrame]) -> DataFrame:
         return normalize_code(c).isin(list(allowed))
 
     frames = [
-        rule_violations(_latest(tables, "delivery_orders"), {"order_status": codes("status", ORDER_STATUSES)}),
+        rule_violations(_latest(tables, "delivery_orders", "status"), {"order_status": codes("status", ORDER_STATUSES)}),
         rule_violations(
-            _latest(tables, "payments"),
+            _latest(tables, "payments", "method", "payment_status"),
             {
                 "payment_method": codes("method", ("PIX", "CARD", "CASH")),
                 "payment_status": codes("payment_status", ("APPROVED", "PENDING", "REFUNDED")),
             },
         ),
         rule_violations(
-            _latest(tables, "restaurants"),
+            _latest(tables, "restaurants", "status"),
             {"restaurant_status": codes("status", ("ACTIVE", "INACTIVE", "SUSPENDED"))},
         ),
         rule_violations(
-            _latest(tables, "couriers"),
+            _latest(tables, "couriers", "status", "vehicle"),
             {
                 "courier_status": codes("status", ("ACTIVE", "INACTIVE")),
                 "courier_vehicle": codes("vehicle", ("MOTORBIKE", "BICYCLE", "CAR")),
             },
         ),
-        rule_violations(_latest(tables, "menu_items"), {"menu_price": F.col("price") > 0}),
-        rule_violations(_latest(tables, "order_lines"), {"line_quantity": F.col("quantity") > 0}),
+        rule_violations(_latest(tables, "menu_items", "price"), {"menu_price": F.col("price") > 0}),
+        rule_violations(_latest(tables, "order_lines", "quantity"), {"line_quantity": F.col("quantity") > 0}),
         rule_violations(
-            _latest(tables, "reviews"), {c: F.col(c).between(1, 5) for c in RATING_COLUMNS}
+            _latest(tables, "reviews", *RATING_COLUMNS), {c: F.col(c).between(1, 5) for c in RATING_COLUMNS}
         ),
     ]
     return union_all(frames)
@@ -99,13 +97,13 @@ def check_required(tables: dict[str, DataFrame]) -> DataFrame:
         checked = [c for c in spec.declared() if c.required or c.max_length]
         if not checked:
             continue
-        latest = _latest(tables, name)
+        rows = _latest(tables, name, *[c.name for c in checked])
         aggs = []
         for c in checked:
             nulls = F.count_if(F.col(c.name).isNull()) if c.required else F.lit(0)
             too_long = F.count_if(F.length(c.name) > c.max_length) if c.max_length else F.lit(0)
             aggs += [nulls.cast("long").alias(f"{c.name}__n"), too_long.cast("long").alias(f"{c.name}__l")]
-        counts = latest.agg(*aggs)
+        counts = rows.agg(*aggs)
         stacked = F.array(
             *[
                 F.struct(
@@ -187,8 +185,6 @@ def quarantine_orders(
 ) -> tuple[DataFrame, DataFrame]:
     """Split the latest version of each order into (valid, quarantined with reason)."""
     from larder.functions import parse_timestamp
-    from larder.plans.cleaning import latest
-
     o = latest(orders, "delivery_orders")
     cust = customers.select(F.col("customer_id").alias("_c")).distinct().withColumn("_known_c", F.lit(True))
     rest = restaurants.select(F.col("restaurant_id").alias("_r")).distinct().withColumn("_known_r", F.lit(True))
@@ -212,9 +208,7 @@ def coupon_validity_violations(orders: DataFrame, coupons: DataFrame) -> DataFra
     Each order is reported once, with the first rule it breaks in that order;
     an order without an order date is only checked for the first two rules.
     """
-    from larder.plans.cleaning import latest
-
-    known = latest(coupons, "coupons").select(
+    known = latest(coupons, "coupons", ["is_active", "starts_on", "ends_on"]).select(
         "coupon_id", "is_active", "starts_on", "ends_on", F.lit(True).alias("_known")
     )
     used = orders.where(F.col("coupon_id").isNotNull()).select(

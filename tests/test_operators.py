@@ -23,7 +23,7 @@ def test_number_rows_equals_global_row_number_across_ranges(spark):
     ids = random.sample(range(100_000), 3000)
     rows = [(i, None if i % 97 == 0 else f"k{i % 13}") for i in ids]
     df = spark.createDataFrame(rows, "id long, g string").repartition(7)
-    ranged = number_rows(df, ["g", "id"], "sk", start=10, rows_per_task=200, sample_per_range=16)
+    ranged = number_rows(df, ["g", "id"], "sk", start=10, block=200)
     w = Window.orderBy(F.col("g").asc_nulls_first(), "id")
     brute = df.withColumn("sk", F.row_number().over(w) + 10)
     assert sorted(map(tuple, ranged.collect())) == sorted(map(tuple, brute.collect()))

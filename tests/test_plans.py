@@ -1,5 +1,9 @@
 """Physical plans: filters reach the scan, no Python in the hot path, scans are pruned."""
 
+import re
+
+import pytest
+
 from larder.plans import jobs
 
 
@@ -25,3 +29,25 @@ def test_scans_read_only_needed_columns(spark, data_dir):
 def test_menu_search_filter_is_not_reading_other_tables(spark, data_dir):
     plan = _plan(jobs.search_menu(spark, f"{data_dir}/sf0.001"))
     assert plan.count("FileScan") == 1
+
+
+VERSION = {"updated_at", "landing_run"}
+# The columns that each report needs of its widest table, besides those that order versions.
+NEEDED = {
+    "kpi_total_revenue": {"order_id", "status", "total_amount"},
+    "kpi_average_ticket": {"order_id", "total_amount"},
+    "kpi_cancellation_rate": {"order_id", "status", "total_amount"},
+    "kpi_items_sold": {"order_item_id", "quantity"},
+    "orders_by_period": {"order_id", "ordered_at", "total_amount"},
+    "order_totals": {"order_id", "delivery_fee", "discount", "total_amount", "order_item_id", "unit_price", "quantity"},
+    "search_menu": {"item_id", "restaurant_id", "name", "price"},
+    "derive_payments": {"order_id", "status", "total_amount", "ordered_at"},
+}
+
+
+@pytest.mark.parametrize("name", NEEDED)
+def test_reports_read_only_the_columns_they_use(spark, data_dir, name):
+    plan = getattr(jobs, name)(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan()
+    scans = [re.findall(r"(\w+):", schema) for schema in re.findall(r"ReadSchema: struct<(.*)>", plan.toString())]
+    assert scans
+    assert {column for scan in scans for column in scan} <= NEEDED[name] | VERSION

@@ -13,10 +13,10 @@ ids = st.lists(st.integers(min_value=-1000, max_value=1000), min_size=1, max_siz
 
 
 @SETTINGS
-@given(ids=ids, partitions=st.integers(min_value=1, max_value=5), per_task=st.sampled_from([3, 10, 10_000]))
-def test_keys_are_gap_free_and_follow_the_natural_order(spark, ids, partitions, per_task):
+@given(ids=ids, partitions=st.integers(min_value=1, max_value=5), block=st.sampled_from([3, 10, 10_000]))
+def test_keys_are_gap_free_and_follow_the_natural_order(spark, ids, partitions, block):
     df = spark.createDataFrame([(i,) for i in ids], "id long").repartition(partitions)
-    got = {r.id: r.sk for r in number_rows(df, ["id"], "sk", rows_per_task=per_task, sample_per_range=4).collect()}
+    got = {r.id: r.sk for r in number_rows(df, ["id"], "sk", block=block).collect()}
     assert got == {i: rank for rank, i in enumerate(sorted(ids), start=1)}
 
 
