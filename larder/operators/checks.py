@@ -7,11 +7,14 @@ are declared next to its schema.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     frames = list(frames)
@@ -39,18 +42,6 @@ def duplicate_values(
     return grouped.select(F.lit(rule).alias("rule"), value.alias("value"), F.col("rows").cast("long"))
 
 
-def orphan_count(child: DataFrame, column: str, parent: DataFrame, parent_key: str, name: str) -> DataFrame:
-    """Rows of ``child`` whose non-null ``column`` has no row in ``parent``.
-
-    The parent side is reduced to its distinct keys before the anti join.
-    """
-    keys = parent.select(F.col(parent_key).alias(column)).distinct()
-    orphans = child.where(F.col(column).isNotNull()).select(column).join(keys, column, "left_anti")
-    return orphans.agg(F.count(F.lit(1)).cast("long").alias("orphans")).select(
-        F.lit(name).alias("relation"), "orphans"
-    )
-
-
 def orphan_counts(child: DataFrame, references: dict[str, tuple[DataFrame, str, str]]) -> DataFrame:
     """Orphan counts of several references of one child table in one pass.
 
@@ -103,8 +94,10 @@ class ThresholdsNotMet(RuntimeError):
 
 
 def enforce_thresholds(report: DataFrame) -> None:
-    """Fail the job when any threshold of ``report`` is missed (after it was reported)."""
-    missed = report.where(~F.col("ok")).select("table_name", "minimum", "rows").collect()
+    """Log every threshold of ``report`` (one row each), then fail if any was missed."""
+    rows = report.orderBy("table_name", "minimum").collect()
+    for r in rows:
+        log.info("%s: %d rows, minimum %d, %s", r.table_name, r.rows, r.minimum, "met" if r.ok else "missed")
+    missed = [f"{r.table_name} {r.rows} < {r.minimum}" for r in rows if not r.ok]
     if missed:
-        detail = ", ".join(f"{r.table_name} {r.rows} < {r.minimum}" for r in missed)
-        raise ThresholdsNotMet(f"minimum row counts not met: {detail}")
+        raise ThresholdsNotMet(f"minimum row counts not met: {', '.join(missed)}")

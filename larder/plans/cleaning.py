@@ -24,7 +24,7 @@ from larder.functions import (
 )
 from larder.operators import distinct_rows, latest_per_key
 from larder.operators.dedup import RECENCY
-from larder.sources.tables import ORDER_TIME_COLUMNS, SPECS
+from larder.sources.tables import ORDER_TIME_COLUMNS, SPECS, extract_schema
 
 DELIVERED = "DELIVERED"
 CANCELLED = "CANCELLED"
@@ -60,6 +60,27 @@ def conform_orders(df: DataFrame) -> DataFrame:
     return _replace(df, **exprs)
 
 
+# Amounts that the source sets to zero when none is given.
+ORDER_AMOUNTS = ("items_amount", "delivery_fee", "discount", "total_amount")
+
+
+def conform_schema(df: DataFrame) -> DataFrame:
+    """The order extract with every declared column, typed and in declared order.
+
+    A column missing from the extract gets the source's default: zero for
+    amounts, null for everything else.  Columns that are not declared are left out.
+    """
+    declared = extract_schema("delivery_orders")
+    full = df.select(
+        *[
+            F.col(c.name) if c.name in df.columns
+            else F.lit(0 if c.name in ORDER_AMOUNTS else None).cast(c.dataType).alias(c.name)
+            for c in declared
+        ]
+    )
+    return conform_orders(full)
+
+
 def fill_delivery_minutes(df: DataFrame) -> DataFrame:
     """Fill a missing duration of a delivered order from its order and delivery times."""
     filled = F.coalesce(

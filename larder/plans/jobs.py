@@ -165,7 +165,7 @@ def dedup_identical_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def conform_schema(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.conform_orders(read_source(spark, root, "delivery_orders"))
+    return cleaning.conform_schema(read_source(spark, root, "delivery_orders"))
 
 
 # --- joins and dimensions ---------------------------------------------------------
@@ -200,7 +200,15 @@ def fact_orders_full(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_checkpoint(spark: SparkSession, root: str) -> DataFrame:
-    return facts.fact_checkpoint(Warehouse.at(spark, root).clean("delivery_orders"))
+    """Write the fact, then save the mark of its orders; returns the stored mark."""
+    from larder.plans import pipeline
+
+    lake, w = _lake(spark, "checkpoint"), Warehouse.at(spark, root)
+    lake.replace_batches(w.fact(), "gold", pipeline.FACT, "full")
+    orders = w.clean("delivery_orders", "ordered_at")
+    pipeline.save_checkpoint(lake, orders)
+    stored = lake.read_control(pipeline.CHECKPOINT)
+    return facts.fact_checkpoint(orders) if stored is None else stored
 
 
 # --- metrics and reports ----------------------------------------------------------
@@ -381,7 +389,7 @@ def check_required(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_minimum_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Threshold report; ``larder.operators.checks.enforce_thresholds`` fails the run on a miss."""
+    """Threshold report; ``require_minimum_rows`` also fails the run on a miss."""
     from larder.plans import quality
 
     return quality.check_minimum_rows(spark, _raw_tables(spark, root))
@@ -396,15 +404,27 @@ def check_order_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def require_minimum_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The threshold report of ``check_minimum_rows``; logs every row, then fails on a miss."""
+    from larder.operators.checks import enforce_thresholds
+
+    report = check_minimum_rows(spark, root)
+    enforce_thresholds(report)
+    return report
+
+
 def quarantine_invalid_orders(spark: SparkSession, root: str) -> DataFrame:
-    from larder.plans import quality
+    """Write valid orders to silver and the others, with their reason, to quarantine; returns the latter."""
+    from larder.plans import pipeline
 
-    _, quarantined = quality.quarantine_orders(
+    lake = _lake(spark, "quarantine")
+    pipeline.quarantine_load(
+        lake,
         read_source(spark, root, "delivery_orders"),
         read_source(spark, root, "customers"),
         read_source(spark, root, "restaurants"),
     )
-    return quarantined.select("order_id", "reason")
+    return lake.read("quarantine", "delivery_orders").select("order_id", "reason")
 
 
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:

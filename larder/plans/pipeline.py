@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from larder.plans import cleaning, facts
+from larder.plans import cleaning, facts, quality
 from larder.plans.jobs import LOAD_DATE, Warehouse
 from larder.plans.star import STAR_TABLES, full_dimensions, merged_dimensions, new_fact_rows, new_orders
+from larder.session import materialize
 from larder.sources import landing as landing_area
 from larder.sources.lake import Lake
 from larder.sources.tables import SPECS, TABLE_NAMES
@@ -56,54 +57,92 @@ def for_each_table(fn, tables, in_flight: int = TABLE_JOBS_IN_FLIGHT) -> list:
 
 
 def landing_full_extract(spark: SparkSession, sources: dict[str, DataFrame], lake: Lake, run_id: str) -> DataFrame:
-    """Land every table whole under one run stamp; one report row per table."""
-    rows = for_each_table(lambda t: (t, run_id, landing_area.write_run(sources[t], lake.landing, t, run_id)), TABLE_NAMES)
+    """Land every table whole under one run stamp; one report row per table.
+
+    The latest update time of each append-only table is saved as its mark, so
+    that the next daily extract starts from there.
+    """
+    marks = {}
+
+    def land(t: str) -> tuple:
+        if SPECS[t].mark_column is None:
+            return (t, run_id, landing_area.write_run(sources[t], lake.landing, t, run_id))
+        n, mark = _land_marked(sources[t], lake, t, run_id, BY_UPDATE)
+        if mark is not None:
+            marks[t] = mark
+        return (t, run_id, n)
+
+    rows = for_each_table(land, TABLE_NAMES)
+    save_marks(spark, lake, marks, BY_UPDATE)
     return _report(spark, rows, [("table_name", T.StringType()), ("run_id", T.StringType()), ("rows", T.LongType())])
 
 
-MARKS = "extract_marks"
+# What an extract mark measures: the table's rising key, which finds new rows only,
+# or the time of the last update (in microseconds since 1970), which finds edited rows too.
+BY_KEY, BY_UPDATE = "key", "update"
+
+
+def _marked_value(t: str, by: str) -> Column:
+    if by == BY_KEY:
+        return F.col(SPECS[t].mark_column)
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("updated_at"))
+
+
+def _after_mark(t: str, by: str, mark: int) -> Column:
+    """Rows past the mark; the plain comparison can be pushed down to the source."""
+    if by == BY_KEY:
+        return F.col(SPECS[t].mark_column) > F.lit(mark)
+    time = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=mark)
+    # A row without an update time cannot be known to have landed.
+    return F.col("updated_at").isNull() | (F.col("updated_at") > F.lit(str(time)).cast("timestamp_ntz"))
 
 
-def saved_marks(lake: Lake) -> dict[str, int]:
-    df = lake.read_control(MARKS)
+def _land_marked(rows: DataFrame, lake: Lake, t: str, run_id: str, by: str) -> tuple[int, int | None]:
+    """Land ``rows``; returns their number and highest mark."""
+    obs = Observation(f"mark_{t}_{run_id}")
+    n = landing_area.write_run(rows.observe(obs, F.max(_marked_value(t, by)).alias("mark")), lake.landing, t, run_id)
+    mark = obs.get.get("mark")
+    return n, None if mark is None else int(mark)
+
+
+def saved_marks(lake: Lake, by: str = BY_KEY) -> dict[str, int]:
+    df = lake.read_control(f"extract_marks_{by}")
     return {} if df is None else {r["table_name"]: r["mark"] for r in df.collect()}
 
 
-def save_marks(spark: SparkSession, lake: Lake, marks: dict[str, int]) -> None:
+def save_marks(spark: SparkSession, lake: Lake, marks: dict[str, int], by: str = BY_KEY) -> None:
     rows = sorted(marks.items())
-    lake.save_control(MARKS, _report(spark, rows, [("table_name", T.StringType()), ("mark", T.LongType())]))
+    fields = [("table_name", T.StringType()), ("mark", T.LongType())]
+    lake.save_control(f"extract_marks_{by}", _report(spark, rows, fields))
 
 
 def landing_incremental_extract(
-    spark: SparkSession, sources: dict[str, DataFrame], lake: Lake, run_id: str
+    spark: SparkSession, sources: dict[str, DataFrame], lake: Lake, run_id: str, by: str = BY_KEY
 ) -> DataFrame:
     """Land rows above each append-only table's saved mark and master tables whole.
 
-    A mark table with no new rows writes nothing.  Each new mark is saved right
-    after its rows are written; a rerun of the same run rewrites the same run
-    folder, so rows are never landed twice and none are lost.
+    ``by`` says what the marks measure.  A mark table with no new rows writes
+    nothing.  Each new mark is saved right after its rows are written; a rerun
+    of the same run rewrites the same run folder, so rows are never landed
+    twice and none are lost.
     """
-    marks = saved_marks(lake)
+    marks = saved_marks(lake, by)
     report = []
     for t in TABLE_NAMES:
-        spec = SPECS[t]
-        if spec.mark_column is None:
+        if SPECS[t].mark_column is None:
             n = landing_area.write_run(sources[t], lake.landing, t, run_id)
             report.append((t, None, n, None))
             continue
-        key = spec.mark_column
         previous = marks.get(t)
-        rows = sources[t] if previous is None else sources[t].where(F.col(key) > F.lit(previous))
+        rows = sources[t] if previous is None else sources[t].where(_after_mark(t, by, previous))
         if rows.isEmpty():
             report.append((t, previous, 0, previous))
             continue
-        obs = Observation(f"mark_{t}_{run_id}")
-        observed = rows.observe(obs, F.max(key).alias("mark"))
-        n = landing_area.write_run(observed, lake.landing, t, run_id)
-        new_mark = int(obs.get["mark"])
-        marks[t] = new_mark
-        save_marks(spark, lake, marks)
-        report.append((t, previous, n, new_mark))
+        n, mark = _land_marked(rows, lake, t, run_id, by)
+        if mark is not None:
+            marks[t] = mark if previous is None else max(mark, previous)
+            save_marks(spark, lake, marks, by)
+        report.append((t, previous, n, marks.get(t)))
     return _report(
         spark,
         report,
@@ -158,6 +197,16 @@ def silver_load(spark: SparkSession, lake: Lake, processed_at: dt.datetime | Non
     )
 
 
+def quarantine_load(lake: Lake, orders: DataFrame, customers: DataFrame, restaurants: DataFrame) -> None:
+    """Write valid orders, cleaned, to silver and invalid ones to quarantine, with a count per reason."""
+    judged = materialize(quality.judge_orders(orders, customers, restaurants))
+    valid = judged.where(F.col("reason").isNull()).drop("reason")
+    invalid = judged.where(F.col("reason").isNotNull())
+    lake.write(cleaning.clean_orders(valid), "silver", "delivery_orders")
+    lake.write(invalid, "quarantine", "delivery_orders")
+    lake.write(invalid.groupBy("reason").agg(F.count(F.lit(1)).alias("orders")), "quarantine", "order_reasons")
+
+
 # --- gold ----------------------------------------------------------------------------
 
 
@@ -358,7 +407,7 @@ def daily_incremental_refresh(
 ) -> DataFrame:
     """Daily load on top of an earlier full load; returns the appended facts."""
     run = run_id.replace("/", "")
-    landing_incremental_extract(spark, sources, lake, run_id)
+    landing_incremental_extract(spark, sources, lake, run_id, BY_UPDATE)
     bronze_load(spark, lake)
     silver_load(spark, lake)
     appended = gold_incremental_load(spark, lake, run, load_date)

@@ -180,10 +180,8 @@ def check_order_lifecycle(orders: DataFrame, reviews: DataFrame) -> DataFrame:
 QUARANTINE_RULES = ("bad_ordered_at", "bad_total", "bad_status", "unknown_customer", "unknown_restaurant")
 
 
-def quarantine_orders(
-    orders: DataFrame, customers: DataFrame, restaurants: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Split the latest version of each order into (valid, quarantined with reason)."""
+def judge_orders(orders: DataFrame, customers: DataFrame, restaurants: DataFrame) -> DataFrame:
+    """The latest version of each order with ``reason``, the first rule it breaks (null: valid)."""
     from larder.functions import parse_timestamp
     o = latest(orders, "delivery_orders")
     cust = customers.select(F.col("customer_id").alias("_c")).distinct().withColumn("_known_c", F.lit(True))
@@ -196,10 +194,7 @@ def quarantine_orders(
         .when(F.col("_known_c").isNull(), "unknown_customer")
         .when(F.col("_known_r").isNull(), "unknown_restaurant")
     )
-    tagged = j.withColumn("reason", reason).drop("_c", "_known_c", "_r", "_known_r")
-    valid = tagged.where(F.col("reason").isNull()).drop("reason")
-    quarantined = tagged.where(F.col("reason").isNotNull())
-    return valid, quarantined
+    return j.withColumn("reason", reason).drop("_c", "_known_c", "_r", "_known_r")
 
 
 def coupon_validity_violations(orders: DataFrame, coupons: DataFrame) -> DataFrame:

@@ -36,12 +36,3 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
         if not name.startswith(("_", ".")) and st.getLen() > 0:
             return True
     return False
-
-
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, p = _fs(spark, path)
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()

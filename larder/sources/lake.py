@@ -4,8 +4,9 @@ Each write of a table goes to a new folder ``<root>/<layer>/<table>/snapshot=<st
 and readers take the newest complete one (it has ``_SUCCESS``).  A job never
 overwrites the path it reads from, a failed write leaves the previous snapshot
 current, and no transaction log is needed for a single writer per table.
-Appended tables (the order fact) are partitioned by load run instead and use
-dynamic partition overwrite, so a retried load replaces only its own batch.
+Appended tables (the order fact) are snapshots partitioned by load run: a load
+adds its batch to the current snapshot by dynamic partition overwrite, so that a
+retry replaces only its own batch, and a full load writes a new snapshot.
 Small control records (extract marks, the fact checkpoint) live under
 ``<root>/_control``.
 """
@@ -16,7 +17,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from larder.sources import files
 
@@ -24,8 +24,9 @@ LAYERS = ("landing", "bronze", "silver", "gold")
 _PREFIX = "snapshot="
 
 
-def new_stamp() -> str:
-    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+def new_stamp(writer: str = "") -> str:
+    """A snapshot name that sorts by time, ending with the name of its writer if given."""
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + writer
 
 
 class Lake:
@@ -47,8 +48,9 @@ class Lake:
         names = [n for n in files.list_dirs(self.spark, base) if n.startswith(_PREFIX)]
         return [n for n in sorted(names) if files.exists(self.spark, f"{base}/{n}/_SUCCESS")]
 
-    def current_path(self, layer: str, table: str) -> str | None:
-        snaps = self.snapshots(layer, table)
+    def current_path(self, layer: str, table: str, without: str | None = None) -> str | None:
+        """Newest snapshot, leaving out those of the writer ``without``."""
+        snaps = [n for n in self.snapshots(layer, table) if without is None or not n.endswith(without)]
         return f"{self.table_path(layer, table)}/{snaps[-1]}" if snaps else None
 
     # --- snapshot tables -------------------------------------------------------
@@ -60,8 +62,8 @@ class Lake:
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format(self.fmt).save(path)
         return int(obs.get["rows"])
 
-    def read(self, layer: str, table: str) -> DataFrame | None:
-        path = self.current_path(layer, table)
+    def read(self, layer: str, table: str, without: str | None = None) -> DataFrame | None:
+        path = self.current_path(layer, table, without)
         if path is None:
             return None
         return self.spark.read.format(self.fmt).load(path)
@@ -72,6 +74,9 @@ class Lake:
     # --- appended tables -------------------------------------------------------
     def append_batch(self, df: DataFrame, layer: str, table: str, run: str, column: str = "load_run") -> int:
         """Write ``df`` as the batch ``run`` of an appended table, replacing only that batch."""
+        current = self.current_path(layer, table)
+        if current is None:
+            return self.replace_batches(df, layer, table, run, column)
         obs = Observation(f"{layer}_{table}_{run}")
         out = df.withColumn(column, F.lit(run)).observe(obs, F.count(F.lit(1)).alias("rows"))
         (
@@ -79,20 +84,21 @@ class Lake:
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(column)
             .format(self.fmt)
-            .save(self.table_path(layer, table))
+            .save(current)
         )
         return int(obs.get["rows"])
 
     def replace_batches(self, df: DataFrame, layer: str, table: str, run: str, column: str = "load_run") -> int:
-        """Replace every batch of an appended table with ``df`` as batch ``run``."""
+        """Replace every batch of an appended table with ``df`` as batch ``run``, in a new snapshot."""
+        path = f"{self.table_path(layer, table)}/{_PREFIX}{new_stamp()}"
         obs = Observation(f"{layer}_{table}_{run}_all")
         out = df.withColumn(column, F.lit(run)).observe(obs, F.count(F.lit(1)).alias("rows"))
-        out.write.mode("overwrite").partitionBy(column).format(self.fmt).save(self.table_path(layer, table))
+        out.write.mode("overwrite").partitionBy(column).format(self.fmt).save(path)
         return int(obs.get["rows"])
 
-    def read_batches(self, layer: str, table: str, column: str = "load_run") -> DataFrame | None:
-        path = self.table_path(layer, table)
-        if not files.has_data_files(self.spark, path):
+    def read_batches(self, layer: str, table: str) -> DataFrame | None:
+        path = self.current_path(layer, table)
+        if path is None or not files.has_data_files(self.spark, path):
             return None
         return self.spark.read.format(self.fmt).load(path)
 
@@ -102,11 +108,3 @@ class Lake:
 
     def read_control(self, name: str) -> DataFrame | None:
         return self.read("_control", name)
-
-
-MARK_SCHEMA = T.StructType(
-    [
-        T.StructField("table_name", T.StringType()),
-        T.StructField("mark", T.LongType()),
-    ]
-)

@@ -79,7 +79,3 @@ def run_id_now() -> str:
     import datetime as dt
 
     return dt.datetime.now(dt.timezone.utc).strftime("%Y/%m/%d/%H%M%S")
-
-
-def landed_tables() -> list[str]:
-    return list(SPECS)

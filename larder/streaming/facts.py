@@ -1,13 +1,16 @@
 """The order fact kept current from a stream of landed order files.
 
-Each micro-batch merges the dimensions with the master tables as of the
-batch's last landing run, then appends a fact row for every order that passes
+Each micro-batch merges the dimensions, then appends a fact row for every order that passes
 the order cleaner's rules for the first time: its first landing run in which
 the landed version has a positive total.  That version fixes the measures and
 the row is never revised.  Order keys follow (landing run, order id) and
 continue after the highest key already written, so they are the same whatever
-the micro-batch boundaries.  Writes are keyed by batch id, so a replayed batch
-replaces its own rows.
+the micro-batch boundaries; so are payment and rating, which are read as landed
+up to the order's own run.  Dimensions are merged once per micro-batch, with the
+master tables as of its last run.
+
+A batch replayed after a stop starts from the dimensions as other writers left
+them, never from what it had written itself, and replaces its own fact rows.
 """
 
 from __future__ import annotations
@@ -15,24 +18,34 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.operators.keys import max_key, number_rows
+from larder.operators.dedup import pick_per_key
+from larder.operators.keys import key_offset, number_rows
 from larder.plans import cleaning, facts
 from larder.plans.jobs import Warehouse
-from larder.plans.star import STAR_TABLES, merged_dimensions
-from larder.sources.lake import Lake
-from larder.streaming.orders import BATCH, _earlier_batches, _run_stream, _write_batch
+from larder.plans.star import full_dimensions, merged_dimensions
+from larder.session import materialize
+from larder.sources.lake import Lake, new_stamp
+from larder.streaming.orders import _earlier_batches, _run_stream, _write_batch
 
 FACT = "fact_orders"
+DIMENSIONS = ("dim_customer", "dim_restaurant", "dim_courier", "dim_payment")
 
 
 def first_passing_versions(batch: DataFrame) -> DataFrame:
-    """Per order, its version of the earliest landing run in the batch with a positive total."""
-    per_run = batch.where(F.col("total_amount") > 0)
-    w = Window.partitionBy("order_id").orderBy(F.col("landing_run"), F.col("updated_at").desc())
-    return per_run.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
+    """Per order, its latest version of the earliest landing run in which that has a positive total."""
+    per_run = pick_per_key(batch, ["order_id", "landing_run"], ["updated_at"]).where(F.col("total_amount") > 0)
+    rest = [c for c in per_run.columns if c not in ("order_id", "landing_run")]
+    first = per_run.groupBy("order_id").agg(F.min(F.struct("landing_run", *rest)).alias("_first"))
+    return first.select("order_id", "_first.*").select(*batch.columns)
+
+
+def known_by(rows: DataFrame, versions: DataFrame) -> DataFrame:
+    """Rows on the orders of ``versions``, as far as they had landed by the order's own run."""
+    runs = versions.select("order_id", F.col("landing_run").alias("_run"))
+    return rows.join(runs, "order_id").where(F.col("landing_run") <= F.col("_run")).select(*rows.columns)
 
 
 def run_date(run: str) -> dt.date:
@@ -58,30 +71,35 @@ def run_fact_append(
         if last_run is None:
             return
         w = Warehouse(spark, lambda t: as_of(t, last_run), run_date(last_run))
-        if lake.exists("gold", "dim_customer"):
-            prev = {t: lake.read("gold", t) for t in STAR_TABLES if t != FACT}
-            dims = merged_dimensions(prev, w)
+        writer = f"-batch{batch_id:012d}"
+        prev = {t: lake.read("gold", t, without=writer) for t in DIMENSIONS}
+        if None in prev.values():
+            built = full_dimensions(w)
         else:
-            dims = {t: getattr(w, t)() for t in STAR_TABLES if t != FACT}
-        for t, df in dims.items():
-            if t != "dim_date":
-                lake.write(df, "gold", t, stamp=f"{batch_id:012d}")
-        dims = {t: lake.read("gold", t) for t in STAR_TABLES if t != FACT}
+            built = merged_dimensions(prev | {"dim_date": w.dim_date()}, w)
+        for t in DIMENSIONS:
+            lake.write(built[t], "gold", t, stamp=new_stamp(writer))
+        dims = {t: lake.read("gold", t) for t in DIMENSIONS}
 
         earlier = _earlier_batches(spark, out, batch_id)
         versions = first_passing_versions(batch)
+        start = 0
         if earlier is not None:
             versions = versions.join(earlier.select("order_id"), "order_id", "left_anti")
+            start = key_offset(earlier, "order_key")
+        versions = materialize(versions)
         orders = cleaning.fill_delivery_minutes(
             cleaning.conform_orders(versions.withColumn("status", cleaning.normalize_code("status")))
         )
+        payments = known_by(as_of("payments", last_run), versions)
+        reviews = known_by(as_of("reviews", last_run), versions)
         rows = facts.fact_rows(
-            orders, w.clean("payments"), w.clean("reviews"),
-            dims["dim_customer"], dims["dim_restaurant"], dims["dim_courier"], dims["dim_payment"],
-        ).join(orders.select("order_id", "landing_run"), "order_id")
-        start = 0 if earlier is None else max_key(earlier, "order_key")
-        keyed = number_rows(rows, ["landing_run", "order_id"], "order_key", start=start)
-        _write_batch(keyed.select(*facts.FACT_COLUMNS, "landing_run"), out, batch_id)
+            number_rows(orders, ["landing_run", "order_id"], "order_key", start=start),
+            cleaning.clean(payments, "payments", facts.PAYMENT_COLUMNS),
+            cleaning.clean(reviews, "reviews", facts.REVIEW_COLUMNS),
+            *[dims[t] for t in DIMENSIONS],
+        )
+        _write_batch(rows.select(*facts.FACT_COLUMNS), out, batch_id)
 
     _run_stream(orders_stream, handle, checkpoint, f"fact_append_{abs(hash(out)) % 10**8}")
     return spark.read.parquet(out).select(*facts.FACT_COLUMNS)

@@ -47,7 +47,7 @@ NEEDED = {
 
 @pytest.mark.parametrize("name", NEEDED)
 def test_reports_read_only_the_columns_they_use(spark, data_dir, name):
-    plan = getattr(jobs, name)(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan()
-    scans = [re.findall(r"(\w+):", schema) for schema in re.findall(r"ReadSchema: struct<(.*)>", plan.toString())]
+    plan = _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+    scans = [re.findall(r"(\w+)#", columns) for columns in re.findall(r"FileScan parquet \[(.*?)\]", plan)]
     assert scans
     assert {column for scan in scans for column in scan} <= NEEDED[name] | VERSION

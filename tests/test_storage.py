@@ -3,9 +3,11 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
-from larder.plans import jobs, pipeline
+from larder.operators.checks import ThresholdsNotMet
+from larder.plans import cleaning, jobs, pipeline
 from larder.plans.compare import normalise
 from larder.sources import landing
 from larder.sources.lake import Lake
@@ -79,3 +81,62 @@ def test_bulk_reload_rejects_orphans_and_their_children(spark, data_dir, scratch
     assert lines.join(orders, "order_id", "left_anti").count() == 0
     for t in TABLE_NAMES:
         assert report[t].rows_loaded + report[t].rows_rejected == target.read(t).count() + report[t].rows_rejected
+
+
+def test_first_daily_extract_after_a_full_load_lands_new_and_edited_rows(spark, data_dir, scratch):
+    sources = read_sources(spark, f"{data_dir}/sf0.001")
+    earlier = {t: df.where(F.col("landing_run") < "2025/01/01/030000") for t, df in sources.items()}
+    lake = Lake(spark, scratch)
+    pipeline.landing_full_extract(spark, earlier, lake, "2025/01/01/030000")
+    report = pipeline.landing_incremental_extract(spark, sources, lake, "2025/01/02/030000", pipeline.BY_UPDATE)
+    landed = {r.table_name: r.rows for r in report.collect()}
+    for t in ("delivery_orders", "order_lines", "payments", "reviews"):
+        last = earlier[t].agg(F.max("updated_at")).collect()[0][0]
+        newer = [r for r in sources[t].select("updated_at").collect() if r.updated_at > last]
+        assert landed[t] == len(newer) < sources[t].count()
+    again = pipeline.landing_incremental_extract(spark, sources, lake, "2025/01/03/030000", pipeline.BY_UPDATE)
+    assert {r.table_name: r.rows for r in again.collect()}["delivery_orders"] == 0
+
+
+def test_a_failed_full_load_leaves_the_earlier_fact_readable(spark, scratch):
+    lake = Lake(spark, scratch)
+    lake.replace_batches(spark.range(5), "gold", "fact_orders", "first")
+    lake.append_batch(spark.range(5, 7), "gold", "fact_orders", "second")
+    broken = spark.range(3).select(F.when(F.col("id") == 2, F.raise_error(F.lit("stop"))).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception, match="stop"):
+        lake.replace_batches(broken, "gold", "fact_orders", "third")
+    assert sorted(r.id for r in lake.read_batches("gold", "fact_orders").collect()) == list(range(7))
+
+
+def test_quarantine_writes_each_order_to_one_side_with_counts(spark, data_dir, scratch):
+    lake = Lake(spark, scratch)
+    tables = read_sources(spark, f"{data_dir}/odd")
+    pipeline.quarantine_load(lake, tables["delivery_orders"], tables["customers"], tables["restaurants"])
+    valid = {r.order_id for r in lake.read("silver", "delivery_orders").collect()}
+    invalid = [(r.order_id, r.reason) for r in lake.read("quarantine", "delivery_orders").collect()]
+    counts = {r.reason: r.orders for r in lake.read("quarantine", "order_reasons").collect()}
+    assert valid.isdisjoint({i for i, _ in invalid})
+    assert len(valid) + len(invalid) == tables["delivery_orders"].select("order_id").distinct().count()
+    assert counts == {reason: [r for _, r in invalid].count(reason) for _, reason in invalid}
+
+
+def test_an_empty_batch_keeps_the_saved_checkpoint(spark, scratch):
+    lake = Lake(spark, scratch)
+    assert pipeline.read_checkpoint(lake) == (dt.date(2020, 1, 1), 0)
+    orders = spark.createDataFrame([(7, dt.datetime(2024, 5, 1)), (9, dt.datetime(2024, 4, 1))], "order_id long, ordered_at timestamp_ntz")
+    assert pipeline.save_checkpoint(lake, orders)
+    assert not pipeline.save_checkpoint(lake, orders.limit(0))
+    assert pipeline.read_checkpoint(lake) == (dt.date(2024, 5, 1), 9)
+
+
+def test_missing_rows_fail_the_job(spark, data_dir):
+    with pytest.raises(ThresholdsNotMet, match="delivery_orders .* < 50000"):
+        jobs.require_minimum_rows(spark, f"{data_dir}/sf0.001")
+
+
+def test_conformed_orders_have_every_declared_column(spark):
+    df = spark.createDataFrame([("45d", 1, "note"), ("45.9", 2, None)], "delivery_minutes string, order_id long, note string")
+    out = cleaning.conform_schema(df)
+    assert out.columns == [c.name for c in landing.extract_schema("delivery_orders")]
+    got = {r.order_id: (r.delivery_minutes, r.discount, r.status, r.ordered_at) for r in out.collect()}
+    assert got == {1: (None, Decimal("0.00"), None, None), 2: (45, Decimal("0.00"), None, None)}

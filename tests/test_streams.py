@@ -5,8 +5,12 @@ import os
 
 from pyspark.sql import functions as F
 
+import pytest
+
 from larder.plans.compare import normalise
-from larder.streaming import bronze, orders as stream_orders
+from larder.sources.lake import Lake
+from larder.sources.tables import read_source
+from larder.streaming import bronze, facts as stream_facts, orders as stream_orders
 
 
 def _land(spark, folder, rows, schema):
@@ -113,3 +117,35 @@ def test_payment_dedup_emits_first_landing_once(spark, scratch):
     stream = bronze.landing_stream(spark, land, "payments", fmt="parquet", max_files=5)
     out = stream_orders.run_payment_dedup(spark, stream, f"{scratch}/p", f"{scratch}/ck")
     assert normalise(map(tuple, out.collect())) == first + normalise([(3, 12, "CASH", "APPROVED", "2024/01/05/030000")])
+
+
+def test_fact_stream_restarted_inside_a_batch_gives_the_same_rows(spark, data_dir, scratch, monkeypatch):
+    root, land = f"{data_dir}/sf0.001", f"{scratch}/landing"
+    orders = read_source(spark, root, "delivery_orders")
+    # Two files in landing order, so that the stream has two batches.
+    for part in (F.col("landing_run") < "2025/01/01/030000", F.col("landing_run") >= "2025/01/01/030000"):
+        orders.where(part).coalesce(1).write.mode("append").parquet(land)
+
+    def drain(name):
+        def as_of(table, run):
+            return read_source(spark, root, table).where(F.col("landing_run") <= run)
+
+        lake = Lake(spark, f"{scratch}/{name}")
+        stream = bronze.landing_stream(spark, land, "delivery_orders", fmt="parquet", max_files=1)
+        facts = stream_facts.run_fact_append(spark, stream, as_of, lake, f"{scratch}/{name}-checkpoint")
+        dims = [lake.read("gold", t) for t in stream_facts.DIMENSIONS]
+        return [normalise(map(tuple, df.collect())) for df in (facts, *dims)]
+
+    expected = drain("whole")
+    write = stream_facts._write_batch
+
+    def stop(df, path, batch_id):
+        if batch_id == 1:
+            raise RuntimeError("stopped after the dimensions were written")
+        write(df, path, batch_id)
+
+    monkeypatch.setattr(stream_facts, "_write_batch", stop)
+    with pytest.raises(Exception, match="stopped after"):
+        drain("stopped")
+    monkeypatch.setattr(stream_facts, "_write_batch", write)
+    assert drain("stopped") == expected
