@@ -17,9 +17,21 @@ from larder.sources.landing import READ_OPTIONS
 from larder.sources.tables import TABLE_NAMES, extract_schema
 
 
-def landing_stream(spark: SparkSession, path: str, table: str, fmt: str = "csv", max_files: int | None = None) -> DataFrame:
+# The file source skips files older than the newest by this much.  It also remembers
+# the names of all younger ones, so choose the longest delay that a landing may have.
+MAX_FILE_AGE = "3650d"
+
+
+def landing_stream(
+    spark: SparkSession,
+    path: str,
+    table: str,
+    fmt: str = "csv",
+    max_files: int | None = None,
+    max_file_age: str = MAX_FILE_AGE,
+) -> DataFrame:
     """Stream of a table's landed files under ``path`` with its declared schema."""
-    reader = spark.readStream.schema(extract_schema(table)).format(fmt)
+    reader = spark.readStream.schema(extract_schema(table)).format(fmt).option("maxFileAge", max_file_age)
     if fmt == "csv":
         reader = reader.options(**READ_OPTIONS)
     if max_files:

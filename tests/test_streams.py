@@ -69,6 +69,23 @@ def test_latest_status_survives_a_restart_and_ignores_older_versions(spark, scra
     }
 
 
+def test_a_late_file_with_an_old_time_is_still_read(spark, scratch):
+    d = dt.datetime(2024, 1, 1)
+    land = f"{scratch}/landing"
+
+    def landed():
+        stream = bronze.landing_stream(spark, land, "delivery_orders", fmt="parquet")
+        table = stream_orders.run_latest_order_status(spark, stream, f"{scratch}/status", f"{scratch}/ck")
+        return {r.order_id for r in table.collect()}
+
+    _land(spark, land, [_order(1, None, "DELIVERED", d, "2024/01/03/030000")], ORDER_SCHEMA)
+    assert landed() == {1}
+    _land(spark, land, [_order(2, None, "DELIVERED", d, "2024/01/02/030000")], ORDER_SCHEMA)
+    year_before = 1_600_000_000 - 365 * 86_400
+    os.utime(f"{land}/run-20240102030000.parquet", (year_before, year_before))
+    assert landed() == {1, 2}
+
+
 def test_hourly_kpis_drop_rows_later_than_the_watermark(spark, scratch):
     d = dt.datetime(2024, 1, 1)
     rows = [
