@@ -10,8 +10,9 @@ pass through untouched.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions import (
@@ -81,6 +82,21 @@ def conform_schema(df: DataFrame) -> DataFrame:
     return conform_orders(full)
 
 
+def conform_layouts(extracts: dict[str, DataFrame]) -> DataFrame:
+    """Order extracts of several layouts as one table; columns are matched by name."""
+    return reduce(DataFrame.unionByName, [conform_schema(df) for df in extracts.values()])
+
+
+def layout_differences(spark: SparkSession, extracts: dict[str, DataFrame]) -> DataFrame:
+    """Per extract layout, the declared columns it lacks and the undeclared ones it has."""
+    declared = extract_schema("delivery_orders").names
+    rows = [
+        (name, [c for c in declared if c not in df.columns], [c for c in df.columns if c not in declared])
+        for name, df in extracts.items()
+    ]
+    return spark.createDataFrame(rows, "layout string, missing array<string>, undeclared array<string>")
+
+
 def fill_delivery_minutes(df: DataFrame) -> DataFrame:
     """Fill a missing duration of a delivered order from its order and delivery times."""
     filled = F.coalesce(
@@ -201,3 +217,25 @@ def clean(df: DataFrame, table: str, columns: Iterable[str] = ()) -> DataFrame:
 def dedup_identical_rows(df: DataFrame) -> DataFrame:
     """Collapse rows equal in every business column, keeping the smallest landing run."""
     return distinct_rows(df, ignore=("landing_run",), keep="min")
+
+
+# Columns that tell who a customer is or where they live.
+PERSONAL = {
+    "customers": ("name", "email", "phone", "tax_id"),
+    "addresses": ("street", "number", "postcode", "unit"),
+}
+
+
+def departed_customers(customers: DataFrame) -> DataFrame:
+    """Ids of the customers that are inactive in their latest version."""
+    return latest(customers, "customers", ("is_active",)).where(~F.col("is_active")).select("customer_id")
+
+
+def erase_personal_data(df: DataFrame, table: str, customers: DataFrame) -> DataFrame:
+    """``df`` with the personal columns of the given customers emptied, in every landed row.
+
+    Rows, their number and all other columns stay as they are.
+    """
+    marked = df.join(customers.select("customer_id", F.lit(True).alias("_erase")), "customer_id", "left")
+    emptied = {c: F.when(F.col("_erase").isNull(), F.col(c)) for c in PERSONAL[table]}
+    return marked.select(*[emptied[c].alias(c) if c in emptied else F.col(c) for c in df.columns])

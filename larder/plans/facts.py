@@ -144,3 +144,33 @@ def filter_after_mark(orders: DataFrame, last_date, last_id: int) -> DataFrame:
     d = F.to_date("ordered_at")
     mark = F.lit(last_date).cast("date")
     return orders.where((d > mark) | ((d == mark) & (F.col("order_id") > F.lit(last_id))))
+
+
+# What a fact says about its order, beside its keys.
+COMPARED = (
+    "date_key", "status", "items_amount", "delivery_fee", "discount", "total_amount", "delivery_minutes", "rating",
+)
+
+
+def reconcile(held: DataFrame, reloaded: DataFrame) -> DataFrame:
+    """Orders that a loaded fact misses, holds with old values, or holds though a reload has them no more.
+
+    Both sides carry ``order_id`` and the ``COMPARED`` columns.  ``total_change`` is
+    what a reload would add to the sum of order totals.
+    """
+    old = held.select("order_id", F.struct(*COMPARED).alias("old"))
+    new = reloaded.select("order_id", F.struct(*COMPARED).alias("new"))
+    differs = [F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in sorted(COMPARED)]
+    none = F.array().cast("array<string>")
+    in_both = F.col("old").isNotNull() & F.col("new").isNotNull()
+    amounts = [F.coalesce(F.col(f"{side}.total_amount"), F.lit(0)).cast("decimal(20,2)") for side in ("new", "old")]
+    return (
+        old.join(new, "order_id", "full")
+        .select(
+            "order_id",
+            F.when(F.col("old").isNull(), "missing").when(F.col("new").isNull(), "gone").otherwise("stale").alias("kind"),
+            F.when(in_both, F.array_compact(F.array(*differs))).otherwise(none).alias("changed_columns"),
+            (amounts[0] - amounts[1]).cast("decimal(20,2)").alias("total_change"),
+        )
+        .where((F.col("kind") != "stale") | (F.size("changed_columns") > 0))
+    )

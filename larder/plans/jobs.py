@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.plans import cleaning, dimensions, facts, metrics, star
+from larder.plans import cleaning, dimensions, facts, metrics, operations, star
 from larder.sources.tables import SPECS, read_source
 
 # Load date of the star built by the full load.
@@ -541,3 +541,44 @@ def coupon_validity_check(spark: SparkSession, root: str) -> DataFrame:
 
     w = Warehouse.at(spark, root)
     return quality.coupon_validity_violations(w.clean("delivery_orders", "coupon_id", "ordered_at"), w.raw("coupons"))
+
+
+def restaurant_settlement(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse.at(spark, root)
+    orders = w.clean("delivery_orders", "restaurant_id", "status", "ordered_at", "items_amount")
+    return operations.restaurant_settlement(orders, w.raw("restaurants"))
+
+
+def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse.at(spark, root)
+    return operations.payment_reconciliation(
+        w.clean("delivery_orders", "status", "total_amount"), w.clean("payments", "order_id", "payment_status", "amount")
+    )
+
+
+def restaurant_peak_load(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse.at(spark, root)
+    return operations.restaurant_peak_load(w.clean("delivery_orders", "restaurant_id", "ordered_at", "picked_up_at"))
+
+
+def courier_zone_history(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse.at(spark, root)
+    return operations.courier_zone_history(
+        w.raw("couriers"), w.raw("zones"), w.clean("delivery_orders", "courier_id", "status", "delivered_at")
+    )
+
+
+def items_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse.at(spark, root)
+    return operations.items_bought_together(
+        w.clean("delivery_orders", "status"), w.clean("order_lines", "order_id", "item_id", "quantity")
+    )
+
+
+def erase_departed_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Write both tables without the personal data of departed customers; returns the customers."""
+    from larder.plans import pipeline
+
+    lake = _lake(spark, "erasure")
+    pipeline.erasure_load(lake, read_source(spark, root, "customers"), read_source(spark, root, "addresses"))
+    return lake.read("bronze", "customers")

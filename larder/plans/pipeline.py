@@ -151,6 +151,34 @@ def landing_incremental_extract(
     )
 
 
+def landing_changed_extract(spark: SparkSession, sources: dict[str, DataFrame], lake: Lake, run_id: str) -> DataFrame:
+    """Land rows added or edited since the saved update marks; reports times and edited rows.
+
+    A landed row counts as edited if an earlier run landed its key too.  Master
+    tables are landed whole, without marks.
+    """
+    report = landing_incremental_extract(spark, sources, lake, run_id, BY_UPDATE)
+
+    def edited(t: str) -> tuple[str, int | None]:
+        key, runs = SPECS[t].key, landing_area.table_runs(spark, lake.landing, t)
+        landed = landing_area.read_runs(spark, lake.landing, t, [r for r in runs if r == run_id])
+        earlier = landing_area.read_runs(spark, lake.landing, t, [r for r in runs if r < run_id])
+        if landed is None or earlier is None:
+            return (t, 0)
+        return (t, landed.select(key).join(earlier.select(key), key, "left_semi").count())
+
+    counts = for_each_table(edited, [t for t in TABLE_NAMES if SPECS[t].mark_column])
+    fields = [("table_name", T.StringType()), ("edited_rows", T.LongType())]
+
+    def as_time(mark: str) -> Column:
+        epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+        return F.timestamp_add("MICROSECOND", F.col(mark), epoch).alias(mark)
+
+    return report.join(_report(spark, counts, fields), "table_name", "left").select(
+        "table_name", as_time("previous_mark"), "rows", "edited_rows", as_time("new_mark")
+    )
+
+
 # --- bronze and silver -------------------------------------------------------------
 
 
@@ -207,6 +235,24 @@ def quarantine_load(lake: Lake, orders: DataFrame, customers: DataFrame, restaur
     lake.write(invalid.groupBy("reason").agg(F.count(F.lit(1)).alias("orders")), "quarantine", "order_reasons")
 
 
+def layouts_load(spark: SparkSession, lake: Lake, extracts: dict[str, DataFrame]) -> None:
+    """Write order extracts of several layouts as one bronze table, after a report of their differences."""
+    lake.write(cleaning.layout_differences(spark, extracts), "bronze", "order_layouts")
+    lake.write(cleaning.conform_layouts(extracts), "bronze", "delivery_orders")
+
+
+def erasure_load(lake: Lake, customers: DataFrame, addresses: DataFrame) -> None:
+    """Write both landed tables without the personal data of departed customers.
+
+    Each table becomes a new bronze snapshot, complete or not at all, so a run
+    that was stopped can simply be repeated.  Snapshots and landing files from
+    before the erasure still hold the data and must be dropped by whoever keeps them.
+    """
+    departed = cleaning.departed_customers(customers)
+    for t, rows in (("customers", customers), ("addresses", addresses)):
+        lake.write(cleaning.erase_personal_data(rows, t, departed), "bronze", t)
+
+
 # --- gold ----------------------------------------------------------------------------
 
 
@@ -291,14 +337,20 @@ def _fact_batch(lake: Lake, like: DataFrame, run: str | None = None) -> DataFram
 # --- serving, publishing and audit ---------------------------------------------------
 
 
-def serving_export(spark: SparkSession, lake: Lake, target, batch_size: int = 1000) -> DataFrame:
-    """Replace the six star tables in the serving schema; history dimensions current only."""
+def serving_export(
+    spark: SparkSession, lake: Lake, target, batch_size: int = 1000, closed_versions: bool = False
+) -> DataFrame:
+    """Replace the six star tables in the serving schema.
+
+    History dimensions are exported with their current versions only, unless
+    ``closed_versions`` asks for all: facts keep the version they were loaded with.
+    """
     target.ensure_schema()
     star = read_star(lake)
 
     def export(t: str) -> tuple:
         df = star[t]
-        if t in HISTORY_DIMENSIONS:
+        if t in HISTORY_DIMENSIONS and not closed_versions:
             df = df.where(F.col("is_current"))
         return (t, target.replace(t, df, batch_size))
 
@@ -306,6 +358,28 @@ def serving_export(spark: SparkSession, lake: Lake, target, batch_size: int = 10
     return _report(spark, report, [("table_name", T.StringType()), ("rows", T.LongType())])
 
 
+def served_facts(target) -> DataFrame:
+    """Every exported fact with the customer and restaurant attributes it was loaded with."""
+    customers = target.read("dim_customer").select(
+        "customer_key",
+        F.col("city").alias("customer_city"),
+        F.col("state").alias("customer_state"),
+        F.col("district").alias("customer_district"),
+        F.col("is_current").alias("customer_current"),
+    )
+    restaurants = target.read("dim_restaurant").select(
+        "restaurant_key",
+        "category",
+        "zone",
+        F.col("city").alias("restaurant_city"),
+        "commission_rate",
+        F.col("is_current").alias("restaurant_current"),
+    )
+    facts_served = target.read(FACT).select("order_id", "status", "total_amount", "customer_key", "restaurant_key")
+    described = facts_served.join(customers, "customer_key", "left").join(restaurants, "restaurant_key", "left")
+    return described.drop("customer_key", "restaurant_key")
+
+
 def publish_tables(
     spark: SparkSession, tables: dict[str, DataFrame], target_root: str, fmt: str = "parquet", verify: bool = True
 ) -> DataFrame:

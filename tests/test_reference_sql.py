@@ -3,7 +3,7 @@
 import pytest
 
 from larder.plans import jobs
-from larder.plans.compare import diff
+from tests.compare import diff
 from larder.plans.reference_sql import available, reference_sql
 
 NAMES = [n for n in available() if hasattr(jobs, n) and n != "fact_checkpoint"]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from larder.operators.checks import ThresholdsNotMet
 from larder.plans import cleaning, jobs, pipeline
-from larder.plans.compare import normalise
+from tests.compare import normalise
 from larder.sources import landing
 from larder.sources.lake import Lake
 from larder.sources.serving import FolderTarget

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 import pytest
 
-from larder.plans.compare import normalise
+from tests.compare import normalise
 from larder.sources.lake import Lake
 from larder.sources.tables import read_source
 from larder.streaming import bronze, facts as stream_facts, orders as stream_orders
