@@ -22,7 +22,11 @@ from larder.session import work_folder
 
 COLLECTIONS = 16
 PER_COLLECTION = 2
-_SEEDS = np.random.default_rng(75).integers(1, 1 << 63, (COLLECTIONS * PER_COLLECTION, 1), np.uint64)
+_RANDOM = np.random.default_rng(75)
+_SEEDS = _RANDOM.integers(1, 1 << 63, (COLLECTIONS * PER_COLLECTION, 1), np.uint64)
+# Wider keys of four collections each, every collection in eight of them.  They
+# split a large family of alike documents into small cells of its closest members.
+WIDE_KEYS = [key.tolist() for _ in range(8) for key in _RANDOM.permutation(COLLECTIONS).reshape(-1, 4)]
 
 
 def _signature(shingles: np.ndarray) -> np.ndarray:
@@ -85,7 +89,7 @@ def near_copies(documents: DataFrame, doc: str = "doc_id", text: str = "text", p
     Rows without an id are compared with nothing and kept.
 
     Documents with equal sets are joined first and go on as one.  The documents
-    that share a collection are offered to each other through three of them; a
+    that share a collection, or a wider key, are offered to each other through three of them; a
     document is first tested against the one it shares most with, and after that
     only across the groups that have formed, so a large group of copies costs
     about one test a document.
@@ -108,7 +112,8 @@ def near_copies(documents: DataFrame, doc: str = "doc_id", text: str = "text", p
     # Who shares a collection with whom: every cell offers its members up to
     # three of them.  All cells rank documents alike, so that the same few are
     # offered again and again.
-    cells = classes.select("first", F.posexplode("signature").alias("c", "h"))
+    wide = F.array(*[F.xxhash64(*[F.col("signature")[at] for at in key]) for key in WIDE_KEYS])
+    cells = classes.select("first", F.posexplode(F.concat("signature", wide)).alias("c", "h"))
     rank = F.xxhash64("first")
     hubs = stored(
         cells.groupBy("c", "h")
@@ -122,13 +127,17 @@ def near_copies(documents: DataFrame, doc: str = "doc_id", text: str = "text", p
         .select("c", "h", F.array_distinct(F.array("least", "low", "high")).alias("hubs")),
         "hubs",
     )
-    # Two shared collections are one shared table key.
+    # Two shared collections are one shared table key; a wide key holds more than that.
     offers = stored(
         cells.join(hubs, ["c", "h"])
-        .select(F.col("first").alias("doc"), F.explode("hubs").alias("hub"))
+        .select(
+            F.col("first").alias("doc"),
+            F.explode("hubs").alias("hub"),
+            F.when(F.col("c") < COLLECTIONS, 1).otherwise(2).alias("shared"),
+        )
         .where("doc != hub")
         .groupBy("doc", "hub")
-        .agg(F.count("*").alias("times"))
+        .agg(F.sum("shared").alias("times"))
         .where("times > 1"),
         "offers",
     )
