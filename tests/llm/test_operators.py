@@ -219,6 +219,33 @@ def test_near_copies(documents, rows, nothing):
     assert drop_near_copies(nothing).count() == 0
 
 
+def test_near_copies_within_a_family_of_alike_documents(spark):
+    """Edits of one text: linked pairs are just alike enough (0.756), all others nearly so.
+
+    This is the hardest case for hashed keys; at least 95 % of the links must lie within one group.
+    """
+    rng = random.Random(3)
+    base = [f"word{k}" for k in range(40)]
+    texts = []
+    for number in range(400):
+        words = list(base)
+        at = rng.randrange(36)
+        for k in {at, at + rng.randrange(4)}:
+            words[k] = f"edit{number}"
+        texts.append(" ".join(words))
+    sets = [{tuple(t.split()[k : k + 5]) for k in range(36)} for t in texts]
+    linked = {
+        (a, b)
+        for b in range(len(sets))
+        for a in range(b)
+        if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])
+    }
+    family = spark.createDataFrame(enumerate(texts), "doc_id long, text string")
+    group = {r.doc: r.component for r in near_copies(family).collect()}
+    apart = [pair for pair in linked if group[pair[0]] != group[pair[1]]]
+    assert linked and len(apart) <= 0.05 * len(linked)
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.range(40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     got = connected_components(chain.union(spark.createDataFrame([(100, 99), (7, 7)], "a long, b long"))).collect()
