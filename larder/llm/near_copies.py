@@ -3,13 +3,17 @@
 Instead of one independent group of minhashes per table, a few small
 collections are computed and every pair of collections forms a table key, so 32
 minhashes serve 120 tables.  Two documents share a key if they agree in two
-collections, so the 120 keys need not be written out: agreements are counted.  At a similarity of 0.75, 4 pairs in 100,000 do not; near copies
-usually have several links, so fewer are separated.
+collections, so the 120 keys need not be written out: agreements are counted.
+
+That finds most groups with about one test a document.  What it leaves apart is then
+compared in full: all pairs that agree in any collection and are in different groups.  At a
+similarity of 0.75, 2 pairs in a million agree in none.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +31,8 @@ _SEEDS = _RANDOM.integers(1, 1 << 63, (COLLECTIONS * PER_COLLECTION, 1), np.uint
 # Wider keys of four collections each, every collection in eight of them.  They
 # split a large family of alike documents into small cells of its closest members.
 WIDE_KEYS = [key.tolist() for _ in range(8) for key in _RANDOM.permutation(COLLECTIONS).reshape(-1, 4)]
+# Members of a cell that one task compares with as many others.
+BLOCK = 500
 
 
 def _signature(shingles: np.ndarray) -> np.ndarray:
@@ -38,17 +44,28 @@ def _signature(shingles: np.ndarray) -> np.ndarray:
     return mix(least[:, 0] * np.uint64(3) + mix(least[:, 1])).view(np.int64)
 
 
+def _parities(shingles: np.ndarray) -> bytes:
+    """Whether each bucket of hashes holds an odd number of shingles, as bits; two to four buckets a shingle.
+
+    Two sets differ in at least as many shingles as their bits do.
+    """
+    buckets = max(64, 1 << (2 * len(shingles) - 1).bit_length())
+    counts = np.bincount((shingles & np.uint64(buckets - 1)).view(np.int64), minlength=buckets)
+    return np.packbits((counts & 1).astype(bool), bitorder="little").tobytes()
+
+
 def _sketches(documents: DataFrame) -> DataFrame:
-    """``doc``, ``n_shingles``, two hashes of the whole set, and the hash of each collection."""
+    """``doc``, ``n_shingles``, two hashes of the whole set, the hash of each collection, and the parities."""
 
     def sketched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, one, two, signatures = [], [], [], []
+            n, one, two, signatures, parities = [], [], [], [], []
             for shingles in shingle_sets(batch.column("text")):
                 n.append(len(shingles))
                 one.append(int(np.bitwise_xor.reduce(shingles).view(np.int64)))
                 two.append(int(mix(shingles).sum(dtype=np.uint64).view(np.int64)))
                 signatures.append(_signature(shingles) if len(shingles) else None)
+                parities.append(_parities(shingles) if len(shingles) else None)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc"),
@@ -56,11 +73,14 @@ def _sketches(documents: DataFrame) -> DataFrame:
                     pa.array(one, pa.int64()),
                     pa.array(two, pa.int64()),
                     pa.array(signatures, pa.list_(pa.int64())),
+                    pa.array(parities, pa.binary()),
                 ],
-                ["doc", "n_shingles", "one", "two", "signature"],
+                ["doc", "n_shingles", "one", "two", "signature", "parities"],
             )
 
-    return documents.mapInArrow(sketched, "doc long, n_shingles long, one long, two long, signature array<long>")
+    return documents.mapInArrow(
+        sketched, "doc long, n_shingles long, one long, two long, signature array<long>, parities binary"
+    )
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -79,6 +99,89 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return with_both.select("a", "b", "text_a", "text_b").mapInArrow(similar, "a long, b long")
 
 
+def _possible(cell: dict[str, np.ndarray], percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of a cell's members in different groups, without those whose parities rule a link out."""
+    order = np.argsort(cell["n_shingles"], kind="stable")
+    first, n, group, block = (cell[name][order] for name in ("first", "n_shingles", "group", "block"))
+    parities = [cell["parities"][at] for at in order]
+    sizes = np.array([len(bits) for bits in parities])
+    # No link between sets of which one is too large for the other.
+    upto = np.searchsorted(n, n * 100 // percent, "right")
+    within = cell["low"][0] == cell["high"][0]
+    for size in np.unique(sizes).tolist():
+        begin, end = np.searchsorted(sizes, size), np.searchsorted(sizes, size, "right")
+        folded = np.empty((upto[end - 1] - begin, size // 8), np.uint64)
+        for at in range(len(folded)):
+            bits = np.frombuffer(parities[begin + at], np.uint64)
+            folded[at] = np.bitwise_xor.reduce(bits.reshape(-1, size // 8), axis=0)
+        for at in range(begin, end):
+            others = np.arange(at + 1, upto[at])
+            others = others[(group[others] != group[at]) & (within | (block[others] != block[at]))]
+            if len(others):
+                differ = np.bitwise_count(folded[others - begin] ^ folded[at - begin]).sum(axis=1, dtype=np.int64)
+                others = others[(100 + percent) * differ <= (100 - percent) * (n[others] + n[at])]
+                yield np.minimum(first[others], first[at]), np.maximum(first[others], first[at])
+
+
+def _still_apart(classes: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) in different groups that agree in a collection and may be linked.
+
+    Cells whose members are all in one group are left out.  The members of a large
+    cell are dealt to blocks, and every two blocks are compared in a task of their own.
+    """
+    members = (
+        classes.join(groups, F.col("first") == F.col("node"), "left")
+        .select("first", F.coalesce("component", "first").alias("group"), F.posexplode("signature").alias("c", "h"))
+    )
+    mixed = (
+        members.groupBy("c", "h")
+        .agg(F.count("*").alias("n"), F.min("group").alias("least"), F.max("group").alias("last"))
+        .where("least != last")
+        .select("c", "h", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    )
+    places = (
+        members.join(mixed, ["c", "h"])
+        .groupBy("first", "group")
+        .agg(F.collect_list(F.struct("c", "h", "blocks")).alias("places"))
+    )
+    dealt = (
+        classes.select("first", "n_shingles", "parities")
+        .join(places, "first")
+        .select("first", "n_shingles", "parities", "group", F.inline("places"))
+        .withColumn("block", F.pmod(F.xxhash64("first", "c"), "blocks").cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("low", F.least("block", "other"))
+        .withColumn("high", F.greatest("block", "other"))
+    )
+    cell = ["c", "h", "low", "high"]
+
+    def compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = []
+        for batch in chain(batches, [None]):
+            parts = rest + ([] if batch is None else [pa.Table.from_batches([batch])])
+            if not parts:
+                continue
+            table = pa.concat_tables(parts)
+            data = {name: table[name].to_numpy() for name in table.column_names}
+            changes = np.any([data[name][1:] != data[name][:-1] for name in cell], axis=0)
+            edges = [0, *(np.flatnonzero(changes) + 1).tolist(), len(table)]
+            if batch is not None:
+                # The last cell may go on in the next batch.
+                edges.pop()
+                rest = [table.slice(edges[-1])]
+            pairs = [
+                pair
+                for begin, end in zip(edges, edges[1:])
+                if end - begin > 1
+                for pair in _possible({name: column[begin:end] for name, column in data.items()}, percent)
+            ]
+            if pairs:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(side)) for side in zip(*pairs)], ["a", "b"])
+
+    together = dealt.select(*cell, "first", "n_shingles", "parities", "group", "block").repartition(*cell)
+    return together.sortWithinPartitions(*cell).mapInArrow(compared, "a long, b long").distinct()
+
+
 def near_copies(documents: DataFrame, doc: str = "doc_id", text: str = "text", percent: int = 75) -> DataFrame:
     """``doc``, ``n_shingles``, ``component`` and ``kept`` for every row of ``documents``.
 
@@ -92,7 +195,8 @@ def near_copies(documents: DataFrame, doc: str = "doc_id", text: str = "text", p
     that share a collection, or a wider key, are offered to each other through three of them; a
     document is first tested against the one it shares most with, and after that
     only across the groups that have formed, so a large group of copies costs
-    about one test a document.
+    about one test a document.  At last, all pairs that share a collection and are
+    still in different groups are compared.
     """
     spark, folder = documents.sparkSession, work_folder(documents.sparkSession, "copies")
 
@@ -105,7 +209,10 @@ def near_copies(documents: DataFrame, doc: str = "doc_id", text: str = "text", p
     usable = sketches.where(F.col("doc").isNotNull() & (F.col("n_shingles") > 0))
     same_set = ["n_shingles", "one", "two"]
     classes = stored(
-        usable.groupBy(*same_set).agg(F.min("doc").alias("first"), F.first("signature").alias("signature")), "classes"
+        usable.groupBy(*same_set).agg(
+            F.min("doc").alias("first"), F.first("signature").alias("signature"), F.first("parities").alias("parities")
+        ),
+        "classes",
     )
     copies = usable.join(classes, same_set).select("doc", "first").where("doc != first")
 
@@ -142,8 +249,12 @@ def near_copies(documents: DataFrame, doc: str = "doc_id", text: str = "text", p
         "offers",
     )
     suspects = offers.select("doc").union(offers.select("hub")).distinct()
-    # Planned alike at every size: the ids grow with the input and are never broadcast here.
-    texts = stored(rows.join(suspects.hint("merge"), "doc", "left_semi").dropDuplicates(["doc"]), "texts")
+
+    def texts_of(docs: DataFrame, name: str) -> DataFrame:
+        # Planned alike at every size: the ids grow with the input and are never broadcast here.
+        return stored(rows.join(docs.hint("merge"), "doc", "left_semi").dropDuplicates(["doc"]), name)
+
+    texts = texts_of(suspects, "texts")
 
     favourite = offers.groupBy("doc").agg(F.max_by("hub", F.struct("times", -F.col("hub"))).alias("hub"))
     first_pairs = stored(favourite.select(F.col("hub").alias("a"), F.col("doc").alias("b")), "first")
@@ -168,7 +279,12 @@ def near_copies(documents: DataFrame, doc: str = "doc_id", text: str = "text", p
     more_links = _confirmed(more, texts, percent)
 
     links = first_links.unionByName(more_links).unionByName(copies.toDF("a", "b"))
-    components = connected_components(links)
+    groups = stored(connected_components(links), "groups")
+
+    apart = stored(_still_apart(classes, groups, percent), "apart")
+    last_texts = texts_of(apart.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), "last-texts")
+    last_links = _confirmed(apart, last_texts, percent)
+    components = connected_components(groups.toDF("a", "b").unionByName(last_links))
     return (
         sketches.select("doc", "n_shingles")
         .join(components, F.col("doc") == F.col("node"), "left")

@@ -222,7 +222,7 @@ def test_near_copies(documents, rows, nothing):
 def test_near_copies_within_a_family_of_alike_documents(spark):
     """Edits of one text: linked pairs are just alike enough (0.756), all others nearly so.
 
-    This is the hardest case for hashed keys; at least 95 % of the links must lie within one group.
+    This is the hardest case for hashed keys; still no link may lie between two groups.
     """
     rng = random.Random(3)
     base = [f"word{k}" for k in range(40)]
@@ -243,7 +243,7 @@ def test_near_copies_within_a_family_of_alike_documents(spark):
     family = spark.createDataFrame(enumerate(texts), "doc_id long, text string")
     group = {r.doc: r.component for r in near_copies(family).collect()}
     apart = [pair for pair in linked if group[pair[0]] != group[pair[1]]]
-    assert linked and len(apart) <= 0.05 * len(linked)
+    assert linked and not apart
 
 
 def test_components_of_a_long_chain(spark):
