@@ -1,7 +1,7 @@
 """Ready-to-run jobs of the text operators over a folder of tables.
 
 Each job takes a SparkSession and the folder holding ``documents.parquet``,
-``pages.parquet``, ``embeddings.parquet`` and ``conversations.parquet``, applies
+``pages.parquet``, ``embeddings.parquet``, ``conversations.parquet`` and ``benchmark.parquet``, applies
 one operator to every row of its table and returns a DataFrame.  Where texts
 would be long, results carry counts and digests of them.
 """
@@ -13,7 +13,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import bpe, chats, near_copies, packing, quality, repeats, secrets, top_k, url_rules
+from larder.llm import (
+    best_fit,
+    bpe,
+    chats,
+    near_copies,
+    packing,
+    quality,
+    ranked_search,
+    repeats,
+    secrets,
+    top_k,
+    url_rules,
+)
 from larder.llm.expressions import sha256_hex
 from larder.llm.line_runs import LineRuns
 from larder.session import work_folder
@@ -133,3 +145,16 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     return repeats.remove_repeats(_table(spark, folder, "documents")).select(
         F.col("doc").alias("doc_id"), "n_words", "n_removed", sha256_hex(F.col("kept_text")).alias("kept_sha256")
     )
+
+
+def whole_document_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document lies in few sequences of up to 2048 tokens, uncut if it fits one."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return best_fit.pack_best_fit(documents, tokenizer_file("byte_bpe_50k.json")).select(
+        "row.doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+    )
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share the most telling words with each benchmark item."""
+    return ranked_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

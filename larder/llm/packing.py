@@ -9,7 +9,9 @@ the last sequence can be short, and no document moves between machines.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,29 +27,56 @@ from larder.session import work_folder
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def byte_level_encoding(path: str) -> tiktoken.Encoding:
-    """The byte-level tokenizer of a JSON file; ids follow the priority of merges there."""
-    with open(path, encoding="utf-8") as file:
-        spec = json.load(file)
-    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-    value = {c: b for b, c in enumerate(byte_alphabet())}
-    ranks = {bytes(value[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in special}
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+# White space as that pattern sees it.  It backtracks over every character of a run,
+# which fails from about a million on, so longer runs than this are cut out first.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
+
+
+class ByteLevelTokenizer:
+    """The byte-level tokenizer of a JSON file, for texts with white space of any length."""
+
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
+        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        value = {c: b for b, c in enumerate(byte_alphabet())}
+        # Ids follow the priority of merges.
+        vocabulary = spec["model"]["vocab"].items()
+        self.ranks = {bytes(value[c] for c in t): i for t, i in vocabulary if t not in self.special}
+        self.encoding = tiktoken.Encoding(
+            "byte-level", pat_str=SPLIT, mergeable_ranks=self.ranks, special_tokens=self.special
+        )
+        self.width = np.uint16 if self.encoding.n_vocab <= 1 << 16 else np.uint32
+
+    @cached_property
+    def unsplit(self) -> tiktoken.Encoding:
+        """Merges a text as one piece."""
+        return tiktoken.Encoding("unsplit", pat_str=r"[\s\S]+", mergeable_ranks=self.ranks, special_tokens={})
+
+    def ids(self, text: str, end_id: int) -> np.ndarray:
+        """The ids of ``text``, then ``end_id``, in 16 bits each where they fit, else in 32."""
+        parts, at = [], 0
+        for run in LONG_SPACE.finditer(text) if len(text) >= 100_000 else ():
+            end = run.end()
+            # The last blank of a run belongs to the word after it.
+            if end < len(text) and not text.startswith(tuple(self.special), end):
+                end -= 1
+            parts.append(self.encoding.encode_to_numpy(text[at : run.start()], allowed_special="all"))
+            parts.append(np.array(self.unsplit.encode_ordinary(text[run.start() : end])))
+            at = end
+        parts.append(self.encoding.encode_to_numpy(text[at:], allowed_special="all"))
+        return np.concatenate([*parts, [end_id]]).astype(self.width)
 
 
 def _encode(rows: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """``row``, ``part``, ``before`` (tokens ahead in the part), ``n`` and ``ids`` (16 or 32 bits each)."""
 
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_level_encoding(tokenizer)
-        width = np.uint16 if encoding.n_vocab <= 1 << 16 else np.uint32
+        encoder = ByteLevelTokenizer(tokenizer)
         part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
-            ids = [
-                np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end_id).astype(width).tobytes()
-                for text in batch.column("body").to_pylist()
-            ]
-            n = np.array([len(i) // width().itemsize for i in ids], np.int64)
+            ids = [encoder.ids(text or "", end_id) for text in batch.column("body").to_pylist()]
+            n = np.array([len(i) for i in ids], np.int64)
             starts = before + np.cumsum(n) - n
             before += int(n.sum())
             yield pa.RecordBatch.from_arrays(
@@ -56,7 +85,7 @@ def _encode(rows: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
                     pa.array(np.full(len(n), part, np.int32)),
                     pa.array(starts),
                     pa.array(n),
-                    pa.array(ids, pa.binary()),
+                    pa.array([i.tobytes() for i in ids], pa.binary()),
                 ],
                 ["row", "part", "before", "n", "ids"],
             )
@@ -85,7 +114,7 @@ def pack(
     _encode(rows, tokenizer, end_id).write.option("compression", "zstd").parquet(store)
     tokens = spark.read.parquet(store)
 
-    # One row per partition of the first pass.
+    # One row of two numbers per partition of the first pass, so small at any size.
     totals = tokens.groupBy("part").agg(F.sum("n").alias("total"))
     upto = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("part", F.coalesce(F.sum("total").over(upto), F.lit(0)).alias("base"))
@@ -122,7 +151,7 @@ def pack(
 
     kind = tokens.schema["row"].dataType.simpleString()
     return (
-        tokens.join(offsets, "part")
+        tokens.join(F.broadcast(offsets), "part")
         .select("row", (F.col("base") + F.col("before")).alias("first"), "n", "ids")
         .mapInArrow(
             cut,

@@ -183,6 +183,14 @@ def test_packing_loses_no_token(documents, rows, nothing):
     assert packing.pack(nothing, path).count() == 0
 
 
+def test_white_space_of_any_length_is_encoded():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library, tokenizer = Tokenizer.from_file(path), packing.ByteLevelTokenizer(path)
+    mixed = "".join(random.Random(4).choices(" \n\t\r\x85\u3000", k=1_100_000))
+    for text in (" " * 1_100_000 + "end", "start" + "\n" * 1_100_000, f"a {mixed}b", f"a{mixed}<|endoftext|>{mixed}\x1c"):
+        assert tokenizer.ids(text, 1).tolist() == [*library.encode(text, add_special_tokens=False).ids, 1]
+
+
 @pytest.mark.parametrize("group", [50_000, 2])
 def test_repeated_passages(documents, rows, group):
     words = {doc: WORD.findall(text or "") for doc, text, *_ in rows}
