@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 import pytest
 
 from tests.compare import normalise
-from larder.sources.lake import Lake
-from larder.sources.tables import read_source
+from larder.sources.tables import TABLE_NAMES, read_source
 from larder.streaming import bronze, facts as stream_facts, orders as stream_orders
+from larder.streaming.runs import landed_runs
 
 
 def _land(spark, folder, rows, schema):
@@ -136,33 +136,46 @@ def test_payment_dedup_emits_first_landing_once(spark, scratch):
     assert normalise(map(tuple, out.collect())) == first + normalise([(3, 12, "CASH", "APPROVED", "2024/01/05/030000")])
 
 
-def test_fact_stream_restarted_inside_a_batch_gives_the_same_rows(spark, data_dir, scratch, monkeypatch):
-    root, land = f"{data_dir}/sf0.001", f"{scratch}/landing"
-    orders = read_source(spark, root, "delivery_orders")
-    # Two files in landing order, so that the stream has two batches.
-    for part in (F.col("landing_run") < "2025/01/01/030000", F.col("landing_run") >= "2025/01/01/030000"):
-        orders.where(part).coalesce(1).write.mode("append").parquet(land)
-
-    def drain(name):
-        def as_of(table, run):
-            return read_source(spark, root, table).where(F.col("landing_run") <= run)
-
-        lake = Lake(spark, f"{scratch}/{name}")
-        stream = bronze.landing_stream(spark, land, "delivery_orders", fmt="parquet", max_files=1)
-        facts = stream_facts.run_fact_append(spark, stream, as_of, lake, f"{scratch}/{name}-checkpoint")
-        dims = [lake.read("gold", t) for t in stream_facts.DIMENSIONS]
-        return [normalise(map(tuple, df.collect())) for df in (facts, *dims)]
-
-    expected = drain("whole")
-    write = stream_facts._write_batch
-
-    def stop(df, path, batch_id):
-        if batch_id == 1:
-            raise RuntimeError("stopped after the dimensions were written")
-        write(df, path, batch_id)
-
-    monkeypatch.setattr(stream_facts, "_write_batch", stop)
-    with pytest.raises(Exception, match="stopped after"):
-        drain("stopped")
-    monkeypatch.setattr(stream_facts, "_write_batch", write)
-    assert drain("stopped") == expected
+def _star_rows(star):
+    dims = [star.dimension("dim_customer"), star.dimension("dim_restaurant"), *map(star.versions, ("dim_courier", "dim_payment"))]
+    return [normalise(map(tuple, df.collect())) for df in (star.facts(), *dims)]
+
+
+def test_star_is_the_same_for_any_number_of_runs_per_batch_and_after_a_stop(spark, data_dir, scratch, monkeypatch):
+    root = f"{data_dir}/sf0.001"
+    tables = {t: read_source(spark, root, t) for t in TABLE_NAMES}
+    runs = landed_runs([tables["delivery_orders"]])
+    # A few weeks of runs suffice; what landed before them comes with the first.
+    start, end = runs[-60], runs[-48]
+    early = F.when(F.col("landing_run") < start, start).otherwise(F.col("landing_run")).alias("landing_run")
+    tables = {
+        t: df.where(F.col("landing_run") <= end).select(*[early if c == "landing_run" else c for c in df.columns])
+        for t, df in tables.items()
+    }
+
+    def star(name, **options):
+        return stream_facts.OrderStar(spark, tables.__getitem__, f"{scratch}/{name}", **options)
+
+    for options in ({}, {"so_far": True, "details": False}):
+        kind = f"{len(options)}"
+        whole = star(f"whole{kind}", **options)
+        whole.drain(f"{scratch}/whole{kind}-checkpoint", 1000)
+        expected = _star_rows(whole)
+        assert sum(expected[0].values()) > 0
+
+        # Five runs a batch, stopped once after the dimensions of the second batch were written.
+        write, calls = stream_facts.write_batch, []
+
+        def stop(df, path, batch_id):
+            if batch_id == 1 and path.endswith(stream_facts.FACT) and not calls:
+                calls.append(path)
+                raise RuntimeError("stopped before the facts were written")
+            write(df, path, batch_id)
+
+        monkeypatch.setattr(stream_facts, "write_batch", stop)
+        parts = star(f"parts{kind}", **options)
+        with pytest.raises(Exception, match="stopped before"):
+            parts.drain(f"{scratch}/parts{kind}-checkpoint", 5)
+        parts.drain(f"{scratch}/parts{kind}-checkpoint", 4)
+        monkeypatch.setattr(stream_facts, "write_batch", write)
+        assert _star_rows(parts) == expected
