@@ -9,12 +9,17 @@ repeats a file; files landed after a restart are picked up by the next run.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from larder.operators.checks import union_all
+from larder.plans.pipeline import for_each_table
 from larder.sources.landing import READ_OPTIONS
 from larder.sources.tables import TABLE_NAMES, extract_schema
+from larder.streaming.runs import follow_runs, landed_runs, read_batches, write_batch
 
 
 # The file source skips files older than the newest by this much.  It also remembers
@@ -89,3 +94,28 @@ def bronze_from_landing_streams(
     report = [(t, spark.read.parquet(f"{lake_root}/bronze_stream/{t}").count()) for t in tables]
     schema = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("rows", T.LongType())])
     return spark.createDataFrame(report, schema)
+
+
+def bronze_from_runs(
+    spark: SparkSession, read: Callable[[str], DataFrame], folder: str, checkpoint: str, runs_per_batch: int = 1000
+) -> DataFrame:
+    """Bring new landing runs of all tables into bronze together; report bronze rows per table.
+
+    ``read`` returns a table's landed rows.  Every run is read once, also after
+    a stop: a batch that was not finished replaces what it had written.
+    """
+    landed = {t: read(t) for t in TABLE_NAMES}
+
+    def add(runs: list[str], batch_id: int) -> None:
+        def load(t: str) -> None:
+            rows = landed[t].where(F.col("landing_run").between(runs[0], runs[-1]))
+            write_batch(with_lineage(rows, t), f"{folder}/{t}", batch_id)
+
+        for_each_table(load, TABLE_NAMES)
+
+    follow_runs(spark, landed_runs(list(landed.values())), add, checkpoint, runs_per_batch)
+    counts = [
+        read_batches(landed[t], f"{folder}/{t}").agg(F.lit(t).alias("table_name"), F.count("*").alias("rows"))
+        for t in TABLE_NAMES
+    ]
+    return union_all(counts)

@@ -3,7 +3,7 @@
 Micro-batches are processed with ``foreachBatch``; every write is keyed by the
 batch id (dynamic partition overwrite), so a batch replayed after a failure
 replaces its own output instead of adding to it, and the query checkpoint
-records which files each batch read.  Rows carry their landing run, so rules
+records which files or runs each batch read.  Rows carry their landing run, so rules
 that are defined per landing run hold whatever the micro-batch boundaries.
 """
 
@@ -13,20 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions import normalize_code, parse_timestamp
-from larder.operators import latest_per_key, pick_per_key
-
-BATCH = "batch_id"
-
-
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    (
-        df.withColumn(BATCH, F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
-        .parquet(path)
-    )
-
+from larder.operators import latest_per_key
+from larder.streaming.runs import BATCH, LandedRows, write_batch
 
 def _earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     from larder.sources.files import has_data_files
@@ -36,16 +24,19 @@ def _earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame
     return spark.read.parquet(path).where(F.col(BATCH) < F.lit(batch_id))
 
 
-def _run_stream(stream: DataFrame, handler, checkpoint: str, name: str):
+def _run_stream(source: DataFrame | LandedRows, handler, checkpoint: str, name: str) -> None:
+    """Handle everything that is new in a stream of landed files or in a table followed run by run."""
+    if isinstance(source, LandedRows):
+        source.each_batch(handler, checkpoint)
+        return
     q = (
-        stream.writeStream.foreachBatch(handler)
+        source.writeStream.foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .queryName(name)
         .start()
     )
     q.awaitTermination()
-    return q
 
 
 # --- latest status per order ---------------------------------------------------------
@@ -98,11 +89,11 @@ def compact_latest_status(spark: SparkSession, out: str) -> int:
     return int(upto)
 
 
-def run_latest_order_status(spark: SparkSession, orders_stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
+def run_latest_order_status(spark: SparkSession, orders_stream: DataFrame | LandedRows, out: str, checkpoint: str) -> DataFrame:
     """Upsert each micro-batch into the keyed status table; returns the drained table."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(latest_status_batch(batch), f"{out}/changes", batch_id)
+        write_batch(latest_status_batch(batch), f"{out}/changes", batch_id)
 
     _run_stream(orders_stream, handle, checkpoint, f"latest_status_{abs(hash(out)) % 10**8}")
     return read_latest_status(spark, out)
@@ -110,69 +101,29 @@ def run_latest_order_status(spark: SparkSession, orders_stream: DataFrame, out:
 
 # --- payments passed once ------------------------------------------------------------
 
-PAYMENT_OUTPUT = (
-    "payment_id long, order_id long, method string, payment_status string, first_landing_run string"
-)
+def first_landings(payments: DataFrame) -> DataFrame:
+    """Each payment as its earliest landing run delivered it."""
+    columns = {"order_id": F.col("order_id"), "method": normalize_code("method"), "payment_status": normalize_code("payment_status")}
+    landed = F.struct("landing_run", *[value.alias(name) for name, value in columns.items()])
+    first = payments.groupBy("payment_id").agg(F.min(landed).alias("first"))
+    return first.select(
+        "payment_id", *[f"first.{name}" for name in columns], F.col("first.landing_run").alias("first_landing_run")
+    )
 
 
-def start_payment_dedup(payments_stream: DataFrame, out: str, checkpoint: str, available_now: bool = True):
-    """Stream that passes each payment id downstream once, from its first landing.
-
-    The emitted ids live in Spark's keyed state store (one small record per
-    payment), so each micro-batch touches only the ids it carries; rows of one
-    id inside a batch are ordered by landing run before the first is taken.
-    Output goes to an exactly-once file sink.  For large state, configure the
-    RocksDB state store provider on the session.
-    """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    def emit_first_landing(key, frames, state):
-        # Per payment id: emit its earliest landed row once; afterwards only remember it.
-        # Defined here so that it travels to the Python workers by value.
-        import pandas as pd
-
-        if state.exists:
-            for _ in frames:
-                pass
-            return
-        rows = pd.concat(list(frames))
-        first = rows.sort_values("landing_run", kind="stable").iloc[:1]
-        state.update((first["landing_run"].iloc[0],))
-        yield pd.DataFrame(
-            {
-                "payment_id": first["payment_id"].astype("int64"),
-                "order_id": first["order_id"].astype("Int64"),
-                "method": first["method"],
-                "payment_status": first["payment_status"],
-                "first_landing_run": first["landing_run"],
-            }
-        )
-
-    rows = payments_stream.select(
-        "payment_id",
-        "order_id",
-        normalize_code("method").alias("method"),
-        normalize_code("payment_status").alias("payment_status"),
-        "landing_run",
-    )
-    emitted = rows.groupBy("payment_id").applyInPandasWithState(
-        emit_first_landing, PAYMENT_OUTPUT, "first_landing_run string", "append", GroupStateTimeout.NoTimeout
-    )
-    writer = (
-        emitted.writeStream.format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .queryName(f"payment_dedup_{abs(hash(out)) % 10**8}")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+def run_payment_dedup(
+    spark: SparkSession, payments_stream: DataFrame | LandedRows, out: str, checkpoint: str
+) -> DataFrame:
+    """Pass every payment on once, as first landed; returns all that were passed on so far."""
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        new, earlier = first_landings(batch), _earlier_batches(spark, f"{out}/emitted", batch_id)
+        if earlier is not None:
+            new = new.join(earlier.select("payment_id"), "payment_id", "left_anti")
+        write_batch(new, f"{out}/emitted", batch_id)
 
-def run_payment_dedup(spark: SparkSession, payments_stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
-    """Drain the payment stream; returns every payment emitted so far."""
-    start_payment_dedup(payments_stream, f"{out}/emitted", checkpoint).awaitTermination()
-    return spark.read.parquet(f"{out}/emitted")
+    _run_stream(payments_stream, handle, checkpoint, f"payment_dedup_{abs(hash(out)) % 10**8}")
+    return spark.read.parquet(f"{out}/emitted").drop(BATCH)
 
 
 # --- hourly distinct orders with a 48-hour watermark ---------------------------------
@@ -198,7 +149,7 @@ def accepted_order_hours(batch: DataFrame, previous_max, lateness_hours: int = L
     marks = per_run.select(
         "landing_run", F.greatest(F.max("run_max").over(before), prev).alias("seen_max")
     ).select("landing_run", (F.col("seen_max") - F.expr(f"INTERVAL {lateness_hours} HOURS")).alias("watermark"))
-    accepted = rows.join(F.broadcast(marks), "landing_run", "inner").where(
+    accepted = rows.join(marks, "landing_run", "inner").where(
         F.col("watermark").isNull() | (F.col("event_time") >= F.col("watermark"))
     )
     return accepted.select(F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("window_start"), "order_id").distinct()
@@ -210,7 +161,7 @@ def hourly_counts(pairs: DataFrame) -> DataFrame:
     )
 
 
-def run_order_kpis_hourly(spark: SparkSession, orders_stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
+def run_order_kpis_hourly(spark: SparkSession, orders_stream: DataFrame | LandedRows, out: str, checkpoint: str) -> DataFrame:
     """Distinct orders per hour of ordering, dropping rows more than 48 hours late."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -219,9 +170,9 @@ def run_order_kpis_hourly(spark: SparkSession, orders_stream: DataFrame, out: st
         if marks is not None:
             previous_max = marks.agg(F.max("max_event_time")).collect()[0][0]
         accepted = accepted_order_hours(batch, previous_max)
-        _write_batch(accepted, f"{out}/accepted", batch_id)
+        write_batch(accepted, f"{out}/accepted", batch_id)
         batch_max = batch.select(parse_timestamp("ordered_at").alias("t")).agg(F.max("t").alias("max_event_time"))
-        _write_batch(batch_max, f"{out}/max_event_time", batch_id)
+        write_batch(batch_max, f"{out}/max_event_time", batch_id)
 
     _run_stream(orders_stream, handle, checkpoint, f"kpis_hourly_{abs(hash(out)) % 10**8}")
     return hourly_counts(spark.read.parquet(f"{out}/accepted").drop(BATCH))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,22 @@ from larder.sources.files import has_data_files
 BATCH = "batch_id"
 
 
+@dataclass
+class LandedRows:
+    """One table followed run by run: ``rows`` is the whole table, which may grow between calls."""
+
+    rows: DataFrame
+    runs_per_batch: int = 1000
+
+    def each_batch(self, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+        """Call ``handle(rows, batch_id)`` with the rows of each batch of new runs."""
+
+        def add(runs: list[str], batch_id: int) -> None:
+            handle(self.rows.where(F.col("landing_run").between(runs[0], runs[-1])), batch_id)
+
+        follow_runs(self.rows.sparkSession, landed_runs([self.rows]), add, checkpoint, self.runs_per_batch)
+
+
 class RunReader(DataSourceStreamReader):
     """New runs in ascending order, ``per_batch`` at a time; an offset is the last run of a batch."""
 
