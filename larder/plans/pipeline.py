@@ -182,6 +182,15 @@ def landing_changed_extract(spark: SparkSession, sources: dict[str, DataFrame],
 # --- bronze and silver -------------------------------------------------------------
 
 
+def with_lineage(landed: DataFrame, table: str, ingested_at: dt.datetime) -> DataFrame:
+    return landed.select(
+        *landed.columns,
+        F.lit(ingested_at).cast("timestamp").alias("_ingested_at"),
+        F.lit(table).alias("_source_table"),
+        F.lit("landing").alias("_source_layer"),
+    )
+
+
 def bronze_load(spark: SparkSession, lake: Lake, ingested_at: dt.datetime | None = None) -> DataFrame:
     """Read every landing run with declared schemas, add lineage, write bronze snapshots."""
     ingested_at = ingested_at or _utc_now()
@@ -190,13 +199,7 @@ def bronze_load(spark: SparkSession, lake: Lake, ingested_at: dt.datetime | None
         df = landing_area.read_runs(spark, lake.landing, t)
         if df is None:
             return (t, 0, "skipped")
-        with_lineage = df.select(
-            *df.columns,
-            F.lit(ingested_at).cast("timestamp").alias("_ingested_at"),
-            F.lit(t).alias("_source_table"),
-            F.lit("landing").alias("_source_layer"),
-        )
-        n = lake.write(with_lineage, "bronze", t)
+        n = lake.write(with_lineage(df, t, ingested_at), "bronze", t)
         return (t, n, "loaded" if n > 0 else "skipped")
 
     report = for_each_table(load, TABLE_NAMES)
@@ -470,29 +473,6 @@ def full_refresh(
     return fact
 
 
-def daily_incremental_refresh(
-    spark: SparkSession,
-    sources: dict[str, DataFrame],
-    lake: Lake,
-    run_id: str,
-    target=None,
-    publish_root: str | None = None,
-    load_date: dt.date = LOAD_DATE,
-) -> DataFrame:
-    """Daily load on top of an earlier full load; returns the appended facts."""
-    run = run_id.replace("/", "")
-    landing_incremental_extract(spark, sources, lake, run_id, BY_UPDATE)
-    bronze_load(spark, lake)
-    silver_load(spark, lake)
-    appended = gold_incremental_load(spark, lake, run, load_date)
-    if target is not None:
-        serving_export(spark, lake, target)
-    if publish_root:
-        for layer in ("landing", "bronze", "silver", "gold"):
-            publish_layer(spark, lake, layer, publish_root, verify=False)
-    return appended
-
-
 # --- database reload -----------------------------------------------------------------
 
 

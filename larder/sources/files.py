@@ -36,3 +36,9 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
         if not name.startswith(("_", ".")) and st.getLen() > 0:
             return True
     return False
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a folder and all in it.  Callers pass only what they wrote themselves in this run."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
