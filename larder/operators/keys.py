@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from larder.session import materialize
+
 DEFAULT_BLOCK = 1_000_000
 
 
@@ -37,7 +39,8 @@ def number_rows(
     """Add ``name`` = start + 1..N in ascending ``order_by`` (a unique key, nulls first).
 
     The last column of ``order_by`` should be a whole number such as a source
-    id; any other type makes one block per value, which suits small sets only.
+    id; any other type makes one block per value, which suits small sets only
+    (``number_scattered_rows`` numbers large ones).
     ``df`` appears twice in the plan, so it must be deterministic.  ``start``
     may be a column (a scalar subquery such as ``key_offset``).
     """
@@ -61,6 +64,26 @@ def number_rows(
     return ranked.join(offsets, same_block).select(*df.columns, key.alias(name))
 
 
+def number_scattered_rows(df: DataFrame, order_by: Sequence[str], name: str, start: int | Column = 0) -> DataFrame:
+    """As ``number_rows``, for keys without dense blocks: text, or ids scattered over a wide range.
+
+    Rows are range-partitioned by ``order_by``, sorted and stored once, so a row's
+    number is its place in its partition plus the rows of the partitions before.
+    Nothing but one count for each partition is joined, whatever the keys look like.
+    """
+    in_order = _ascending(order_by)
+    stored = materialize(df.repartitionByRange(*in_order).sortWithinPartitions(*in_order))
+    # The upper bits of this id number the partition, the lower 33 the row within it.
+    place = F.monotonically_increasing_id()
+    placed = stored.select("*", F.shiftright(place, 33).alias("_part"), place.bitwiseAND(F.lit((1 << 33) - 1)).alias("_row"))
+    counts = placed.groupBy("_part").agg(F.count("*").alias("_rows"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    first = start if isinstance(start, Column) else F.lit(start)
+    key = (F.col("_row") + F.col("_before") + 1 + first).cast("long")
+    return placed.join(F.broadcast(offsets), "_part").select(*df.columns, key.alias(name))
+
+
 def key_offset(df: DataFrame, name: str) -> Column:
     """Highest value of a surrogate key column (0 when empty) as a lazy scalar subquery."""
     return df.agg(F.coalesce(F.max(name), F.lit(0)).cast("long").alias("_offset")).scalar()

@@ -273,6 +273,25 @@ def kpi_filtered(spark: SparkSession, root: str) -> DataFrame:
     return metrics.kpi_slice(described, **KPI_SLICE)
 
 
+def dashboard_cube(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard's figures for every combination of month, zone, method and status, with subtotals."""
+    w = Warehouse.at(spark, root)
+    payment = facts.latest_payment_per_order(w.clean("payments", *facts.PAYMENT_COLUMNS))
+    # A payment without a status is in no payment dimension.
+    method = payment.where("payment_status is not null").select("order_id", "method")
+    place = w.restaurant_source().select("restaurant_id", "zone", "city")
+    orders = w.rated_orders(
+        "restaurant_id", "customer_id", "ordered_at", "status", "total_amount", "delivery_minutes"
+    )
+    described = orders.join(method, "order_id", "left").join(place, "restaurant_id", "left")
+    return metrics.dashboard_cube(metrics.dashboard_partials(described))
+
+
+def report_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly figures as first reported and as known now."""
+    return metrics.report_restatement(read_source(spark, root, "delivery_orders"))
+
+
 def orders_by_year(spark: SparkSession, root: str) -> DataFrame:
     return metrics.orders_by_year(read_source(spark, root, "delivery_orders"))
 

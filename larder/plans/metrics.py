@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from larder.functions import month_start, normalize_code, parse_timestamp, week_start
 from larder.operators import latest_per_key, top_n_per_group
+from larder.operators.versions import landed_states, spans
 from larder.plans.cleaning import CANCELLED, DELIVERED
 from larder.plans.facts import latest_review_per_order
 
@@ -325,3 +326,85 @@ def customer_cohort_retention(orders: DataFrame) -> DataFrame:
         "cohort_customers",
         (F.col("customers") / F.col("cohort_customers")).alias("retention"),
     )
+
+
+# What a dashboard can be sliced by; a zone is told apart by its city.
+CUBE_DIMENSIONS = {"month": ("month",), "zone": ("zone", "city"), "method": ("method",), "status": ("status",)}
+
+
+def dashboard_partials(orders: DataFrame) -> DataFrame:
+    """Sums and counts per customer and combination of the dashboard's dimensions.
+
+    Partials of different orders can be added up, so a daily load only has to
+    append its own to those already stored.  ``orders`` carry ``ordered_at``,
+    ``customer_id``, their measures and ``zone``, ``city``, ``method`` and ``status``.
+    """
+    month = F.trunc(F.to_date("ordered_at"), "month").alias("month")
+    return orders.groupBy(month, "zone", "city", "method", "status", "customer_id").agg(
+        F.count("*").alias("orders"),
+        F.sum("total_amount").cast(MONEY).alias("revenue"),
+        F.sum("delivery_minutes").alias("minutes"),
+        F.count("delivery_minutes").alias("timed"),
+        F.sum("rating").cast(MONEY).alias("ratings"),
+        F.count("rating").alias("rated"),
+    )
+
+
+def dashboard_cube(partials: DataFrame) -> DataFrame:
+    """Figures for every combination of month, zone, method and status, with all subtotals.
+
+    ``summed`` names the dimensions that a row sums over; their columns are null.
+    """
+    packed = partials.withColumns({f"_{d}": F.struct(*columns) for d, columns in CUBE_DIMENSIONS.items()})
+    summed = [F.when(F.grouping(f"_{d}") == 1, d) for d in CUBE_DIMENSIONS]
+    cube = packed.cube(*[f"_{d}" for d in CUBE_DIMENSIONS]).agg(
+        F.concat_ws(",", *summed).alias("summed"),
+        F.sum("orders").alias("orders"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.sum("revenue").cast(MONEY).alias("revenue"),
+        _ratio(F.sum("minutes"), F.sum("timed")).alias("average_delivery_minutes"),
+        _ratio(F.sum("ratings"), F.sum("rated")).alias("average_rating"),
+    )
+    columns = [F.col(f"_{d}")[c].alias(c) for d, names in CUBE_DIMENSIONS.items() for c in names]
+    return cube.select(
+        "summed", *columns, "orders", "customers", "revenue", "average_delivery_minutes", "average_rating"
+    )
+
+
+def report_restatement(orders: DataFrame) -> DataFrame:
+    """Each month's figures as its report gave them and as they are known now.
+
+    ``orders`` are all landed rows.  A month is reported after the first run of
+    the next one, with the orders as landed by then.  An order's version counts
+    in the report of its own month if it was the latest at that run.
+    """
+    columns = ("ordered_at", "status", "total_amount")
+    states = spans(landed_states(orders, None, "order_id", columns), "order_id").where("version.total_amount > 0")
+    month = F.trunc(F.to_date(parse_timestamp("version.ordered_at")), "month")
+    states = states.select(
+        "order_id", "run", "until", month.alias("month"), "version.total_amount",
+        (normalize_code("version.status") == "CANCELLED").alias("cancelled"),
+    ).where("month is not null")
+    report = F.date_format(F.add_months("month", 1), "yyyy/MM/dd'/030000'")
+    reported = (F.col("run") <= report) & (F.col("until").isNull() | (report < F.col("until")))
+    seen = {"reported": reported, "now": F.col("until").isNull()}
+
+    def figures(when: str) -> list[Column]:
+        holds = F.coalesce(F.col(when), F.lit(False))
+        sold = F.when(holds & ~F.coalesce("cancelled", F.lit(False)), F.col("total_amount"))
+        return [
+            F.count_if(holds).alias(f"orders_{when}"),
+            F.count_if(holds & F.col("cancelled")).alias(f"cancelled_{when}"),
+            F.coalesce(F.sum(sold), F.lit(0)).cast(MONEY).alias(f"revenue_{when}"),
+            F.max(holds).alias(f"in_{when}"),
+        ]
+
+    per_order = states.withColumns(seen).where("reported or now").groupBy("month", "order_id")
+    per_order = per_order.agg(*figures("reported"), *figures("now"))
+    names = [f"{figure}_{when}" for figure in ("orders", "cancelled", "revenue") for when in seen]
+    totals = [F.sum(n).cast(MONEY if n.startswith("revenue") else "long").alias(n) for n in names]
+    return per_order.groupBy("month").agg(
+        *totals,
+        F.count_if(F.expr("in_now and not in_reported")).alias("late_orders"),
+        F.count_if(F.expr("in_reported and not in_now")).alias("withdrawn_orders"),
+    )

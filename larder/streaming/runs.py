@@ -87,13 +87,22 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def read_batches(like: DataFrame, path: str, before: int | None = None) -> DataFrame:
+def read_batches(like: DataFrame, path: str, before: int | None = None, keep_batch: bool = False) -> DataFrame:
     """All rows of a table written in batches, or those of earlier batches; without any, no rows ``like`` the given."""
     spark = like.sparkSession
     if not has_data_files(spark, path):
         return like.limit(0)
-    rows = spark.read.schema(f"{', '.join(_columns(like))}, {BATCH} long").parquet(path)
-    return (rows if before is None else rows.where(F.col(BATCH) < before)).drop(BATCH)
+    columns = [*_columns(like.drop(BATCH)), f"{BATCH} long"]
+    rows = spark.read.schema(", ".join(columns)).parquet(path)
+    rows = rows if before is None else rows.where(F.col(BATCH) < before)
+    return rows if keep_batch else rows.drop(BATCH)
+
+
+def read_last_batch(like: DataFrame, path: str, before: int) -> DataFrame:
+    """The rows that the last batch before another left at ``path``, for tables that each batch writes whole."""
+    rows = read_batches(like.withColumn(BATCH, F.lit(0).cast("long")), path, before, keep_batch=True)
+    last = rows.agg(F.max(BATCH)).first()[0]
+    return rows.where(F.col(BATCH) == (-1 if last is None else last)).drop(BATCH)
 
 
 def _columns(df: DataFrame) -> list[str]:

@@ -111,3 +111,42 @@ def test_changed_columns_names_differences_null_safely(spark):
     src = spark.createDataFrame([(1, "a", "n"), (2, "z", "w"), (3, "c", "y"), (4, "d", "d")], "id long, p string, q string")
     got = {r.id: r.changed_columns for r in changed_columns(cur, src, ["id"], ["q", "p"]).collect()}
     assert got == {1: ["q"], 2: ["p", "q"]}
+
+
+def test_late_changes_rewrite_closed_history_but_not_earlier_beliefs(spark):
+    from larder.operators.bitemporal import history_as_known
+
+    d = dt.date
+    schema = "id long, price int, day date, arrived date, updated_at date, landing_run string"
+    rows = [
+        (1, 10, d(2024, 1, 1), d(2024, 1, 2)),
+        (1, 30, d(2024, 3, 1), d(2024, 3, 2)),
+        # Arrives in May, held from February.
+        (1, 20, d(2024, 2, 1), d(2024, 5, 1)),
+        (2, None, d(2024, 1, 1), d(2024, 1, 2)),
+        (2, None, d(2024, 2, 1), d(2024, 2, 2)),
+    ]
+    changes = spark.createDataFrame([(*r, r[2], str(r[3])) for r in rows], schema)
+    end, got = d(9999, 12, 31), history_as_known(changes.union(changes), "id", ["price"], "day", "arrived").collect()
+    assert {tuple(r) for r in got} == {
+        (1, 10, d(2024, 1, 1), end, d(2024, 1, 2), d(2024, 3, 2)),
+        (1, 10, d(2024, 1, 1), d(2024, 3, 1), d(2024, 3, 2), d(2024, 5, 1)),
+        (1, 10, d(2024, 1, 1), d(2024, 2, 1), d(2024, 5, 1), end),
+        (1, 20, d(2024, 2, 1), d(2024, 3, 1), d(2024, 5, 1), end),
+        (1, 30, d(2024, 3, 1), end, d(2024, 3, 2), end),
+        (2, None, d(2024, 1, 1), end, d(2024, 1, 2), end),
+    }
+
+
+def test_scattered_keys_are_numbered_in_order(spark):
+    from larder.operators.keys import number_scattered_rows
+
+    rng = random.Random(11)
+    texts = sorted({"".join(rng.choices("abcé", k=rng.randint(0, 9))) for _ in range(500)}, key=lambda t: t.encode())
+    rows = [(t, rng.getrandbits(63) - 2**62) for t in texts]
+    df = spark.createDataFrame(rng.sample(rows, len(rows)), "name string, id long").repartition(7)
+    got = number_scattered_rows(df, ["name"], "n", start=5).collect()
+    assert {r.name: r.n for r in got} == {t: i for i, t in enumerate(texts, 6)}
+    got = number_scattered_rows(df, ["id"], "n").collect()
+    assert [r.n for r in sorted(got, key=lambda r: r.id)] == list(range(1, len(rows) + 1))
+    assert number_scattered_rows(df.limit(0), ["id"], "n").count() == 0
