@@ -362,6 +362,15 @@ def search_menu(spark: SparkSession, root: str) -> DataFrame:
     return menu.search_menu(read_source(spark, root, "menu_items"), MENU_SEARCH_TERM)
 
 
+def search_menu_index(spark: SparkSession, root: str) -> DataFrame:
+    """The menu search answered from an index of name pieces."""
+    from larder.plans import menu
+    from larder.session import work_folder
+
+    index = menu.MenuIndex(spark, work_folder(spark, "menu-index"))
+    return index.build(read_source(spark, root, "menu_items")).search(MENU_SEARCH_TERM)
+
+
 def exclude_blocked_menu_items(spark: SparkSession, root: str) -> DataFrame:
     from larder.plans import menu
 

@@ -5,12 +5,13 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from larder.plans import metrics
+from larder.plans import menu, metrics
 from larder.plans.dimensions import dim_restaurant_initial, dim_restaurant_merge, restaurant_category_zone
 from larder.plans.cleaning import clean_restaurants
 from larder.plans.history import restaurant_history, run_date
 from larder.plans.orders import order_totals
 from larder.plans.facts import filter_after_mark
+from larder.sources.tables import read_source
 
 
 def _fact(spark, rows):
@@ -116,3 +117,15 @@ def test_history_replay_equals_step_by_step_merges(spark):
     closed_form = restaurant_history(restaurants, categories, zones)
     assert sorted(map(tuple, closed_form.collect())) == sorted(map(tuple, dim.collect()))
     assert closed_form.where("is_current").groupBy("restaurant_id").count().where("count > 1").count() == 0
+
+
+def test_indexed_search_finds_what_a_scan_finds(spark, data_dir, scratch):
+    items = read_source(spark, f"{data_dir}/odd", "menu_items")
+    short = [(-1, 1, "Xy"), (-2, 1, ""), (-3, 1, None), (-4, 1, "ÀÉ%_ combo")]
+    columns = {"item_id": "long", "restaurant_id": "long", "name": "string"}
+    more = spark.createDataFrame(short, ", ".join(f"{c} {k}" for c, k in columns.items()))
+    items = items.unionByName(more, allowMissingColumns=True)
+    index = menu.MenuIndex(spark, scratch + "/index").build(items)
+    for term in ("combo", "COMBO c", "àé%", "a", "Xy", "", "de fr", "nothing such", "ee"):
+        expected = {tuple(r) for r in menu.search_menu(items, term).collect()}
+        assert {tuple(r) for r in index.search(term).collect()} == expected, term
