@@ -29,8 +29,8 @@ def line_key(line: Column) -> Column:
     return ascii_lower(F.trim(line, F.lit(SPACES)))
 
 
-def _identity(line: Column) -> Column:
-    return bind(line_key(line), lambda key: F.struct(F.xxhash64(key).alias("hash"), F.hash(key).alias("check")))
+def _identity(key: Column) -> Column:
+    return F.struct(F.xxhash64(key).alias("hash"), F.hash(key).alias("check"))
 
 
 class LineRuns:
@@ -54,13 +54,30 @@ class LineRuns:
         """The runs a merged run replaces; its name lists them."""
         return run.split("_")[1:]
 
+    def _keys(self, lines: Column) -> Column:
+        """The key of each line, null for short ones."""
+        return F.transform(
+            lines,
+            lambda line: F.when(
+                F.length(line) >= self.min_chars,
+                bind(line_key(line), lambda key: F.when(F.length(key) >= self.min_chars, key)),
+            ),
+        )
+
     def _lines(self, documents: DataFrame) -> DataFrame:
         """Each document's distinct long lines: doc, hash, check."""
-        lines = F.filter(F.split("text", "\n"), lambda line: F.length(line) >= self.min_chars)
-        long_enough = F.filter(lines, lambda line: F.length(F.trim(line, F.lit(SPACES))) >= self.min_chars)
-        return documents.select(
-            "doc", F.inline(F.array_distinct(F.transform(long_enough, _identity)))
-        )
+        # Texts are compared through a hash table, structures one by one.
+        keys = F.array_compact(F.array_distinct(self._keys(F.split("text", "\n"))))
+        return documents.select("doc", F.inline(F.transform(keys, _identity)))
+
+    def _placed(self, lines: Column) -> Column:
+        """The long lines with their places: array of (place, hash, check)."""
+
+        def placed(key: Column, place: Column) -> Column:
+            identity = [F.xxhash64(key).alias("hash"), F.hash(key).alias("check")]
+            return F.when(key.isNotNull(), F.struct(place.alias("place"), *identity))
+
+        return F.array_compact(F.transform(self._keys(lines), placed))
 
     def add(self, documents: DataFrame, doc: str = "doc_id", text: str = "text") -> None:
         """Record the lines of a batch as a new run, then merge full levels.
@@ -97,28 +114,30 @@ class LineRuns:
         row), ``kept_text``, ``n_lines`` (before) and ``n_dropped``.  A null or
         empty text is one empty line.  Rows with a null id lose every shared line.
         """
+        body = F.coalesce(F.col(text), F.lit(""))
         rows = documents.select(
-            F.struct("*").alias("row"), F.col(doc).alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("text")
+            F.struct("*").alias("row"), F.col(doc).alias("doc"), F.xxhash64(body).alias("version"), body.alias("text")
         )
+        lines = F.split("text", "\n")
         known = self._merged().where(F.col("documents") >= min_documents).drop("documents")
         shared = (
-            self._lines(rows.select("doc", "text"))
+            rows.select("doc", "version", F.inline(self._placed(lines)))
             .join(known, IDENTITY)
             .where(~F.col("doc").eqNullSafe(F.col("last_doc")))
-            .groupBy(F.col("doc").alias("owner"))
-            .agg(F.collect_set(F.struct(*IDENTITY)).alias("shared"))
-        )
-
-        def stays(line: Column, drop: Column) -> Column:
-            return (F.length(line) < self.min_chars) | ~F.array_contains(drop, _identity(line))
-
-        lines = F.split("text", "\n")
-        kept = F.when(F.col("shared").isNull(), lines).otherwise(
-            F.filter(lines, lambda line: stays(line, F.col("shared")))
+            .groupBy(F.col("doc").alias("owner"), F.col("version").alias("owned"))
+            .agg(F.collect_list("place").alias("dropped"))
         )
+        # Differences of whole-number arrays take time in proportion to their lengths.
+        places = F.sequence(F.lit(0), F.size(lines) - 1)
+        left = F.transform(F.array_except("places", "dropped"), lambda place: F.get(F.col("lines"), place))
         return (
-            rows.join(shared, F.col("doc").eqNullSafe(F.col("owner")), "left")
-            .select("row", F.size(lines).cast("long").alias("n_lines"), kept.alias("kept"))
+            rows.join(shared, F.col("doc").eqNullSafe(F.col("owner")) & (F.col("version") == F.col("owned")), "left")
+            .select("row", "dropped", lines.alias("lines"), places.alias("places"))
+            .select(
+                "row",
+                F.size("lines").cast("long").alias("n_lines"),
+                F.when(F.col("dropped").isNull(), F.col("lines")).otherwise(left).alias("kept"),
+            )
             .select(
                 "row",
                 F.array_join("kept", "\n").alias("kept_text"),

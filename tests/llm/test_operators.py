@@ -112,6 +112,13 @@ def test_shared_lines(documents, rows, nothing):
     assert drop_shared_lines(nothing).count() == 0
 
 
+def test_time_for_shared_lines_grows_with_their_number(spark):
+    """Copies of a text of 100,000 lines; comparing each line with all others would take hours."""
+    text = "\n".join(f"line number {n} of a long shared text" for n in range(100_000))
+    copies = spark.createDataFrame([(d, text) for d in range(3)], "doc_id long, text string").repartition(3)
+    assert sorted(len(r.text) for r in drop_shared_lines(copies).collect()) == [0, 0, len(text)]
+
+
 def test_line_runs_are_merged_and_remember_all_batches(spark, scratch):
     line = "one line of more than twenty characters"
     runs = LineRuns(spark, f"{scratch}/runs", fanout=2)
