@@ -1,13 +1,11 @@
-"""Removal of passages that occur more than once, by prefix-partitioned suffix trees.
-
-A passage is a window of consecutive words; each window is the start of a text
-suffix.  Within a window the 8-word gram with the smallest hash is its anchor,
-so equal windows have equal anchors at equal places.  The words from the start
-of the window to the end of the anchor are the suffix's prefix, of variable length;
-suffixes whose prefixes end in the same anchor go to one group.  Anchors that
-occur once are dropped before any text moves, and frequent ones are split into
-several groups, so that each group fits in memory.  There the suffixes form a
-tree, and a node as deep as a window with two or more leaves is a repeat.
+"""Removal of passages that occur more than once.
+
+A passage is a window of consecutive words.  Within a window the 8-word gram
+with the smallest hash is its anchor, so equal windows have equal anchors at
+equal places, and a window can only repeat if its anchor does.  Anchors that
+occur once are dropped before any text moves.  The text around each other
+anchor goes to the anchor's group, frequent ones being split into several, and
+there every window is looked up among the group's others, word for word.
 """
 
 from __future__ import annotations
@@ -89,20 +87,20 @@ def _stretches(marked: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _tree(stretches: list[dict], window: int) -> dict[bytes, list[tuple[dict, int]]]:
-    """The nodes of the group's suffix tree at the depth of a window, with their leaves."""
-    nodes = defaultdict(list)
+def _windows(stretches: list[dict], window: int) -> dict[bytes, list[tuple[dict, int]]]:
+    """The different windows of a group, with the places where each starts."""
+    places = defaultdict(list)
     for stretch in stretches:
         text = stretch["words"]
         ends = np.append(np.flatnonzero(np.frombuffer(text, np.uint8) == 32), len(text))
         begins = [0, *(ends[:-1] + 1).tolist()]
         for k, end in enumerate(ends[window - 1 :].tolist()):
-            nodes[text[begins[k] : end]].append((stretch, stretch["start"] + k))
-    return nodes
+            places[text[begins[k] : end]].append((stretch, stretch["start"] + k))
+    return places
 
 
 def _repeats(stretches: DataFrame, window: int) -> DataFrame:
-    """Starts of repeated windows; of anchors with several groups also each node once, by digest."""
+    """Starts of repeated windows; of anchors with several groups also each window once, by digest."""
 
     def grouped(batches: Iterable[pa.RecordBatch]) -> Iterator[list[dict]]:
         group: list[dict] = []
@@ -121,11 +119,11 @@ def _repeats(stretches: DataFrame, window: int) -> DataFrame:
         out: list[tuple] = []
         for group in grouped(batches):
             if len(group) > 1 or group[0]["parts"] > 1:
-                for text, leaves in _tree(group, window).items():
-                    if len(leaves) > 1:
-                        out += [(s["doc"], s["check"], start, None) for s, start in leaves]
+                for text, places in _windows(group, window).items():
+                    if len(places) > 1:
+                        out += [(s["doc"], s["check"], start, None) for s, start in places]
                     if group[0]["parts"] > 1:
-                        stretch, start = leaves[0]
+                        stretch, start = places[0]
                         out.append((stretch["doc"], stretch["check"], start, blake2b(text, digest_size=16).digest()))
             if len(out) > 100_000:
                 yield pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(zip(*out), kinds)], names)
@@ -176,7 +174,7 @@ def remove_repeats(
     distinct_rows = rows.select("doc", "check", "text")
     found = stored(_repeats(_stretches(distinct_rows.join(marks, ["doc", "check"]), window), window), "found")
 
-    # A node of a split group repeats if another part has it too; there is one row per part at most.
+    # A window of a split group repeats if another part has it too; there is one row per part at most.
     between = (
         found.where(F.col("node").isNotNull())
         .groupBy("node")
