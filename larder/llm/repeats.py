@@ -1,11 +1,13 @@
-"""Removal of passages that occur more than once.
-
-A passage is a window of consecutive words.  Within a window the 8-word gram
-with the smallest hash is its anchor, so equal windows have equal anchors at
-equal places, and a window can only repeat if its anchor does.  Anchors that
-occur once are dropped before any text moves.  The text around each other
-anchor goes to the anchor's group, frequent ones being split into several, and
-there every window is looked up among the group's others, word for word.
+"""Removal of passages that occur more than once, by suffix trees.
+
+A repeated passage is a node of the corpus's suffix tree that lies at least
+``window`` words deep.  The tree is built in pieces that fit a task: a suffix
+goes by the prefix that ends with its anchor, the 8-word gram of smallest hash
+among its first ``window`` words.  Such prefixes have 8 to ``window`` words, and
+suffixes that meet at a deep node have the same one.  Anchors that occur once are
+dropped before any text moves.  Neighbouring suffixes with one anchor travel as
+one stretch of text.  Pieces too large for a task are split further; there the
+prefix becomes the whole window, and each part sends every different one once.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from hashlib import blake2b
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +26,8 @@ from larder.llm.words import Words, words_of
 from larder.session import work_folder
 
 GRAM = 8
-# Stretches of text in one group, about 300 bytes each.
-GROUP = 50_000
+# Bytes of suffixes in one tree.
+TREE = 1 << 25
 
 
 def _anchors(words: Words, window: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -42,18 +45,32 @@ def _anchors(words: Words, window: int) -> Iterator[tuple[np.ndarray, np.ndarray
 
 
 def _anchor_table(rows: DataFrame, window: int) -> DataFrame:
-    """``doc``, ``check`` and ``anchors`` (distinct hashes) of each text."""
+    """``doc``, ``check``, ``anchor`` and ``size`` (bytes of its suffixes) for each stretch of each text."""
 
     def found(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            anchors = [a for words in words_of(batch.column("text"), lower=False) for a, _, _ in _anchors(words, window)]
-            offsets = np.cumsum([0, *map(len, anchors)], dtype=np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*anchors, np.zeros(0, np.int64)])))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc"), batch.column("check"), lists], ["doc", "check", "anchors"]
-            )
+            at = 0
+            for words in words_of(batch.column("text"), lower=False):
+                owners, anchors, sizes = [], [], []
+                for text, (own, first, last) in enumerate(_anchors(words, window)):
+                    start = words.first[text]
+                    length = words.end[start + last + window - 1] - words.start[start + first]
+                    owners.append(np.full(len(own), at + text))
+                    anchors.append(own)
+                    sizes.append(length * (last - first + 1))
+                at += len(owners)
+                owner = np.concatenate(owners)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column("doc").take(pa.array(owner)),
+                        batch.column("check").take(pa.array(owner)),
+                        pa.array(np.concatenate(anchors)),
+                        pa.array(np.concatenate(sizes), pa.int64()),
+                    ],
+                    ["doc", "check", "anchor", "size"],
+                )
 
-    return rows.select("doc", "check", "text").mapInArrow(found, "doc long, check int, anchors array<long>")
+    return rows.select("doc", "check", "text").mapInArrow(found, "doc long, check long, anchor long, size long")
 
 
 def _stretches(marked: DataFrame, window: int) -> DataFrame:
@@ -77,30 +94,46 @@ def _stretches(marked: DataFrame, window: int) -> DataFrame:
                             out["doc"].append(docs[at])
                             out["check"].append(checks[at])
                             out["start"].append(begin)
-                            out["words"].append(b" ".join(tokens[begin : end + window]))
+                            out["words"].append(b" ".join([*tokens[begin : end + window], b""]))
                     at += 1
-            kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
+            kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(out.values(), kinds)], list(out))
 
     return marked.select("doc", "check", "text", "repeated").mapInArrow(
-        cut, "anchor long, part int, parts int, doc long, check int, start int, words binary"
+        cut, "anchor long, part int, parts int, doc long, check long, start int, words binary"
     )
 
 
-def _windows(stretches: list[dict], window: int) -> dict[bytes, list[tuple[dict, int]]]:
-    """The different windows of a group, with the places where each starts."""
-    places = defaultdict(list)
-    for stretch in stretches:
-        text = stretch["words"]
-        ends = np.append(np.flatnonzero(np.frombuffer(text, np.uint8) == 32), len(text))
-        begins = [0, *(ends[:-1] + 1).tolist()]
-        for k, end in enumerate(ends[window - 1 :].tolist()):
-            places[text[begins[k] : end]].append((stretch, stretch["start"] + k))
-    return places
+def _deep_nodes(texts: Iterable[bytes], window: int) -> Iterator[list[tuple[bytes, int, bytes, int]]]:
+    """The suffix tree's nodes at a depth of ``window`` words, each with all suffixes below it.
+
+    Sorted suffixes list the tree's leaves in order, and two neighbours part at
+    the depth of the words they share.  A suffix is (its text, bytes of its first
+    ``window`` words, the stretch, its first word there).  Words end with a blank.
+    """
+    suffixes = []
+    for text in texts:
+        begins = [0, *(np.flatnonzero(np.frombuffer(text, np.uint8) == 32) + 1).tolist()]
+        suffixes += [(text[b:], e - b, text, k) for k, (b, e) in enumerate(zip(begins, begins[window:]))]
+    suffixes.sort()
+    node = suffixes[:1]
+    for (text, depth, _, _), suffix in pairwise(suffixes):
+        if not suffix[0].startswith(text[:depth]):
+            yield node
+            node = []
+        node.append(suffix)
+    yield node
+
+
+def _runs(starts: list[int]) -> Iterator[tuple[int, int]]:
+    """First and last of each run of consecutive numbers."""
+    ordered = np.unique(starts)
+    breaks = np.flatnonzero(np.diff(ordered) > 1)
+    return zip(ordered[np.r_[0, breaks + 1]].tolist(), ordered[np.r_[breaks, -1]].tolist())
 
 
 def _repeats(stretches: DataFrame, window: int) -> DataFrame:
-    """Starts of repeated windows; of anchors with several groups also each window once, by digest."""
+    """Maximal repeats: the first and last window of each; of split groups also each window once, by digest."""
 
     def grouped(batches: Iterable[pa.RecordBatch]) -> Iterator[list[dict]]:
         group: list[dict] = []
@@ -113,18 +146,34 @@ def _repeats(stretches: DataFrame, window: int) -> DataFrame:
         if group:
             yield group
 
+    def in_group(group: list[dict]) -> Iterator[tuple]:
+        # Equal stretches are one in the tree, and repeat each other whole.
+        places, repeated, split = defaultdict(list), defaultdict(list), group[0]["parts"] > 1
+        for row in group:
+            places[row["words"]].append((row["doc"], row["check"], row["start"]))
+        if len(places) == 1 and len(group) > 1 and not split:
+            last = group[0]["words"].count(b" ") - window
+            yield from ((doc, check, start, start + last, None) for doc, check, start in next(iter(places.values())))
+            return
+        for node in _deep_nodes(places, window):
+            text, depth, stretch, k = node[0]
+            if len(node) > 1 or len(places[stretch]) > 1:
+                for _, _, stretch, k in node:
+                    repeated[stretch].append(k)
+            if split:
+                doc, check, start = places[stretch][0]
+                yield doc, check, start + k, start + k, blake2b(text[:depth], digest_size=16).digest()
+        for stretch, starts in repeated.items():
+            for first, last in _runs(starts):
+                yield from ((doc, check, start + first, start + last, None) for doc, check, start in places[stretch])
+
     def searched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc", "check", "start", "node"]
-        kinds = (pa.int64(), pa.int32(), pa.int32(), pa.binary())
+        names = ["doc", "check", "first", "last", "node"]
+        kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
         out: list[tuple] = []
         for group in grouped(batches):
             if len(group) > 1 or group[0]["parts"] > 1:
-                for text, places in _windows(group, window).items():
-                    if len(places) > 1:
-                        out += [(s["doc"], s["check"], start, None) for s, start in places]
-                    if group[0]["parts"] > 1:
-                        stretch, start = places[0]
-                        out.append((stretch["doc"], stretch["check"], start, blake2b(text, digest_size=16).digest()))
+                out += in_group(group)
             if len(out) > 100_000:
                 yield pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(zip(*out), kinds)], names)
                 out = []
@@ -132,11 +181,11 @@ def _repeats(stretches: DataFrame, window: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(zip(*out), kinds)], names)
 
     together = stretches.repartition("anchor", "part").sortWithinPartitions("anchor", "part")
-    return together.mapInArrow(searched, "doc long, check int, start int, node binary")
+    return together.mapInArrow(searched, "doc long, check long, first int, last int, node binary")
 
 
 def remove_repeats(
-    documents: DataFrame, doc: str = "doc_id", text: str = "text", window: int = 35, group: int = GROUP
+    documents: DataFrame, doc: str = "doc_id", text: str = "text", window: int = 35, tree: int = TREE
 ) -> DataFrame:
     """Every document without the words of windows that also start anywhere else.
 
@@ -145,7 +194,7 @@ def remove_repeats(
     judged on the input.  Returns ``doc``, ``n_words``, ``n_removed`` and
     ``kept_text`` (the other words joined by one blank) for each row.  Null texts
     have no words.  Rows with the same id and text are separate documents that
-    repeat each other.
+    repeat each other.  ``tree`` bounds the bytes of suffixes that one tree holds.
     """
     spark, folder = documents.sparkSession, work_folder(documents.sparkSession, "repeats")
 
@@ -153,17 +202,20 @@ def remove_repeats(
         frame.write.option("compression", "zstd").parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    # Id and a hash of the text name a row in every scan of the input.
+    # Id and a hash of the text name a row in every scan of the input; without an id, two hashes do.
     rows = documents.select(
         F.col(doc).cast("long").alias("id"),
-        F.coalesce(F.col(doc).cast("long"), F.lit(-1)).alias("doc"),
-        F.hash(text).alias("check"),
+        F.coalesce(F.col(doc).cast("long"), F.xxhash64(F.lit(1), text)).alias("doc"),
+        F.xxhash64(text).alias("check"),
         F.col(text).alias("text"),
     )
-    anchors = _anchor_table(rows, window).select("doc", "check", F.explode("anchors").alias("anchor"))
-    parts = F.ceil(F.col("n") / group).cast("int")
+    anchors = _anchor_table(rows, window)
+    parts = F.ceil(F.col("size") / tree).cast("int")
     repeated = stored(
-        anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor", parts.alias("parts")),
+        anchors.groupBy("anchor")
+        .agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+        .where("n > 1")
+        .select("anchor", parts.alias("parts")),
         "anchors",
     )
     marks = (
@@ -178,28 +230,28 @@ def remove_repeats(
     between = (
         found.where(F.col("node").isNotNull())
         .groupBy("node")
-        .agg(F.collect_list(F.struct("doc", "check", "start")).alias("leaves"))
+        .agg(F.collect_list(F.struct("doc", "check", "first", "last")).alias("leaves"))
         .where(F.size("leaves") > 1)
         .select(F.inline("leaves"))
     )
-    starts = (
+    runs = (
         found.where(F.col("node").isNull())
-        .select("doc", "check", "start")
+        .select("doc", "check", "first", "last")
         .unionByName(between)
         .groupBy("doc", "check")
-        .agg(F.collect_set("start").alias("starts"))
+        .agg(F.collect_list(F.struct("first", "last")).alias("runs"))
     )
 
     def removed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n_words, n_removed, kept = [], [], []
-            for body, begins in zip(batch.column("text").to_pylist(), batch.column("starts")):
+            for body, runs in zip(batch.column("text").to_pylist(), batch.column("runs")):
                 tokens = (body or "").encode().split()
-                if begins.is_valid:
+                if runs.is_valid:
                     edges = np.zeros(len(tokens) + 1, np.int64)
-                    begin = np.asarray(begins.values)
-                    np.add.at(edges, begin, 1)
-                    np.add.at(edges, begin + window, -1)
+                    first, last = runs.values.flatten()
+                    np.add.at(edges, np.asarray(first), 1)
+                    np.add.at(edges, np.asarray(last) + window, -1)
                     stays = [t for t, covered in zip(tokens, np.cumsum(edges).tolist()) if not covered]
                 else:
                     stays = tokens
@@ -212,7 +264,7 @@ def remove_repeats(
             )
 
     return (
-        rows.join(starts, ["doc", "check"], "left")
-        .select("id", "text", "starts")
+        rows.join(runs, ["doc", "check"], "left")
+        .select("id", "text", "runs")
         .mapInArrow(removed, "doc long, n_words long, n_removed long, kept_text string")
     )

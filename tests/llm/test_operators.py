@@ -198,11 +198,11 @@ def test_white_space_of_any_length_is_encoded():
         assert tokenizer.ids(text, 1).tolist() == [*library.encode(text, add_special_tokens=False).ids, 1]
 
 
-@pytest.mark.parametrize("group", [50_000, 2])
-def test_repeated_passages(documents, rows, group):
+@pytest.mark.parametrize("tree", [repeats.TREE, 10_000])
+def test_repeated_passages(documents, rows, tree):
     words = {doc: WORD.findall(text or "") for doc, text, *_ in rows}
     counts = collections.Counter(tuple(w[k : k + 35]) for w in words.values() for k in range(len(w) - 34))
-    got = {r.doc: r for r in repeats.remove_repeats(documents, group=group).collect()}
+    got = {r.doc: r for r in repeats.remove_repeats(documents, tree=tree).collect()}
     for doc, w in words.items():
         gone = {k + j for k in range(len(w) - 34) if counts[tuple(w[k : k + 35])] > 1 for j in range(35)}
         assert (got[doc].n_words, got[doc].n_removed) == (len(w), len(gone))
