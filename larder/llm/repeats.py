@@ -26,8 +26,9 @@ from larder.llm.words import Words, words_of
 from larder.session import work_folder
 
 GRAM = 8
-# Bytes of suffixes in one tree.
-TREE = 1 << 25
+# Bytes of suffixes in one tree, and what a stretch takes besides.
+TREE = 1 << 23
+STRETCH = 1000
 
 
 def _anchors(words: Words, window: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -57,7 +58,7 @@ def _anchor_table(rows: DataFrame, window: int) -> DataFrame:
                     length = words.end[start + last + window - 1] - words.start[start + first]
                     owners.append(np.full(len(own), at + text))
                     anchors.append(own)
-                    sizes.append(length * (last - first + 1))
+                    sizes.append(length * (last - first + 1) + STRETCH)
                 at += len(owners)
                 owner = np.concatenate(owners)
                 yield pa.RecordBatch.from_arrays(
