@@ -68,6 +68,17 @@ FALSE_DISCOVERIES = 0.01
 REJECT_AT = 2.6
 
 
+# Arrays are searched and extended in blocks of this many items: each step then copies or reads
+# one block, not the whole array, which keeps texts with thousands of matches fast.
+BLOCK = 64
+
+
+def _blocks(items: Column) -> Column:
+    """``items`` as an array of slices; an empty array is one empty slice."""
+    last = F.floor((F.greatest(F.size(items), F.lit(1)) - 1) / BLOCK).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(items, i * BLOCK + 1, BLOCK))
+
+
 def matches(text: Column, pattern: str, group: int = 0) -> Column:
     """All non-overlapping matches from the left: array of (start, end, length of ``group``, value).
 
@@ -95,7 +106,26 @@ def matches(text: Column, pattern: str, group: int = 0) -> Column:
             )
             return F.struct(end.alias("at"), F.array_append(state["spans"], span).alias("spans"))
 
-        return F.aggregate(step, start, advance, lambda state: state["spans"])
+        def moved(span: Column, by: Column) -> Column:
+            return F.struct(
+                (span["start"] + by).alias("start"), (span["end"] + by).alias("end"), span["size"], span["value"]
+            )
+
+        def joined(blocks: Column) -> Column:
+            offsets = F.aggregate(
+                blocks, F.array(F.lit(0)), lambda ends, block: F.array_append(ends, F.element_at(ends, -1) + block["at"])
+            )
+            return bind(
+                offsets,
+                lambda by: F.flatten(
+                    F.transform(blocks, lambda block, i: F.transform(block["spans"], lambda s: moved(s, F.get(by, i))))
+                ),
+            )
+
+        # Positions count from the start of each block first.
+        return bind(
+            bind(step, lambda s: F.transform(_blocks(s), lambda block: F.aggregate(block, start, advance))), joined
+        )
 
     empty = F.array().cast("array<struct<start:int,end:int,size:int,value:string>>")
     regex = F.lit(pattern)
@@ -200,8 +230,32 @@ def _tests(value: Column) -> Column:
     return bind(bind(bind(_encoded(value), _sums), _statistics), verdict)
 
 
-def random_strings(text: Column) -> Column:
-    """Strings that read as random, with false discoveries controlled per text.
+def _apart(found: Column, known: Column) -> Column:
+    """The spans in ``found`` that overlap none in ``known``."""
+
+    def ranged(block: Column) -> Column:
+        return F.struct(
+            F.array_min(F.transform(block, lambda s: s["start"])).alias("start"),
+            F.array_max(F.transform(block, lambda s: s["end"])).alias("end"),
+            block.alias("spans"),
+        )
+
+    def overlap(a: Column, b: Column) -> Column:
+        return (a["start"] < b["end"]) & (b["start"] < a["end"])
+
+    def free(blocks: Column) -> Column:
+        return F.filter(
+            found,
+            lambda x: ~F.exists(
+                blocks, lambda b: F.coalesce(overlap(x, b), F.lit(False)) & F.exists(b["spans"], lambda s: overlap(x, s))
+            ),
+        )
+
+    return bind(F.transform(_blocks(known), ranged), free)
+
+
+def random_strings(text: Column, known: Column) -> Column:
+    """Strings outside the spans ``known`` that read as random, with false discoveries controlled per text.
 
     The candidates' p-values are ranked and those up to the last one below
     ``FALSE_DISCOVERIES * rank / number`` count (Benjamini-Hochberg), if the
@@ -218,7 +272,7 @@ def random_strings(text: Column) -> Column:
         return bind(F.array_sort(F.transform(tested, lambda x: x["t"]["p"])), accepted)
 
     tested = F.transform(
-        matches(text, CANDIDATE),
+        _apart(matches(text, CANDIDATE), known),
         lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), _tests(m["value"]).alias("t")),
     )
     return bind(tested, chosen)
@@ -233,8 +287,8 @@ def find_secrets(documents: DataFrame, text: str = "text") -> DataFrame:
 
     Ordered by start, then by kind in the order of ``SHAPES`` with ``random``
     last.  Matches of a shape are found from the left without overlaps, and
-    those too short are dropped.  A random string that overlaps a known shape
-    is not reported again.  Null and empty texts hold none.
+    those too short are dropped.  Strings that overlap a known shape are not
+    tested for randomness.  Null and empty texts hold none.
     """
 
     def spans(found: Column, number: int, kind: str) -> Column:
@@ -255,10 +309,7 @@ def find_secrets(documents: DataFrame, text: str = "text") -> DataFrame:
             for number, shape in enumerate(SHAPES)
         )
     )
-    fresh = F.filter(
-        random_strings(body),
-        lambda r: ~F.exists(F.col("shapes"), lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"])),
-    )
+    fresh = random_strings(body, F.col("shapes"))
     return (
         documents.select(F.struct("*").alias("row"), F.coalesce(F.col(text), F.lit("")).alias("body"))
         .select("row", "body", shapes.alias("shapes"))
@@ -275,23 +326,44 @@ def redact(documents: DataFrame, text: str = "text", mask: str = "[secret]") ->
     """
     body = F.col(f"row.{text}")
 
-    def masked(state: Column, span: Column) -> Column:
-        # The state holds how far the text has been copied and the copied pieces.
-        begin = F.greatest(span["start"], state["at"])
-        piece = F.concat(F.substring(body, state["at"] + 1, begin - state["at"]), F.lit(mask))
-        overlaps = (span["start"] < state["at"]) & (state["at"] > 0)
-        return F.struct(
-            F.greatest(span["end"], state["at"]).alias("at"),
-            F.when(overlaps, state["pieces"]).otherwise(F.array_append(state["pieces"], piece)).alias("pieces"),
+    def masked(spans: Column, part: Column, begin: Column) -> Column:
+        """``part``, the text from ``begin`` to the last end of ``spans``, with these masked."""
+
+        def step(state: Column, span: Column) -> Column:
+            # The state holds how far the text has been copied and the copied pieces.
+            start = F.greatest(span["start"], state["at"])
+            piece = F.concat(F.substring(part, state["at"] - begin + 1, start - state["at"]), F.lit(mask))
+            overlaps = (span["start"] < state["at"]) & (state["at"] > 0)
+            return F.struct(
+                F.greatest(span["end"], state["at"]).alias("at"),
+                F.when(overlaps, state["pieces"]).otherwise(F.array_append(state["pieces"], piece)).alias("pieces"),
+            )
+
+        none = F.struct(begin.alias("at"), F.array().cast("array<string>").alias("pieces"))
+        return F.aggregate(spans, none, step, lambda end: F.array_join(end["pieces"], ""))
+
+    def rebuilt(blocks: Column) -> Column:
+        # How far the text is copied before each block of spans, and after the last.
+        reached = F.aggregate(
+            blocks,
+            F.array(F.lit(0)),
+            lambda ends, block: F.array_append(
+                ends, F.greatest(F.element_at(ends, -1), F.array_max(F.transform(block, lambda s: s["end"])))
+            ),
         )
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("pieces"))
-    clean = F.aggregate(
-        F.col("secrets"),
-        start,
-        masked,
-        lambda end: F.concat(F.array_join(end["pieces"], ""), F.substring(body, end["at"] + 1, F.length(body))),
-    )
+        def part(block: Column, begin: Column, end: Column) -> Column:
+            return bind(F.substring(body, begin + 1, end - begin), lambda text: masked(block, text, begin))
+
+        return bind(
+            reached,
+            lambda at: F.concat(
+                F.array_join(F.transform(blocks, lambda b, i: part(b, F.get(at, i), F.get(at, i + 1))), ""),
+                F.substring(body, F.element_at(at, -1) + 1, F.length(body)),
+            ),
+        )
+
+    clean = bind(_blocks(F.col("secrets")), rebuilt)
     replaced = F.when(F.size("secrets") == 0, body).otherwise(clean)
     return find_secrets(documents, text).select(
         *((replaced if c == text else F.col("row").getField(c)).alias(c) for c in documents.columns)
