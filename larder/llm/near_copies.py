@@ -191,7 +191,7 @@ def near_copies(documents: DataFrame, doc: str = "doc_id", text: str = "text", p
     words are linked with nothing.  Rows that share an id are one document.
     Rows without an id are compared with nothing and kept.
 
-    Documents with equal sets are joined first and go on as one.  The documents
+    Documents with equal sets go on as one and get its component at the end.  The documents
     that share a collection, or a wider key, are offered to each other through three of them; a
     document is first tested against the one it shares most with, and after that
     only across the groups that have formed, so a large group of copies costs
@@ -214,7 +214,11 @@ def near_copies(documents: DataFrame, doc: str = "doc_id", text: str = "text", p
         ),
         "classes",
     )
-    copies = usable.join(classes, same_set).select("doc", "first").where("doc != first")
+    # Rows that share an id tie their sets together.  All other copies stay out of the
+    # graph, where a text with many copies would be one node with as many links.
+    own_set = F.struct(*same_set)
+    several = usable.groupBy("doc").agg(F.min(own_set).alias("least"), F.max(own_set).alias("last")).where("least != last")
+    ties = usable.join(several, "doc", "left_semi").join(classes, same_set).select("doc", "first")
 
     # Who shares a collection with whom: every cell offers its members up to
     # three of them.  All cells rank documents alike, so that the same few are
@@ -278,16 +282,20 @@ def near_copies(documents: DataFrame, doc: str = "doc_id", text: str = "text", p
     more = stored(across.join(tested, ["a", "b"], "left_anti").select("a", "b"), "more")
     more_links = _confirmed(more, texts, percent)
 
-    links = first_links.unionByName(more_links).unionByName(copies.toDF("a", "b"))
+    links = first_links.unionByName(more_links).unionByName(ties.toDF("a", "b"))
     groups = stored(connected_components(links), "groups")
 
     apart = stored(_still_apart(classes, groups, percent), "apart")
     last_texts = texts_of(apart.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), "last-texts")
     last_links = _confirmed(apart, last_texts, percent)
     components = connected_components(groups.toDF("a", "b").unionByName(last_links))
+    of_set = classes.join(components, F.col("first") == F.col("node"), "left").select(
+        *same_set, F.coalesce("component", "first").alias("component")
+    )
+    grouped_docs = usable.join(of_set, same_set).where("doc != component").select("doc", "component").distinct()
     return (
         sketches.select("doc", "n_shingles")
-        .join(components, F.col("doc") == F.col("node"), "left")
+        .join(grouped_docs, "doc", "left")
         .select("doc", "n_shingles", F.coalesce("component", "doc").alias("component"))
         .withColumn("kept", F.coalesce(F.col("doc") == F.col("component"), F.lit(True)))
     )
