@@ -17,6 +17,7 @@ from larder.operators.dedup import RECENCY
 from larder.plans.cleaning import CANCELLED, DELIVERED
 from larder.plans.dimensions import latest_lookup
 from larder.plans.metrics import MONEY
+from larder.session import materialize
 
 END_OF_TIME = dt.date(9999, 12, 31)
 
@@ -207,7 +208,8 @@ def items_bought_together(orders: DataFrame, lines: DataFrame) -> DataFrame:
     costs no more than its orders.
     """
     live = orders.where(F.col("status") != CANCELLED).select("order_id")
-    baskets = (
+    # Five parts of the result read the baskets.
+    baskets = materialize(
         lines.where(F.col("quantity") > 0).join(live, "order_id", "left_semi").select("order_id", "item_id").distinct()
     )
     others = baskets.select("order_id", F.col("item_id").alias("other_item_id"))

@@ -363,14 +363,14 @@ def serving_export(
 
 def served_facts(target) -> DataFrame:
     """Every exported fact with the customer and restaurant attributes it was loaded with."""
-    customers = target.read("dim_customer").select(
+    customers = target.read("dim_customer", "customer_key").select(
         "customer_key",
         F.col("city").alias("customer_city"),
         F.col("state").alias("customer_state"),
         F.col("district").alias("customer_district"),
         F.col("is_current").alias("customer_current"),
     )
-    restaurants = target.read("dim_restaurant").select(
+    restaurants = target.read("dim_restaurant", "restaurant_key").select(
         "restaurant_key",
         "category",
         "zone",
@@ -378,7 +378,7 @@ def served_facts(target) -> DataFrame:
         "commission_rate",
         F.col("is_current").alias("restaurant_current"),
     )
-    facts_served = target.read(FACT).select("order_id", "status", "total_amount", "customer_key", "restaurant_key")
+    facts_served = target.read(FACT, "order_key").select("order_id", "status", "total_amount", "customer_key", "restaurant_key")
     described = facts_served.join(customers, "customer_key", "left").join(restaurants, "restaurant_key", "left")
     return described.drop("customer_key", "restaurant_key")
 
@@ -493,7 +493,7 @@ def bulk_reload(spark: SparkSession, sources: dict[str, DataFrame], target, batc
         rows = latest[t].observe(total, F.count(F.lit(1)).alias("rows"))
         for column, parent in spec.references.items():
             pkey = SPECS[parent].key
-            loaded = target.read(parent).select(F.col(pkey).alias("_parent")).withColumn("_ok", F.lit(True))
+            loaded = target.read(parent, pkey).select(F.col(pkey).alias("_parent")).withColumn("_ok", F.lit(True))
             rows = rows.join(loaded, F.col(column) == F.col("_parent"), "left").where(
                 F.col(column).isNull() | F.col("_ok").isNotNull()
             ).drop("_parent", "_ok")

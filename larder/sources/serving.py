@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from larder.sources.database import read_ranges
+
 
 def _observed(df: DataFrame, name: str):
     obs = Observation(name)
@@ -49,7 +51,7 @@ class FolderTarget:
         out.write.mode("append").format(self.fmt).save(self.path(table))
         return int(obs.get["rows"])
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, key: str | None = None) -> DataFrame:
         return self.spark.read.format(self.fmt).load(self.path(table))
 
 
@@ -108,5 +110,8 @@ class JdbcTarget:
         )
         return int(obs.get["rows"])
 
-    def read(self, table: str) -> DataFrame:
-        return self.spark.read.jdbc(self.url, self.qualified(table), properties=self.properties)
+    def read(self, table: str, key: str | None = None) -> DataFrame:
+        """The table's rows, read in parallel ranges of the whole number ``key`` if it is given."""
+        if key is None:
+            return self.spark.read.jdbc(self.url, self.qualified(table), properties=self.properties)
+        return read_ranges(self.spark, self.url, self.qualified(table), key, self.properties)
