@@ -20,13 +20,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.plans.cleaning import CANCELLED, DELIVERED
-from larder.plans.facts import latest_payment_per_order
-from larder.session import work_folder
+from larder.plans.facts import PAYMENT_COLUMNS, latest_payment_per_order
+from larder.session import materialize, work_folder
 
 SPLIT_AT = dt.datetime(2026, 1, 1)
 MINUTES_RANGE = (1, 300)
 # Weight of the overall mean when smoothing a per-key mean of few orders.
 SMOOTHING = 20.0
+# Columns that the features read of an order.
+ORDER_FEATURES = (
+    "restaurant_id", "customer_id", "ordered_at", "status", "delivery_minutes", "items_amount", "discount",
+)
 
 
 def order_time_features(orders: DataFrame, lines: DataFrame, restaurants: DataFrame) -> DataFrame:
@@ -120,6 +124,8 @@ def cancellation_scores(
         .withColumn("has_discount", (F.col("discount") > 0).cast("double"))
         .withColumn("label", (F.col("status") == CANCELLED).cast("double"))
     )
+    # Each encoding, the fit and the scoring read the features again.
+    feats = materialize(feats)
     before = F.col("ordered_at") < F.lit(split_at)
     train = feats.where(before & F.col("status").isin(DELIVERED, CANCELLED))
     score = feats.where(~before)
@@ -156,7 +162,9 @@ def delivery_minutes_model(spark: SparkSession, root: str) -> DataFrame:
     from larder.plans.jobs import Warehouse
 
     w = Warehouse.at(spark, root)
-    return delivery_minutes_predictions(w.clean("delivery_orders"), w.clean("order_lines"), w.clean("restaurants"))
+    return delivery_minutes_predictions(
+        w.clean("delivery_orders", *ORDER_FEATURES), w.clean("order_lines", "order_id"), w.clean("restaurants", "zone_id")
+    )
 
 
 def cancellation_risk_model(spark: SparkSession, root: str) -> DataFrame:
@@ -164,9 +172,9 @@ def cancellation_risk_model(spark: SparkSession, root: str) -> DataFrame:
 
     w = Warehouse.at(spark, root)
     return cancellation_scores(
-        w.clean("delivery_orders"),
-        w.clean("order_lines"),
-        w.clean("restaurants"),
-        w.clean("payments"),
-        w.clean("customers"),
+        w.clean("delivery_orders", *ORDER_FEATURES),
+        w.clean("order_lines", "order_id"),
+        w.clean("restaurants", "zone_id"),
+        w.clean("payments", *PAYMENT_COLUMNS),
+        w.clean("customers", "starts_on"),
     )

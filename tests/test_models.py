@@ -1,5 +1,6 @@
 """Held-out accuracy of the delivery-time model and sanity of the cancellation scores."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from larder.plans import models
@@ -39,3 +40,17 @@ def test_cancellation_scores_can_be_collected_after_an_observed_write(spark, dat
     spark.range(3).observe(seen, F.count("*").alias("n")).write.parquet(f"{scratch}/observed")
     assert seen.get["n"] == 3
     assert len(models.cancellation_risk_model(spark, f"{data_dir}/sf0.001").collect()) > 0
+
+
+def test_cancellation_features_are_kept_once_and_read_only_their_columns(spark, data_dir, monkeypatch):
+    class Kept(Exception):
+        pass
+
+    def keep(df):
+        raise Kept(df._jdf.queryExecution().optimizedPlan().toString())
+
+    monkeypatch.setattr(models, "materialize", keep)
+    with pytest.raises(Kept) as found:
+        models.cancellation_risk_model(spark, f"{data_dir}/sf0.001")
+    aggregated = [line for line in str(found.value).splitlines() if "Aggregate" in line]
+    assert aggregated and not any(c in line for line in aggregated for c in ("note", "unit_price", "tax_id", "paid_at"))
