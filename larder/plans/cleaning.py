@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions import (
@@ -109,50 +109,70 @@ def fill_delivery_minutes(df: DataFrame) -> DataFrame:
     return _replace(df, delivery_minutes=filled)
 
 
+# Which latest versions stay; tables not named here keep all.
+KEPT: dict[str, Callable[[], Column]] = {
+    "delivery_orders": lambda: F.col("total_amount") > 0,
+    "customers": lambda: F.col("is_active"),
+    "restaurants": lambda: normalize_code("status") == "ACTIVE",
+    "payments": lambda: F.col("amount") > 0,
+}
+
+
+def is_kept(table: str) -> Column:
+    """Whether a latest version of ``table`` stays, judged on its landed values."""
+    return F.coalesce(KEPT[table](), F.lit(False)) if table in KEPT else F.lit(True)
+
+
+def tidy(df: DataFrame, table: str) -> DataFrame:
+    """Every row of ``df`` with the values that the table's cleaner gives it; none is dropped."""
+    if table == "delivery_orders":
+        return fill_delivery_minutes(conform_orders(_replace(df, status=normalize_code("status"))))
+    if table == "customers":
+        return _replace(df, name=F.trim("name"), email=F.lower(F.trim("email")), tax_id=mask_tax_id("tax_id"))
+    if table == "restaurants":
+        return _replace(df, status=normalize_code("status"), trade_name=F.trim("trade_name"))
+    if table == "addresses":
+        return _replace(df, city=title_words("city"), district=title_words("district"), street=F.trim("street"))
+    if table == "payments":
+        return _replace(df, method=normalize_code("method"), payment_status=normalize_code("payment_status"))
+    if table == "couriers":
+        return _replace(df, tax_id=mask_tax_id("tax_id"))
+    return df
+
+
+def _clean(df: DataFrame, table: str) -> DataFrame:
+    found = latest(df, table)
+    return tidy(found.where(KEPT[table]()) if table in KEPT else found, table)
+
+
 def clean_orders(df: DataFrame) -> DataFrame:
     """Latest version per order, positive totals only, typed times, filled durations."""
-    out = latest(df, "delivery_orders").where(F.col("total_amount") > 0)
-    out = _replace(out, status=normalize_code("status"))
-    return fill_delivery_minutes(conform_orders(out))
+    return _clean(df, "delivery_orders")
 
 
 def clean_customers(df: DataFrame) -> DataFrame:
     """Latest version per customer, active only, trimmed name, normalised email, masked tax id."""
-    out = latest(df, "customers").where(F.col("is_active"))
-    return _replace(
-        out,
-        name=F.trim("name"),
-        email=F.lower(F.trim("email")),
-        tax_id=mask_tax_id("tax_id"),
-    )
+    return _clean(df, "customers")
 
 
 def clean_restaurants(df: DataFrame) -> DataFrame:
     """Latest version per restaurant, normalised status, active only, trimmed trade name."""
-    out = latest(df, "restaurants")
-    out = _replace(out, status=normalize_code("status"), trade_name=F.trim("trade_name"))
-    return out.where(F.col("status") == "ACTIVE")
+    return _clean(df, "restaurants")
 
 
 def clean_addresses(df: DataFrame) -> DataFrame:
     """Latest version per address with title-cased city and district and trimmed street."""
-    out = latest(df, "addresses")
-    return _replace(
-        out, city=title_words("city"), district=title_words("district"), street=F.trim("street")
-    )
+    return _clean(df, "addresses")
 
 
 def clean_payments(df: DataFrame) -> DataFrame:
     """Latest version per payment, positive amounts only, normalised method and status."""
-    out = latest(df, "payments").where(F.col("amount") > 0)
-    return _replace(
-        out, method=normalize_code("method"), payment_status=normalize_code("payment_status")
-    )
+    return _clean(df, "payments")
 
 
 def clean_couriers(df: DataFrame) -> DataFrame:
     """Latest version per courier with the tax id masked; inactive couriers stay."""
-    return _replace(latest(df, "couriers"), tax_id=mask_tax_id("tax_id"))
+    return _clean(df, "couriers")
 
 
 def clean_order_lines(df: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators.dedup import RECENCY
@@ -26,9 +26,8 @@ from larder.plans.pipeline import (
     serving_export,
     with_lineage,
 )
-from larder.session import materialize
 from larder.sources import landing as landing_area
-from larder.sources.lake import Lake, block_of
+from larder.sources.lake import BLOCK, Lake, block_of, new_stamp
 from larder.sources.tables import SPECS, TABLE_NAMES
 
 BLOCK_KEYS = 1_000_000
@@ -60,39 +59,49 @@ def merge_silver(
     ``history``, all rows landed before, is read only if the table was last
     loaded whole, which leaves no marks.
     """
-    key = SPECS[table].key
-    newest = materialize(cleaning.latest(landed, table))
-    touched = {r[0] for r in newest.select(block_of(key, block_keys)).distinct().collect()}
+    key, filtered = SPECS[table].key, table in cleaning.FILTERED_BY
+    touched = {r[0] for r in landed.select(block_of(key, block_keys)).distinct().collect()}
     old = lake.read_blocks("silver", table, touched)
-    marks = lake.read_blocks("silver", _dropped(table), touched)
-    if old is None:
-        old = cleaning.CLEANERS[table](newest.limit(0)).withColumn(STAMP, F.lit(None).cast("timestamp"))
-    if marks is None and history is not None and table in cleaning.FILTERED_BY:
+    marks = lake.read_blocks("silver", _dropped(table), touched) if filtered else None
+    if filtered and old is not None and history is not None and not lake.exists("silver", _dropped(table)):
         marks = _marks(cleaning.latest(history, table, ()), lake.read("silver", table), key)
-    elif marks is None:
-        marks = newest.select(key, *RECENCY).limit(0)
-
-    known = old.select(key, *RECENCY).unionByName(marks).select(key, F.struct(*RECENCY).alias("_known"))
-    is_newer = F.col("_known").isNull() | (F.struct(*RECENCY) > F.col("_known"))
-    newer = materialize(newest.join(known, key, "left").where(is_newer).drop("_known"))
-    cleaned = materialize(
-        cleaning.CLEANERS[table](newer).withColumn(STAMP, F.lit(processed_at).cast("timestamp"))
+    columns = [*landed.columns, STAMP]
+
+    def versions(wanted: list[str]) -> DataFrame:
+        """What the table knows and what landed, with the given columns."""
+        rows = cleaning.tidy(landed.withColumn("_kept", cleaning.is_kept(table)), table)
+        rows = rows.withColumns({STAMP: F.lit(processed_at).cast("timestamp"), "_known": F.lit(False)})
+        rows = rows.select(*wanted, "_kept", "_known")
+        if old is not None:
+            rows = rows.unionByName(old.select(*wanted, F.lit(True).alias("_kept"), F.lit(True).alias("_known")))
+        if marks is not None:
+            known = marks.select(key, *RECENCY, F.lit(False).alias("_kept"), F.lit(True).alias("_known"))
+            rows = rows.unionByName(known, allowMissingColumns=True)
+        return rows
+
+    def newest(rows: DataFrame) -> DataFrame:
+        """The newest version of each key; of equally new ones the one known before."""
+        order = [*RECENCY, "_known", "_kept"]
+        packed = F.struct(*order, *[c for c in rows.columns if c not in (BLOCK, key, *order)])
+        had = F.bool_or(F.col("_known") & F.col("_kept")).alias("_had")
+        best = rows.groupBy(BLOCK, key).agg(F.max(packed).alias("_best"), had)
+        return best.select(BLOCK, key, "_had", *[F.col("_best")[c].alias(c) for c in rows.columns if c not in (BLOCK, key)])
+
+    changes = Observation(f"merge_{table}_{new_stamp()}")
+    kinds = {"inserted": "_kept and not _had", "updated": "_kept and _had", "removed": "not _kept and _had"}
+    counts = [F.count_if(F.expr(f"not _known and {kind}")).alias(name) for name, kind in kinds.items()]
+    lake.replace_blocks(
+        versions(columns), "silver", table, key, block_keys, touched,
+        lambda rows: newest(rows).observe(changes, *counts).where("_kept").select(*columns, BLOCK),
     )
-    had = old.select(key, F.lit(True).alias("_had"))
-    has = cleaned.select(key, F.lit(True).alias("_has"))
-    counts = newer.select(key).join(had, key, "left").join(has, key, "left").agg(
-        *[F.count_if(F.expr(kind)) for kind in ("_has and _had is null", "_has and _had", "_has is null and _had")]
-    )
-    inserted, updated, removed = counts.first()
-    if not lake.exists("silver", table) or not newer.isEmpty():
-        kept = old.join(newer.select(key), key, "left_anti")
-        left = marks.join(newer.select(key), key, "left_anti")
-        # Marks last: without them a repeated load finds the same rows newer again.
-        lake.replace_blocks(kept.unionByName(cleaned), "silver", table, key, block_keys, touched)
-        lake.replace_blocks(left.unionByName(_marks(newer, cleaned, key)), "silver", _dropped(table), key, block_keys, touched)
-    stored = lake.read("silver", table)
-    total = 0 if stored is None else stored.count()
-    return inserted, updated, removed, total - inserted - updated
+    if filtered:
+        # Marks last: a load stopped before them finds the dropped rows again.
+        lake.replace_blocks(
+            versions([key, *RECENCY]), "silver", _dropped(table), key, block_keys, touched,
+            lambda rows: newest(rows).where("not _kept").select(key, *RECENCY, BLOCK),
+        )
+    inserted, updated, removed = (int(changes.get[name]) for name in kinds)
+    return inserted, updated, removed, lake.read("silver", table).count() - inserted - updated
 
 
 def silver_incremental_load(

@@ -19,6 +19,7 @@ held by a reader.  Only what this ``Lake`` object wrote itself is deleted then.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -130,21 +131,33 @@ class Lake:
         folders = [f for b, f in blocks.items() if b in wanted]
         return self._load(folders) if folders else None
 
-    def replace_blocks(self, df: DataFrame, layer: str, table: str, key: str, size: int, wanted: set[int]) -> None:
+    def replace_blocks(
+        self,
+        df: DataFrame,
+        layer: str,
+        table: str,
+        key: str,
+        size: int,
+        wanted: set[int],
+        settle: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
         """Store ``df`` in place of the blocks ``wanted``; a block holds the keys with the same quotient by ``size``.
 
-        A table that was not stored in blocks is replaced whole.
+        A table that was not stored in blocks is replaced whole.  ``settle`` gets
+        the rows when those of each block are already together, so that grouping
+        them by ``BLOCK`` and more moves none again; it must return ``BLOCK`` too.
         """
         kept = {b: f for b, f in (self.blocks(layer, table) or {}).items() if b not in wanted}
         path = f"{self.table_path(layer, table)}/data/{new_stamp()}"
         rows = df.withColumn(BLOCK, block_of(key, size)).repartition(BLOCK)
+        rows = rows if settle is None else settle(rows)
         rows.write.partitionBy(BLOCK).format(self.fmt).save(path)
         self._written.add(path)
         new = [f"{path}/{n}" for n in files.list_dirs(self.spark, path) if n.startswith(f"{BLOCK}=")]
         if not kept and not new:
             # An empty table still has columns.
             new = [f"{path}/none"]
-            df.limit(0).write.format(self.fmt).save(new[0])
+            rows.drop(BLOCK).limit(0).write.format(self.fmt).save(new[0])
         self._write_list(layer, table, [*kept.values(), *new])
 
     # --- retention ------------------------------------------------------------------

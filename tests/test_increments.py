@@ -38,6 +38,14 @@ def test_silver_load_touches_only_its_blocks(spark, data_dir, scratch, table):
     assert increments.merge_silver(lake, table, parts[1], dt.datetime(2026, 8, 1), size)[:3] == (0, 0, 0)
 
 
+def test_silver_load_stores_no_copies_of_its_rows(spark, data_dir, scratch, monkeypatch):
+    landed, lake = read_source(spark, f"{data_dir}/odd", "payments"), Lake(spark, scratch)
+    monkeypatch.setattr(type(landed), "checkpoint", lambda *_, **__: pytest.fail("rows are stored besides the table"))
+    increments.merge_silver(lake, "payments", landed.where("payment_id % 2 = 0"), dt.datetime(2026, 7, 1))
+    increments.merge_silver(lake, "payments", landed, dt.datetime(2026, 7, 2))
+    assert rows(lake.read("silver", "payments")) == rows(cleaning.clean_payments(landed))
+
+
 def test_daily_refresh_equals_a_full_rebuild(spark, data_dir, scratch):
     sources = {t: read_source(spark, f"{data_dir}/sf0.001", t) for t in TABLE_NAMES}
     earlier = {t: df.where(F.col("landing_run") < "2026/01/01") for t, df in sources.items()}
