@@ -1,6 +1,6 @@
 """The landing area: one header CSV folder per table and extraction run.
 
-Layout: ``<landing>/<table>/<yyyy>/<MM>/<dd>/<HHmmss>/part-*.csv``.  A run
+Layout: ``<landing>/<table>/<yyyy>/<MM>/<dd>/<HHmmss>/part-*.csv.gz``.  A run
 writes only its own folder, so earlier runs are never touched and a rerun of
 the same run replaces its own files.  One explicit CSV dialect is used for
 writing and reading so that text round-trips exactly: quotes are doubled,
@@ -28,11 +28,15 @@ _COMMON = {
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+}
+_TIME_FORMATS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
     "dateFormat": "yyyy-MM-dd",
 }
-WRITE_OPTIONS = dict(_COMMON)
+# Text takes several times the room of the tables it comes from, so the files are compressed.
+WRITE_OPTIONS = dict(_COMMON, **_TIME_FORMATS, compression="gzip")
+# Without given formats Spark reads these times by its own, faster parser.
 READ_OPTIONS = dict(_COMMON, multiLine="true", nullValue=_NEVER, mode="FAILFAST")
 
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,6 +33,13 @@ def test_landing_csv_round_trip_is_lossless(spark, scratch):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
 
 
+def test_landing_files_take_less_room_than_their_text(spark, scratch):
+    rows = spark.range(20_000).select("id", F.lit("a comment that many rows share").alias("comment"))
+    landing.write_run(rows, scratch, "reviews", "2024/01/02/030000")
+    stored = sum(f.stat().st_size for f in Path(landing.run_path(scratch, "reviews", "2024/01/02/030000")).glob("part-*"))
+    assert stored < 20_000 * len("a comment that many rows share") / 4
+
+
 def test_full_refresh_builds_the_star_and_a_rerun_keeps_keys(spark, data_dir, scratch):
     root = f"{data_dir}/sf0.001"
     sources = read_sources(spark, root)
