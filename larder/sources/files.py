@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# Writer options of stored tables: smaller files than by Spark's default, at little more work.
+COMPACT = {"compression": "zstd"}
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm

@@ -74,7 +74,7 @@ class Lake:
         stamp = stamp or new_stamp()
         obs = Observation(f"{layer}_{table}_{stamp}")
         path = f"{self.table_path(layer, table)}/{_PREFIX}{stamp}"
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format(self.fmt).save(path)
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format(self.fmt).options(**files.COMPACT).save(path)
         self._written.add(path)
         return int(obs.get["rows"])
 
@@ -110,7 +110,7 @@ class Lake:
         kept = [] if current is None else [f for f in self._folders(current) if not f.endswith(f"-{load}")]
         path = f"{self.table_path(layer, table)}/{name}"
         obs = Observation(f"{layer}_{table}_{name}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format(self.fmt).save(path)
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format(self.fmt).options(**files.COMPACT).save(path)
         self._written.add(path)
         self._write_list(layer, table, [*kept, path])
         return int(obs.get["rows"])
@@ -151,7 +151,7 @@ class Lake:
         path = f"{self.table_path(layer, table)}/data/{new_stamp()}"
         rows = df.withColumn(BLOCK, block_of(key, size)).repartition(BLOCK)
         rows = rows if settle is None else settle(rows)
-        rows.write.partitionBy(BLOCK).format(self.fmt).save(path)
+        rows.write.partitionBy(BLOCK).format(self.fmt).options(**files.COMPACT).save(path)
         self._written.add(path)
         new = [f"{path}/{n}" for n in files.list_dirs(self.spark, path) if n.startswith(f"{BLOCK}=")]
         if not kept and not new:
@@ -210,6 +210,7 @@ class Lake:
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(column)
             .format(self.fmt)
+            .options(**files.COMPACT)
             .save(current)
         )
         return int(obs.get["rows"])
@@ -219,7 +220,7 @@ class Lake:
         path = f"{self.table_path(layer, table)}/{_PREFIX}{new_stamp()}"
         obs = Observation(f"{layer}_{table}_{run}_all")
         out = df.withColumn(column, F.lit(run)).observe(obs, F.count(F.lit(1)).alias("rows"))
-        out.write.mode("overwrite").partitionBy(column).format(self.fmt).save(path)
+        out.write.mode("overwrite").partitionBy(column).format(self.fmt).options(**files.COMPACT).save(path)
         return int(obs.get["rows"])
 
     def read_batches(self, layer: str, table: str) -> DataFrame | None:

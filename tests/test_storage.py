@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,6 +41,21 @@ def test_landing_files_take_less_room_than_their_text(spark, scratch):
     assert stored < 20_000 * len("a comment that many rows share") / 4
 
 
+def codecs(folder):
+    files = [pq.ParquetFile(f).metadata for f in Path(folder).rglob("*.parquet")]
+    return {m.row_group(g).column(0).compression for m in files for g in range(m.num_row_groups)}
+
+
+def test_lake_tables_are_stored_compactly(spark, scratch):
+    lake = Lake(spark, scratch)
+    lake.write(spark.range(9), "silver", "whole")
+    lake.add_rows(spark.range(9), "silver", "added", "a")
+    lake.replace_blocks(spark.range(9), "silver", "blocks", "id", 5, {0, 1})
+    lake.append_batch(spark.range(9), "silver", "batches", "a")
+    lake.append_batch(spark.range(9), "silver", "batches", "b")
+    assert codecs(scratch) == {"ZSTD"}
+
+
 def test_full_refresh_builds_the_star_and_a_rerun_keeps_keys(spark, data_dir, scratch):
     root = f"{data_dir}/sf0.001"
     sources = read_sources(spark, root)
