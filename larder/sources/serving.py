@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from larder.sources import files
 from larder.sources.database import read_ranges
 
 
@@ -40,7 +41,7 @@ class FolderTarget:
 
     def replace(self, table: str, df: DataFrame, batch_size: int = 1000) -> int:
         out, obs = _observed(df, f"serve_{table}")
-        out.write.mode("overwrite").format(self.fmt).save(self.path(table))
+        out.write.mode("overwrite").format(self.fmt).options(**files.COMPACT).save(self.path(table))
         return int(obs.get["rows"])
 
     def truncate(self, table: str, like: DataFrame) -> None:
@@ -48,7 +49,7 @@ class FolderTarget:
 
     def append(self, table: str, df: DataFrame, batch_size: int = 5000) -> int:
         out, obs = _observed(df, f"append_{table}")
-        out.write.mode("append").format(self.fmt).save(self.path(table))
+        out.write.mode("append").format(self.fmt).options(**files.COMPACT).save(self.path(table))
         return int(obs.get["rows"])
 
     def read(self, table: str, key: str | None = None) -> DataFrame:

@@ -56,6 +56,13 @@ def test_lake_tables_are_stored_compactly(spark, scratch):
     assert codecs(scratch) == {"ZSTD"}
 
 
+def test_served_tables_are_stored_compactly(spark, scratch):
+    target = FolderTarget(spark, scratch)
+    target.replace("t", spark.range(9))
+    target.append("t", spark.range(9))
+    assert codecs(scratch) == {"ZSTD"}
+
+
 def test_full_refresh_builds_the_star_and_a_rerun_keeps_keys(spark, data_dir, scratch):
     root = f"{data_dir}/sf0.001"
     sources = read_sources(spark, root)
