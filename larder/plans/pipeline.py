@@ -19,6 +19,7 @@ from larder.plans import cleaning, facts, quality
 from larder.plans.jobs import LOAD_DATE, Warehouse
 from larder.plans.star import STAR_TABLES, full_dimensions, merged_dimensions, new_fact_rows, new_orders
 from larder.session import materialize
+from larder.sources import files
 from larder.sources import landing as landing_area
 from larder.sources.lake import Lake
 from larder.sources.tables import SPECS, TABLE_NAMES
@@ -395,7 +396,8 @@ def publish_tables(
     def publish(t: str) -> tuple:
         path = f"{target_root.rstrip('/')}/{t}"
         obs = Observation(f"publish_{t}_{abs(hash(path))}")
-        tables[t].observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format(fmt).save(path)
+        rows = tables[t].observe(obs, F.count(F.lit(1)).alias("rows"))
+        rows.write.mode("overwrite").format(fmt).options(**files.COMPACT).save(path)
         rows = spark.read.format(fmt).load(path).count() if verify else int(obs.get["rows"])
         return (t, rows)
 

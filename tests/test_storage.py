@@ -63,6 +63,11 @@ def test_served_tables_are_stored_compactly(spark, scratch):
     assert codecs(scratch) == {"ZSTD"}
 
 
+def test_published_copies_are_stored_compactly(spark, scratch):
+    pipeline.publish_tables(spark, {"t": spark.range(9)}, scratch)
+    assert codecs(scratch) == {"ZSTD"}
+
+
 def test_full_refresh_builds_the_star_and_a_rerun_keeps_keys(spark, data_dir, scratch):
     root = f"{data_dir}/sf0.001"
     sources = read_sources(spark, root)
