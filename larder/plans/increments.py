@@ -130,6 +130,8 @@ def add_run(spark: SparkSession, lake: Lake, run_id: str, block_keys: int = BLOC
             landed[t] = with_lineage(rows, t, now)
             history[t] = lake.read("bronze", t)
     for_each_table(lambda t: lake.add_rows(landed[t], "bronze", t, run_id.replace("/", "")), landed)
+    # The stored copy is read several times, and faster than the landed text.
+    landed = {t: lake.read("bronze", t).where(F.col("_ingested_at") == F.lit(now).cast("timestamp")) for t in landed}
     return silver_incremental_load(spark, landed, lake, now, block_keys, history)
 
 

@@ -59,6 +59,18 @@ def test_daily_refresh_equals_a_full_rebuild(spark, data_dir, scratch):
         assert rows(lake.read("silver", t)) == rows(cleaning.CLEANERS[t](sources[t])), t
 
 
+def test_a_landed_run_is_parsed_once(spark, data_dir, scratch, monkeypatch):
+    lake, run = Lake(spark, scratch), "2026/06/11/030000"
+    sources = {t: read_source(spark, f"{data_dir}/sf0.001", t) for t in TABLE_NAMES}
+    pipeline.landing_full_extract(spark, sources, lake, run)
+    merged = {}
+    monkeypatch.setattr(increments, "silver_incremental_load", lambda _, landed, *rest: merged.update(landed))
+    increments.add_run(spark, lake, run)
+    for t in TABLE_NAMES:
+        assert all("/bronze/" in f for f in merged[t].inputFiles()), t
+        assert merged[t].count() == sources[t].count()
+
+
 def test_expired_snapshots_are_neither_new_nor_held(spark, scratch):
     lake = Lake(spark, scratch)
     for n in range(6):
