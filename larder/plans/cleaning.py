@@ -141,6 +141,9 @@ def tidy(df: DataFrame, table: str) -> DataFrame:
 
 
 def _clean(df: DataFrame, table: str) -> DataFrame:
+    if table == "delivery_orders":
+        # Order times land as text; with their types, rows are smaller when they move to their key.
+        return latest(tidy(df, table), table).where(KEPT[table]())
     found = latest(df, table)
     return tidy(found.where(KEPT[table]()) if table in KEPT else found, table)
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# Writer options of stored tables: smaller files than by Spark's default, at little more work.
-COMPACT = {"compression": "zstd"}
+# Writer options of stored tables: smaller files than by Spark's default.  Version 2 stores rising
+# keys and times as differences, which are also faster to write and read.
+COMPACT = {"compression": "zstd", "parquet.writer.version": "v2"}
 
 
 def _fs(spark: SparkSession, path: str):

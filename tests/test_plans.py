@@ -26,6 +26,11 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     assert "note" not in scan and "items_amount" not in scan
 
 
+def test_orders_move_to_their_key_with_typed_times(spark, data_dir):
+    after_move, before_move = _plan(jobs.clean_orders(spark, f"{data_dir}/sf0.001")).split("Exchange hashpartitioning")
+    assert "as timestamp_ntz" in before_move and "as timestamp_ntz" not in after_move
+
+
 def test_menu_search_filter_is_not_reading_other_tables(spark, data_dir):
     plan = _plan(jobs.search_menu(spark, f"{data_dir}/sf0.001"))
     assert plan.count("FileScan") == 1

@@ -56,6 +56,11 @@ def test_lake_tables_are_stored_compactly(spark, scratch):
     assert codecs(scratch) == {"ZSTD"}
 
 
+def test_rising_keys_are_stored_as_differences(spark, scratch):
+    Lake(spark, scratch).write(spark.range(100_000), "silver", "keys")
+    assert sum(f.stat().st_size for f in Path(scratch).rglob("*.parquet")) < 100_000
+
+
 def test_served_tables_are_stored_compactly(spark, scratch):
     target = FolderTarget(spark, scratch)
     target.replace("t", spark.range(9))
