@@ -34,8 +34,9 @@ _TIME_FORMATS = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
     "dateFormat": "yyyy-MM-dd",
 }
-# Text takes several times the room of the tables it comes from, so the files are compressed.
-WRITE_OPTIONS = dict(_COMMON, **_TIME_FORMATS, compression="gzip")
+# Text takes several times the room of the tables it comes from, so the files are compressed, at
+# gzip's fastest level: the default one takes longer than writing the text itself.
+WRITE_OPTIONS = dict(_COMMON, **_TIME_FORMATS, compression="gzip", **{"zlib.compress.level": "BEST_SPEED"})
 # Without given formats Spark reads these times by its own, faster parser.
 READ_OPTIONS = dict(_COMMON, multiLine="true", nullValue=_NEVER, mode="FAILFAST")
 

@@ -1,6 +1,7 @@
 """Landing CSV round trip, lake snapshots, loads and their reruns."""
 
 import datetime as dt
+import gzip
 from decimal import Decimal
 from pathlib import Path
 
@@ -41,6 +42,15 @@ def test_landing_files_take_less_room_than_their_text(spark, scratch):
     assert stored < 20_000 * len("a comment that many rows share") / 4
 
 
+def test_landing_files_are_compressed_at_the_fastest_level(spark, scratch):
+    rows = spark.range(20_000).select("id", F.concat_ws(" ", F.col("id") % 97, F.col("id") % 89, F.lit("euros")).alias("comment"))
+    landing.write_run(rows.coalesce(1), scratch, "reviews", "2024/01/02/030000")
+    [stored] = Path(landing.run_path(scratch, "reviews", "2024/01/02/030000")).glob("part-*")
+    packed = stored.read_bytes()
+    fastest, default = (len(gzip.compress(gzip.decompress(packed), level)) for level in (1, 6))
+    assert abs(len(packed) - fastest) < abs(len(packed) - default)
+
+
 def codecs(folder):
     files = [pq.ParquetFile(f).metadata for f in Path(folder).rglob("*.parquet")]
     return {m.row_group(g).column(0).compression for m in files for g in range(m.num_row_groups)}
